@@ -20,6 +20,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(cols) -> list:
@@ -96,7 +97,7 @@ def global_position(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    schema = ranged.schema.add("_part", "int").add("_local", "long")
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_part", T.IntegerType()), T.StructField("_local", T.LongType())])
     numbered = materialize(ranged.mapInArrow(_number_batches, schema))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,6 +112,48 @@ def global_position(
     )
 
 
+def _cumsum_batches(value_col: str):
+    def run(batches):
+        from pyspark import TaskContext
+
+        import pyarrow.compute as pc
+
+        part = TaskContext.get().partitionId()
+        carried = 0.0
+        for batch in batches:
+            n = batch.num_rows
+            vals = pc.fill_null(batch.column(value_col).cast(pa.float64()), 0.0)
+            cum = pc.add(pc.cumulative_sum(vals), carried) if n else pa.array([], type=pa.float64())
+            if n:
+                carried = cum[n - 1].as_py()
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array([part] * n, type=pa.int32()), cum],
+                names=list(batch.schema.names) + ["_part", "_cum"],
+            )
+
+    return run
+
+
+def running_total(df: DataFrame, order: Sequence, value_col: str, out: str = "running_total", partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value_col`` in ``order`` over the whole table
+    (current row included), computed per range partition and shifted by the
+    totals of the preceding partitions."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = _cols(order)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_part", T.IntegerType()), T.StructField("_cum", T.DoubleType())])
+    summed = materialize(ranged.mapInArrow(_cumsum_batches(value_col), schema))
+    totals = summed.groupBy("_part").agg(F.sum(F.coalesce(F.col(value_col).cast("double"), F.lit(0.0))).alias("_t"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0.0)).alias("_offset"))
+    return (
+        summed.join(F.broadcast(offsets), "_part")
+        .withColumn(out, F.col("_offset") + F.col("_cum"))
+        .drop("_part", "_cum", "_offset")
+    )
+
+
 def equal_count_groups(pos, n, groups: int) -> Column:
     """1-based group of 0-based position ``pos`` among ``n`` rows cut into
     ``groups`` equal-count groups (sizes differ by at most 1, larger first)."""
