@@ -206,7 +206,7 @@ def longitudinal_cohort(history: DataFrame, members: DataFrame, test_id: int, as
 def near_best_category(slate: DataFrame, common: int = 20, margin: float = 0.05, seed: int = 42) -> DataFrame:
     """Among the most commonly bought categories, a repeatable random pick
     within ``margin`` of the member's best score."""
-    buyers = slate.filter(F.col("t") > 0).groupBy("ah5_cd").agg(F.count(F.lit(1)).alias("_b"))
+    buyers = slate.filter(F.col("cat_trips") > 0).groupBy("ah5_cd").agg(F.count(F.lit(1)).alias("_b"))
     all_cats = slate.select("ah5_cd").distinct().join(buyers, "ah5_cd", "left").withColumn("_b", F.coalesce("_b", F.lit(0)))
     top = all_cats.orderBy(F.col("_b").desc(), F.col("ah5_cd")).limit(common).select("ah5_cd")
     s = slate.join(F.broadcast(top), "ah5_cd", "left_semi")

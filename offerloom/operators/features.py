@@ -26,17 +26,22 @@ from offerloom.functions.text import norm_flag, upper_trim
 from offerloom.operators import conform as C
 
 SID = "mbrshp_sid"
-WM = Window.partitionBy(SID).orderBy("week_end")
+
+
+def wm() -> Window:
+    """Member window over spine weeks."""
+    return Window.partitionBy(SID).orderBy("week_end")
+
 LOOKBACKS = (4, 8, 12, 26, 52)
 
 
 def trailing(n: int) -> Window:
     """The n spine weeks ending at the current week."""
-    return WM.rowsBetween(-(n - 1), 0)
+    return wm().rowsBetween(-(n - 1), 0)
 
 
 def running() -> Window:
-    return WM.rowsBetween(Window.unboundedPreceding, 0)
+    return wm().rowsBetween(Window.unboundedPreceding, 0)
 
 
 def by_member(df: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def block_volatility(spine_weekly: DataFrame, measures=(("spend", "spend_volatil
     for m, name in measures:
         total = f"_{m}_block"
         out = out.withColumn(total, F.sum(F.col(m).cast("double")).over(trailing(block)))
-        arr = F.array(*[F.lag(total, block * k).over(WM) for k in range(blocks)])
+        arr = F.array(*[F.lag(total, block * k).over(wm()) for k in range(blocks)])
         out = out.withColumn(f"_{m}_arr", arr)
         a = F.col(f"_{m}_arr")
         mean = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x) / blocks
@@ -347,7 +352,7 @@ def period_over_period(spine_weekly: DataFrame, metrics=("trips", "spend"), peri
         for n in periods:
             cur = f"_{m}_{n}"
             out = out.withColumn(cur, F.sum(F.col(m).cast("double")).over(trailing(n)))
-            prev = F.lag(cur, n).over(WM)
+            prev = F.lag(cur, n).over(wm())
             cols.append(F.try_divide(F.col(cur), F.when(prev != 0, prev)).alias(f"{m}_pop_{n}"))
     return out.select(SID, "week_end", *cols)
 
@@ -358,8 +363,8 @@ def forward_labels(spine_weekly: DataFrame, offsets=(0, 3, 5), width: int = 3) -
     cols = []
     for a in offsets:
         b = a + width - 1
-        frame = WM.rowsBetween(a, b)
-        complete = F.lead("week_end", b).over(WM).isNotNull()
+        frame = wm().rowsBetween(a, b)
+        complete = F.lead("week_end", b).over(wm()).isNotNull()
         trips = F.sum("trips").over(frame)
         cols.append(F.when(complete, F.when(trips > 0, 1).otherwise(0)).cast("int").alias(f"visit_{a}_{b}"))
         cols.append(F.when(complete, F.sum("spend").over(frame)).alias(f"spend_{a}_{b}"))
@@ -628,3 +633,72 @@ def total_savings(members: DataFrame, facts: DataFrame, payments: DataFrame, bas
         z("_aw").alias("awards"),
     )
     return out.withColumn("total", F.col("reward") + F.col("discounts") + F.col("tenders") + F.col("fuel") + F.col("awards"))
+
+
+# ---------------------------------------------------------------- geography
+
+EARTH_KM = 6371.0
+
+
+def _haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(a))
+
+
+def store_locations(members: DataFrame) -> DataFrame:
+    """Store coordinates estimated as the centroid of their home members."""
+    m = members.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("club_of_frequency").isNotNull())
+    return m.groupBy(F.col("club_of_frequency").alias("site_nbr")).agg(F.avg("latitude").alias("store_lat"), F.avg("longitude").alias("store_lon"))
+
+
+def geo_attributes(members: DataFrame, stores: DataFrame | None = None, speed_kmh: float = 40.0, road_factor: float = 1.3) -> DataFrame:
+    """One tract per member with the distance and drive time to the home store
+    and to the nearest rival store.  Stores are a bounded dimension attached
+    as one broadcast array; the nearest rival is an array minimum."""
+    stores = stores if stores is not None else store_locations(members)
+    one = members.select(SID, "tract_cd", "latitude", "longitude", "club_of_frequency").dropDuplicates([SID])
+    packed = stores.agg(F.collect_list(F.struct("site_nbr", "store_lat", "store_lon")).alias("_stores")).withColumn("_k", F.lit(1))
+    j = one.withColumn("_k", F.lit(1)).join(F.broadcast(packed), "_k").drop("_k")
+    lat, lon = F.col("latitude"), F.col("longitude")
+    dists = F.transform("_stores", lambda s: F.struct(s["site_nbr"].alias("site"), _haversine(lat, lon, s["store_lat"], s["store_lon"]).alias("km")))
+    j = j.withColumn("_d", dists)
+    own = F.filter("_d", lambda x: x["site"] == F.col("club_of_frequency"))
+    rival = F.filter("_d", lambda x: x["site"] != F.col("club_of_frequency"))
+    nearest = F.array_min(F.transform(rival, lambda x: F.struct(x["km"].alias("km"), x["site"].alias("site"))))
+    minutes = 60.0 * road_factor / speed_kmh
+    out = j.select(
+        SID,
+        "tract_cd",
+        "club_of_frequency",
+        F.element_at(own, 1)["km"].alias("own_store_km"),
+        nearest["site"].alias("rival_store"),
+        nearest["km"].alias("rival_store_km"),
+    )
+    return out.withColumn("own_drive_min", F.col("own_store_km") * minutes).withColumn("rival_drive_min", F.col("rival_store_km") * minutes)
+
+
+# Distance bands (km) as (name, lower, upper, strategic).
+DISTANCE_BANDS = (("near", 0.0, 5.0, False), ("mid", 5.0, 10.0, True), ("far", 10.0, 20.0, True), ("remote", 20.0, None, False))
+
+
+def segment_headroom(geo: DataFrame, spend: DataFrame, bands=DISTANCE_BANDS) -> DataFrame:
+    """Band each member by distance [lower, upper); in strategic bands, a
+    member spending under the band's 25th percentile has headroom = band
+    median - spend, else 0.  Band quantiles are mergeable sketches."""
+    b = F.lit(None).cast("string")
+    strat = F.lit(False)
+    for name, lo, hi, st in reversed(bands):
+        cond = (F.col("own_store_km") >= lo) & ((F.col("own_store_km") < hi) if hi is not None else F.lit(True))
+        b = F.when(cond, F.lit(name)).otherwise(b)
+        strat = F.when(cond, F.lit(st)).otherwise(strat)
+    m = geo.select(SID, "own_store_km").join(spend.select(SID, "annual_spend"), SID, "left").fillna({"annual_spend": 0.0})
+    m = m.withColumn("band", b).withColumn("strategic", strat)
+    q = m.groupBy("band").agg(F.percentile_approx("annual_spend", [0.25, 0.5], 10000).alias("_q"))
+    m = m.join(F.broadcast(q), "band", "left")
+    low = F.col("strategic") & (F.col("annual_spend") < F.col("_q")[0])
+    return m.select(
+        SID, "band", F.col("strategic").cast("int").alias("strategic"), "annual_spend",
+        F.when(low, F.col("_q")[1] - F.col("annual_spend")).otherwise(0.0).alias("headroom"),
+    )

@@ -131,18 +131,18 @@ def score_all_pairs(model, users: DataFrame, items: DataFrame) -> DataFrame:
 
 def member_category_slate(mlines: DataFrame, items: DataFrame, as_of="2019-06-29", days: int = 364) -> DataFrame:
     """Every member with an in-store line in the period x every fine category,
-    with the member's past trips in the category (t), in all (T), and the
+    with the member's past trips in the category (cat_trips), in all (all_trips), and the
     category's penetration among slate members."""
     l = period_lines(mlines, as_of, days)
-    t = l.groupBy(SID, CAT).agg(F.count_distinct("purch_hdr_id").alias("t"))
-    total = l.groupBy(SID).agg(F.count_distinct("purch_hdr_id").alias("T"))
+    t = l.groupBy(SID, CAT).agg(F.count_distinct("purch_hdr_id").alias("cat_trips"))
+    total = l.groupBy(SID).agg(F.count_distinct("purch_hdr_id").alias("all_trips"))
     n = total.agg(F.count(F.lit(1)).alias("_members"))
     buyers = t.groupBy(CAT).agg(F.count(F.lit(1)).alias("_buyers"))
     cats = items.select(CAT).filter(F.col(CAT).isNotNull()).distinct()
     pen = cats.join(buyers, CAT, "left").crossJoin(n).select(CAT, (F.coalesce("_buyers", F.lit(0)) / F.col("_members")).alias("pen"))
     slate = total.crossJoin(F.broadcast(pen))
-    slate = slate.join(t, [SID, CAT], "left").withColumn("t", F.coalesce("t", F.lit(0)).cast("bigint"))
-    return slate.select(SID, CAT, "t", F.col("T").cast("bigint").alias("T"), "pen")
+    slate = slate.join(t, [SID, CAT], "left").withColumn("cat_trips", F.coalesce("cat_trips", F.lit(0)).cast("bigint"))
+    return slate.select(SID, CAT, "cat_trips", F.col("all_trips").cast("bigint").alias("all_trips"), "pen")
 
 
 def later_purchases(mlines: DataFrame, as_of, days: int = 91) -> DataFrame:
@@ -162,14 +162,14 @@ def eligibility_rules(scored: DataFrame, exclusions: DataFrame, assortment: Data
     rule = (
         F.when(F.col("exclusion_type") == "BANNED", "banned")
         .when((F.col("exclusion_type") == "SEASONAL") & (F.col("_season_m") == 0), "season")
-        .when((F.col("exclusion_type") == "SENSITIVE") & (F.col("t") == 0), "sensitive")
+        .when((F.col("exclusion_type") == "SENSITIVE") & (F.col("cat_trips") == 0), "sensitive")
         .when(F.col("carried") == 0, "assortment")
     )
     s = s.withColumn("rule", rule)
-    return s.select(SID, CAT, F.when(F.col("rule").isNotNull(), -F.col("score")).otherwise(F.col("score")).alias("score"), "rule", "t", "T")
+    return s.select(SID, CAT, F.when(F.col("rule").isNotNull(), -F.col("score")).otherwise(F.col("score")).alias("score"), "rule", "cat_trips", "all_trips")
 
 
-def reweight_scores(scored: DataFrame, profile: DataFrame, weights: dict[str, float] | None = None, reg: float = 0.0, trips: str = "t") -> DataFrame:
+def reweight_scores(scored: DataFrame, profile: DataFrame, weights: dict[str, float] | None = None, reg: float = 0.0, trips: str = "cat_trips") -> DataFrame:
     """Multiply scores by a weighted sum of seasonality, cycle, margin and
     exposure (margin and exposure are 1; all-zero weights mean 1), and add a
     second score boosted by the member's trips relative to category buyers."""
@@ -200,19 +200,19 @@ def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p
     mean ignores pairs with ``max_trips`` or more trips; ``label_v2`` uses the
     buyers-only mean.  A ratio with a 0 or null divisor counts as stretch."""
     means = slate.groupBy(CAT).agg(
-        F.avg(F.when(F.col("t") < max_trips, F.col("t"))).alias("_mean"),
-        F.avg(F.when((F.col("t") >= 1) & (F.col("t") < max_trips), F.col("t"))).alias("_bmean"),
+        F.avg(F.when(F.col("cat_trips") < max_trips, F.col("cat_trips"))).alias("_mean"),
+        F.avg(F.when((F.col("cat_trips") >= 1) & (F.col("cat_trips") < max_trips), F.col("cat_trips"))).alias("_bmean"),
     )
     s = slate.join(F.broadcast(means), CAT).join(propensity.select(SID, "p"), SID, "left")
     p = F.least(F.coalesce(F.col("p"), F.lit(0.0)), F.lit(p_cap))
     x = 5 * lam * (1 - F.pow(p, 0.2))
 
     def label(mean_col):
-        ratio = F.try_divide(F.col("t").cast("double"), F.when(F.col(mean_col) != 0, F.col(mean_col)))
-        stretch = (F.col("t") <= 1) | ratio.isNull() | (x >= ratio)
+        ratio = F.try_divide(F.col("cat_trips").cast("double"), F.when(F.col(mean_col) != 0, F.col(mean_col)))
+        stretch = (F.col("cat_trips") <= 1) | ratio.isNull() | (x >= ratio)
         return F.when(stretch, "stretch").otherwise("hook")
 
-    return s.select(SID, CAT, F.col("t").alias("past_trips"), label("_mean").alias("label"), label("_bmean").alias("label_v2"))
+    return s.select(SID, CAT, F.col("cat_trips").alias("past_trips"), label("_mean").alias("label"), label("_bmean").alias("label_v2"))
 
 
 def recommend(scored: DataFrame, k: int = 10, min_score: float = 0.0) -> DataFrame:
@@ -285,13 +285,13 @@ def personalization_overlap(slate: DataFrame, n: int = 10) -> DataFrame:
     """Median overlap of each member's top new categories with the global top,
     the member's own top and a popularity baseline."""
     order = [F.col("score").desc(), F.col(CAT)]
-    new = top_k(slate.filter(F.col("t") == 0), SID, order, n, "_r")
+    new = top_k(slate.filter(F.col("cat_trips") == 0), SID, order, n, "_r")
     new_sets = new.groupBy(SID).agg(F.collect_set(CAT).alias("_new"))
     own = top_k(slate, SID, order, n, "_r").groupBy(SID).agg(F.collect_set(CAT).alias("_own"))
     glob = slate.groupBy(CAT).agg(F.sum("score").alias("_s")).withColumn("_g", F.lit(1))
     glob = top_k(glob, "_g", [F.col("_s").desc(), F.col(CAT)], n).agg(F.collect_set(CAT).alias("_global"))
-    pop = slate.filter(F.col("t") > 0).groupBy(CAT).agg(F.count(F.lit(1)).alias("_buyers"))
-    s = slate.filter(F.col("t") == 0).join(F.broadcast(pop), CAT, "left").withColumn("_buyers", F.coalesce("_buyers", F.lit(0)))
+    pop = slate.filter(F.col("cat_trips") > 0).groupBy(CAT).agg(F.count(F.lit(1)).alias("_buyers"))
+    s = slate.filter(F.col("cat_trips") == 0).join(F.broadcast(pop), CAT, "left").withColumn("_buyers", F.coalesce("_buyers", F.lit(0)))
     popular = top_k(s, SID, [F.col("_buyers").desc(), F.col(CAT)], n, "_r").groupBy(SID).agg(F.collect_set(CAT).alias("_pop"))
     j = new_sets.filter(F.size("_new") == n).join(own, SID).join(popular, SID, "left").crossJoin(F.broadcast(glob))
 
@@ -312,7 +312,7 @@ def recommendation_audit(scored: DataFrame, top: int = 5) -> DataFrame:
     picks = top_k(freq, "_g", [F.col("_n").desc(), F.col(CAT)], top).select(
         F.lit("first_pick").alias("kind"), F.col(CAT).alias("subject"), F.col("_n").cast("double").alias("value")
     )
-    per = scored.groupBy(SID).agg(F.max("score").alias("_best"), F.first("T").alias("_T"))
+    per = scored.groupBy(SID).agg(F.max("score").alias("_best"), F.first("all_trips").alias("_T"))
     none = per.filter(~(F.col("_best") > 0)).agg(F.count(F.lit(1)).alias("members"), F.avg("_T").alias("mean_trips"))
     rows = none.select(F.explode(F.array(
         F.struct(F.lit("members").alias("subject"), F.col("members").cast("double").alias("value")),

@@ -40,13 +40,10 @@ def latest_item_category(spark: SparkSession, folder: str) -> DataFrame:
     return C.latest_item_category(t.basket_lines, t.item_master)
 
 
-def member_week_spine(spine_start=START, spine_end=END, as_of=AS_OF):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        """Dense member x week spine with a year of warm-up."""
-        t = Context(spark, folder).t
-        return C.member_week_spine(t.baskets, t.members, spine_start, spine_end, as_of)
-
-    return job
+def member_week_spine(spark: SparkSession, folder: str, start=START, end=END, as_of=AS_OF) -> DataFrame:
+    """Dense member x week spine with a year of warm-up."""
+    t = Context(spark, folder).t
+    return C.member_week_spine(t.baskets, t.members, start, end, as_of)
 
 
 def fuel_service_start(spark: SparkSession, folder: str, threshold: float = 10000.0) -> DataFrame:
@@ -159,18 +156,14 @@ def clip_member_events(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(out).select("mbrshp_sid", "offercode", "clip_date", "week_end", "clips")
 
 
-def assignment_history_upsert(spark: SparkSession, folder: str, experiment: int = 9008, run_name: str = "rerun", out: str | None = None) -> DataFrame:
-    """Upsert a rerun of one experiment into the assignment history.
+def upsert_assignment_history(spark: SparkSession, history: DataFrame, incoming: DataFrame, run_name: str, out: str, force: bool = False) -> DataFrame:
+    """Upsert a rerun's assignments into the assignment history at ``out``.
 
-    The rerun is derived from the history itself: the experiment's rows of
-    even members with the next cell id.  Removed rows go to a side log.
+    Rows of (member, experiment) pairs present in ``incoming`` are replaced;
+    other rows are kept.  Removed rows are appended to ``<out>_removed`` with
+    the run name.  An existing history is only replaced with ``force``.
     """
-    hist = Context(spark, folder).t.past_assignments.dropDuplicates()
-    incoming = hist.filter((F.col("experiment_id") == experiment) & (F.col("member") % 2 == 0)).withColumn(
-        "cell_id", F.col("cell_id") + 1
-    )
-    merged, removed = upsert_with_audit(hist, incoming, ["member", "experiment_id"], run_name)
-    out = out or scratch_path(spark, "assignment_history")
-    feeds.write_table(merged, out)
+    merged, removed = upsert_with_audit(history, incoming, ["member", "experiment_id"], run_name)
+    feeds.write_table(merged, out, mode="overwrite" if force else "errorifexists")
     feeds.write_table(removed, f"{out}_removed", mode="append")
-    return spark.read.parquet(out).select(*hist.columns)
+    return spark.read.parquet(out).select(*history.columns)

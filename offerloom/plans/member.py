@@ -213,3 +213,19 @@ def feature_table_checks(spark: SparkSession, folder: str, tol: float = 0.05) ->
     per_member = Q.check_rows_per_key(new, SID, tol, subject_fmt=None).withColumn("check", F.lit("rows_per_member"))
     per_week = Q.check_rows_per_key(new, "week_end", tol).withColumn("check", F.lit("rows_per_week"))
     return Q.union_results([drift, outliers, per_member, per_week])
+
+
+def geo_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tract, home and rival store distances and drive times per member."""
+    return MF.geo_attributes(Context(spark, folder).t.members)
+
+
+def segment_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend headroom of members in strategic distance bands."""
+    from offerloom.operators import conform as C
+
+    c = Context(spark, folder)
+    b = C.distinct_baskets(c.t.baskets).filter(F.col(SID).isNotNull())
+    a = F.to_date(F.lit(c.as_of))
+    spend = b.filter((F.col("purch_dt") > F.date_sub(a, 365)) & (F.col("purch_dt") <= a)).groupBy(SID).agg(F.sum("tot_sales_amt").alias("annual_spend"))
+    return MF.segment_headroom(MF.geo_attributes(c.t.members), spend)
