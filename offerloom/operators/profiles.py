@@ -182,17 +182,22 @@ def _decide(matches: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _rule_keys(*pairs) -> F.Column:
+    """One (rule type, numeric code) key per hierarchy level of a row."""
+    return F.explode(F.array(*[F.struct(F.lit(t).alias("_type"), F.col(c).try_cast("bigint").alias("_code")) for t, c in pairs]))
+
+
 def inherit_exclusions(rules: DataFrame, items: DataFrame) -> DataFrame:
     """Exclusion of every current article, inherited from article, fine and
-    coarse category rules; the most specific level decides."""
+    coarse category rules; the most specific level decides.
+
+    Each article is expanded to one key per level and equi-joined once to
+    the broadcast rule table."""
     arts = C.latest_items(items).select("article_nbr", "ah4_cd", "ah5_cd")
     r = F.broadcast(_normalised_rules(rules))
-    code = {"ARTICLE": "article_nbr", "AH5": "ah5_cd", "AH4": "ah4_cd"}
-    matches = None
-    for typ, col in code.items():
-        part = arts.join(r.filter(F.col("_type") == typ), F.col(col).try_cast("bigint") == F.col("_code"))
-        part = part.select("article_nbr", "_type", "_io", "exclusion_type", "season_months")
-        matches = part if matches is None else matches.unionByName(part)
+    keys = arts.select("article_nbr", _rule_keys(("ARTICLE", "article_nbr"), ("AH5", "ah5_cd"), ("AH4", "ah4_cd")).alias("_k"))
+    keys = keys.select("article_nbr", "_k._type", "_k._code")
+    matches = keys.join(r, ["_type", "_code"]).select("article_nbr", "_type", "_io", "exclusion_type", "season_months")
     decided = _decide(matches, "article_nbr")
     out = arts.select("article_nbr").join(decided, "article_nbr", "left")
     return out.select(
@@ -209,10 +214,9 @@ def category_exclusions(rules: DataFrame, items: DataFrame) -> DataFrame:
     coarse parents (the article level left out)."""
     cats = C.latest_items(items).select("ah5_cd", "ah4_cd").filter(F.col("ah5_cd").isNotNull()).distinct()
     r = F.broadcast(_normalised_rules(rules))
-    own = cats.select("ah5_cd").distinct().join(r.filter(F.col("_type") == "AH5"), F.col("ah5_cd").try_cast("bigint") == F.col("_code"))
-    parent = cats.join(r.filter(F.col("_type") == "AH4"), F.col("ah4_cd").try_cast("bigint") == F.col("_code"))
-    cols = ["ah5_cd", "_type", "_io", "exclusion_type", "season_months"]
-    decided = _decide(own.select(cols).unionByName(parent.select(cols)).distinct(), "ah5_cd")
+    keys = cats.select("ah5_cd", _rule_keys(("AH5", "ah5_cd"), ("AH4", "ah4_cd")).alias("_k")).select("ah5_cd", "_k._type", "_k._code").distinct()
+    matches = keys.join(r, ["_type", "_code"]).select("ah5_cd", "_type", "_io", "exclusion_type", "season_months").distinct()
+    decided = _decide(matches, "ah5_cd")
     out = cats.select("ah5_cd").distinct().join(decided, "ah5_cd", "left")
     return out.select(
         "ah5_cd", "level", F.coalesce("excluded", F.lit(0)).cast("int").alias("excluded"), "exclusion_type", "season_months"

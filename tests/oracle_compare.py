@@ -19,6 +19,20 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _scalar(x):
+    if x is None or x is pd.NA or (isinstance(x, float) and np.isnan(x)):
+        return None
+    return x.item() if hasattr(x, "item") else x
+
+
+def _as_tuple(v):
+    if isinstance(v, np.ma.MaskedArray):
+        v = v.tolist()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_scalar(x) for x in v)
+    return None
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -28,7 +42,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if len(first) and isinstance(first.iloc[0], (_dt.date, pd.Timestamp)):
                 out[c] = s.map(lambda v: None if v is None or pd.isna(v) else pd.Timestamp(v).date().isoformat())
             elif len(first) and isinstance(first.iloc[0], (list, np.ndarray)):
-                out[c] = s.map(lambda v: None if v is None else tuple(v))
+                out[c] = s.map(_as_tuple)
             elif len(first) and not isinstance(first.iloc[0], str):
                 try:
                     out[c] = pd.to_numeric(s)
