@@ -12,6 +12,7 @@ from offerloom.operators import offers as O
 from offerloom.operators import profiles as P
 from offerloom.operators import strategies as S
 from offerloom.plans.category import population
+from offerloom.functions.ranking import materialize
 from offerloom.plans.context import EXPERIMENT, SEED, Context
 
 SID = "mbrshp_sid"
@@ -71,9 +72,10 @@ class OfferInputs(Context):
 
     @cached_property
     def article_candidates(self) -> DataFrame:
-        """Affinity rows of the experiment's kept article offers."""
+        """Affinity rows of the experiment's kept article offers, materialised
+        once (reliable checkpoint) because several strategies read them."""
         o = self.experiment_offers("article", kept_only=True).select("cpn_nbr").distinct()
-        return self.affinity.join(F.broadcast(o), "cpn_nbr", "left_semi")
+        return materialize(self.affinity.join(F.broadcast(o), "cpn_nbr", "left_semi"))
 
     def spine_members_at(self, week=None) -> DataFrame:
         """Spine members at a week with trailing-year trips, spend and the
