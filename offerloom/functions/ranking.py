@@ -17,7 +17,6 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,22 +68,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _number_batches(batches):
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    seen = 0
-    for batch in batches:
-        n = batch.num_rows
-        part_col = pa.array([part] * n, type=pa.int32())
-        local_col = pa.array(range(seen, seen + n), type=pa.int64())
-        seen += n
-        yield pa.RecordBatch.from_arrays(
-            list(batch.columns) + [part_col, local_col],
-            names=list(batch.schema.names) + ["_part", "_local"],
-        )
-
-
 def global_position(
     df: DataFrame, order: Sequence, pos_col: str = "pos", partitions: int | None = None
 ) -> DataFrame:
@@ -98,7 +81,24 @@ def global_position(
     order = _cols(order)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     schema = T.StructType(ranged.schema.fields + [T.StructField("_part", T.IntegerType()), T.StructField("_local", T.LongType())])
-    numbered = materialize(ranged.mapInArrow(_number_batches, schema))
+
+    # a local function is shipped to the Python workers by value, so they do
+    # not need this package installed
+    def number_batches(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        seen = 0
+        for batch in batches:
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array([part] * n, type=pa.int32()), pa.array(range(seen, seen + n), type=pa.int64())],
+                names=list(batch.schema.names) + ["_part", "_local"],
+            )
+            seen += n
+
+    numbered = materialize(ranged.mapInArrow(number_batches, schema))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -114,9 +114,9 @@ def global_position(
 
 def _cumsum_batches(value_col: str):
     def run(batches):
-        from pyspark import TaskContext
-
+        import pyarrow as pa
         import pyarrow.compute as pc
+        from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
         carried = 0.0
