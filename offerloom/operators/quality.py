@@ -229,20 +229,41 @@ def check_feature_drift(new: DataFrame, old: DataFrame, week_col: str, columns,
 
 
 def source_control_totals(lines: DataFrame) -> DataFrame:
-    """Daily sales, baskets and lines in total, for fuel and for non-fuel."""
+    """Daily sales, baskets and lines in total, for fuel and for non-fuel.
+
+    Lines are first reduced per basket and day (the lines are already
+    partitioned by basket), so the distinct basket counts are plain sums and
+    no distinct-aggregate expansion is needed."""
     l = C.distinct_lines(lines)
-    fuel = F.col("sales_ctgry_cd") == C.FUEL
-    nonfuel = ~F.coalesce(fuel, F.lit(False))
+    fuel = F.coalesce(F.col("sales_ctgry_cd") == C.FUEL, F.lit(False))
     amt = F.coalesce(F.col("extended_prc_amt"), F.lit(0.0))
-
-    def trio(prefix, cond):
-        return [
-            F.sum(F.when(cond, amt).otherwise(0.0)).alias(f"{prefix}_sales"),
-            F.count_distinct(F.when(cond, F.col("purch_hdr_id"))).alias(f"{prefix}_trips"),
-            F.count_if(cond).alias(f"{prefix}_lines"),
-        ]
-
-    return l.groupBy("purch_dt").agg(*trio("total", F.lit(True)), *trio("fuel", F.coalesce(fuel, F.lit(False))), *trio("nonfuel", nonfuel))
+    per_basket = l.groupBy("purch_dt", "purch_hdr_id").agg(
+        F.sum(amt).alias("_s"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(fuel, amt).otherwise(0.0)).alias("_fs"),
+        F.count_if(fuel).alias("_fn"),
+    )
+    daily = per_basket.groupBy("purch_dt").agg(
+        F.sum("_s").alias("total_sales"),
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("_n").alias("total_lines"),
+        F.sum("_fs").alias("fuel_sales"),
+        F.count_if(F.col("_fn") > 0).alias("fuel_trips"),
+        F.sum("_fn").alias("fuel_lines"),
+        F.count_if(F.col("_n") > F.col("_fn")).alias("nonfuel_trips"),
+    )
+    return daily.select(
+        "purch_dt",
+        "total_sales",
+        "total_trips",
+        F.col("total_lines").cast("bigint").alias("total_lines"),
+        "fuel_sales",
+        "fuel_trips",
+        F.col("fuel_lines").cast("bigint").alias("fuel_lines"),
+        (F.col("total_sales") - F.col("fuel_sales")).alias("nonfuel_sales"),
+        "nonfuel_trips",
+        (F.col("total_lines") - F.col("fuel_lines")).cast("bigint").alias("nonfuel_lines"),
+    )
 
 
 def payment_control_totals(payments: DataFrame, baskets: DataFrame) -> DataFrame:
