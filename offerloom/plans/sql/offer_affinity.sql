@@ -24,8 +24,8 @@ olow AS (SELECT a.cpn_nbr, min(low.low) AS low FROM arows a JOIN low USING (arti
 cat AS (
   SELECT cpn_nbr, cpn_type, article_nbr, ah4_cd, ah5_cd, known, cpn_dollar_off FROM arows
   UNION ALL SELECT cpn_nbr, cpn_type, NULL, NULL, ah5_cd, 1, cpn_dollar_off FROM hl
-), catalog AS (SELECT cat.cpn_nbr, cat.cpn_type, cat.article_nbr, cat.ah4_cd, cat.ah5_cd, CAST(cat.known AS INTEGER) AS known, cat.cpn_dollar_off / olow.low AS discount_share FROM cat LEFT JOIN olow USING (cpn_nbr)), sc AS (SELECT ah5_cd, scaled FROM (SELECT ah5_cd, month, least(greatest(season_index, 0.1), 1.5) AS cl FROM idx) x,
-        LATERAL (SELECT x.cl / (SELECT avg(least(greatest(season_index, 0.1), 1.5)) FROM idx) AS scaled) WHERE month = 6),
+), catalog AS (SELECT cat.cpn_nbr, cat.cpn_type, cat.article_nbr, cat.ah4_cd, cat.ah5_cd, CAST(cat.known AS INTEGER) AS known, cat.cpn_dollar_off / olow.low AS discount_share FROM cat LEFT JOIN olow USING (cpn_nbr)), sc AS (SELECT ah5_cd, scaled FROM (SELECT ah5_cd, month, CASE WHEN season_index IS NULL THEN NULL ELSE least(greatest(season_index, 0.1), 1.5) END AS cl FROM idx) x,
+        LATERAL (SELECT x.cl / (SELECT avg(CASE WHEN season_index IS NULL THEN NULL ELSE least(greatest(season_index, 0.1), 1.5) END) FROM idx) AS scaled) WHERE month = 6),
 cd AS (SELECT DISTINCT mbrshp_sid, ah5_cd, purch_dt FROM pc),
 cg AS (SELECT ah5_cd, purch_dt - lag(purch_dt) OVER (PARTITION BY mbrshp_sid, ah5_cd ORDER BY purch_dt) AS gap FROM cd),
 td AS (SELECT DISTINCT mbrshp_sid, purch_dt FROM pl),
