@@ -12,6 +12,7 @@ from offerloom.operators import features as MF
 from offerloom.operators import profiles as P
 from offerloom.operators import propensity as PM
 from offerloom.operators import recommend as R
+from offerloom.functions.ranking import materialize
 from offerloom.plans.category import population
 from offerloom.plans.context import EXPERIMENT, SEED, Context, scratch_path
 from offerloom.sources import feeds
@@ -59,7 +60,8 @@ class ModelInputs(Context):
         )
         f = s.join(t, ["experiment_id", SID], "left").withColumnRenamed("decision_week", "week_end")
         d = PM.derived_predictors(f)
-        return f.join(d, [SID, "week_end"]).withColumnRenamed("week_end", "decision_week")
+        # training data are read by several fits: materialise once
+        return materialize(f.join(d, [SID, "week_end"]).withColumnRenamed("week_end", "decision_week"))
 
     @cached_property
     def visit_models(self):
@@ -68,7 +70,7 @@ class ModelInputs(Context):
 
     @cached_property
     def visit_scores(self) -> DataFrame:
-        return PM.score_visit(self.visit_models, self.snapshot_features)
+        return materialize(PM.score_visit(self.visit_models, self.snapshot_features))
 
 
 def interaction_matrix(spark: SparkSession, folder: str) -> DataFrame:
