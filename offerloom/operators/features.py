@@ -672,7 +672,7 @@ def geo_attributes(members: DataFrame, stores: DataFrame | None = None, speed_km
         SID,
         "tract_cd",
         "club_of_frequency",
-        F.element_at(own, 1)["km"].alias("own_store_km"),
+        F.try_element_at(own, F.lit(1))["km"].alias("own_store_km"),
         nearest["site"].alias("rival_store"),
         nearest["km"].alias("rival_store_km"),
     )
