@@ -56,7 +56,9 @@ class OfferInputs(Context):
 
     @cached_property
     def affinity(self) -> DataFrame:
-        return O.offer_affinity(self.catalog, self.t.offers, self.product_trips, self.seasonality, self.cycle, self.as_of)
+        """Member-offer affinity, materialised once: candidates, strategies,
+        substitutes and audits all read it."""
+        return materialize(O.offer_affinity(self.catalog, self.t.offers, self.product_trips, self.seasonality, self.cycle, self.as_of))
 
     @cached_property
     def usage(self) -> DataFrame:
