@@ -17,8 +17,7 @@ from offerloom.llm.storage import new_folder
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely of the highest grade than not."""
-    graded = quality.grade_documents(docs, queries.quality_model(spark, sf_dir))
-    return graded.where("p_highest >= 0.5").select(*docs.columns)
+    return quality.good_documents(docs, queries.quality_model(spark, sf_dir))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

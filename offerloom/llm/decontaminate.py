@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.groups import checkpointed
-from offerloom.llm.rows import add_computed
+from offerloom.llm.rows import add_computed, set_aside
 from offerloom.llm.words import words
 
 WINDOW_WORDS = 10
@@ -96,7 +96,7 @@ def find_benchmark(
     character of the original text), ``items`` the sorted ids, as strings, of
     the benchmark items with a window in the document, ``n_hit`` the words
     inside ``spans``.  Null texts have no words; items with null id or no words
-    are never found.  A benchmark of more than ``automaton_chars`` characters
+    are never found.  Columns named like the added ones are replaced.  A benchmark of more than ``automaton_chars`` characters
     is cut into parts of about that size, and the documents are scanned once
     for each.
     """
@@ -125,4 +125,5 @@ def find_benchmark(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without those that hold a window of the benchmark."""
-    return find_benchmark(docs, benchmark, window_words).where("n_hit = 0").select(*docs.columns)
+    docs, columns = set_aside(docs, ["text"])
+    return find_benchmark(docs, benchmark, window_words).where("n_hit = 0").select(*columns)

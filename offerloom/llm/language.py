@@ -47,8 +47,8 @@ def codewords(languages: int, seed: int = 1) -> np.ndarray:
     of many random codes of 12 bits for each doubling of their number.
     """
     if languages <= 6:
-        splits = range(1, 2 ** max(0, languages - 1))
-        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)], float).reshape(languages, -1)
+        splits = np.arange(1, 2 ** max(0, languages - 1))
+        return np.where(splits >> np.arange(languages)[:, None] & 1, 1.0, -1.0)
     rng, best = np.random.default_rng(seed), (-1, None)
     for _ in range(200):
         code = rng.choice([-1.0, 1.0], (languages, 12 * int(np.ceil(np.log2(languages)))))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.groups import redealt
+from offerloom.llm.rows import set_aside
 
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -30,7 +31,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
     ``n_dropped``.  A null or empty text is one empty line and comes back
     empty.  Rows without ``doc_id`` keep all lines and count for no other row;
     a row that repeats a document exactly loses what that document loses.
+    Columns named like the added ones are replaced.
     """
+    docs, columns = set_aside(docs.drop("n_lines", "n_dropped"), ["doc_id", "text"])
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     keys = F.transform(F.split("text", "\n"), line_key)
     # two 64-bit hashes, so that no two lines of any corpus meet by chance
@@ -65,5 +68,5 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
                 "text": F.when(F.col("dropped").isNull(), F.col("text")).otherwise(joined[0]),
             }
         )
-        .drop("text_hash", "dropped")
+        .select(*columns, "n_lines", "n_dropped")
     )

@@ -4,8 +4,8 @@ A page is cut into blocks at its block-level tags.  The first pass decides
 each block by itself: menus, notices, comments and the like go by the element
 they stand in or by their share of linked text, and long blocks with the stop
 words of running prose stay.  Short blocks without a sign either way are
-decided in the second pass, each like its nearest decided neighbours; an
-article or main element around a block counts as a neighbour that stays.
+decided in the second pass, each like its nearest decided neighbours.  On a
+page with an article or main element, its bounds decide short blocks instead.
 """
 
 from __future__ import annotations
@@ -129,12 +129,17 @@ def main_text(html: str | None) -> str:
     page = _Blocks()
     page.feed(html or "")
     page.close()
+    # what an element sets aside is no neighbour of the text around it
+    blocks = [(text, linked, article) for text, linked, aside, article in page.blocks if not aside]
+    within = any(article for _, _, article in blocks)
     decided: list[bool | None] = []
-    for text, linked, aside, _ in page.blocks:
-        if aside or linked > LINKED_SHARE * len(text):
+    for text, linked, article in blocks:
+        if linked > LINKED_SHARE * len(text):
             decided.append(False)
+        elif len(text) >= LONG_CHARS and _is_prose(text):
+            decided.append(True)
         else:
-            decided.append(True if len(text) >= LONG_CHARS and _is_prose(text) else None)
+            decided.append(article if within else None)
     # distance to and label of the nearest decided block on each side
     sides = []
     for order in (range(len(decided)), range(len(decided) - 1, -1, -1)):
@@ -144,9 +149,9 @@ def main_text(html: str | None) -> str:
             side[k] = near
         sides.append(side)
     kept = []
-    for k, (text, _, _, article) in enumerate(page.blocks):
+    for k, (text, _, _) in enumerate(blocks):
         neighbours = sorted((s[k] for s in sides if s[k]), key=lambda n: (n[0], not n[1]))
-        if decided[k] if decided[k] is not None else article or not neighbours or neighbours[0][1]:
+        if not neighbours or neighbours[0][1]:
             kept.append(text)
     return "\n\n".join(kept)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.llm.groups import checkpointed, connected, in_blocks, map_groups, redealt, smallest_reached
-from offerloom.llm.rows import add_computed
+from offerloom.llm.rows import add_computed, set_aside
 from offerloom.llm.words import words
 
 SHINGLE_WORDS = 5
@@ -193,7 +193,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     return (
         signed.select("doc_id", "words_hash")
         .join(redealt(copies), "words_hash", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+        .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"))
     )
 
 
@@ -203,8 +203,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat a kept ``doc_id`` exactly count as one; rows without
     ``doc_id`` stay.
     """
+    docs, columns = set_aside(docs, ["doc_id", "text"])
     kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
     first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi")
     named = named.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    return named.unionByName(docs.where("doc_id IS NULL")).select(*columns)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.llm.rows import add_computed
+from offerloom.llm.rows import add_computed, set_aside
 from offerloom.llm.words import words
 
 BUCKETS = 1 << 18
@@ -128,3 +128,9 @@ def fit_quality(rated: DataFrame, rated_sample: int = RATED_SAMPLE) -> QualityMo
 def grade_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``expected_grade`` and ``p_highest``; a null text is an empty one."""
     return add_computed(docs, ["text"], lambda: model.grade, "expected_grade double, p_highest double")
+
+
+def good_documents(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """``docs`` that reach the highest grade with a probability of at least ``least``."""
+    docs, columns = set_aside(docs, ["text"])
+    return grade_documents(docs, model).where(F.col("p_highest") >= least).select(*columns)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -40,3 +41,13 @@ def add_computed(
 
     quoted = [f"`{c}`" for c in carried]
     return df.select(*quoted).mapInArrow(run, T.StructType([*stay, *new.fields]))
+
+
+def set_aside(df: DataFrame, inputs: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all columns but ``inputs`` renamed, and the columns that undo it.
+
+    An operator can then add columns of any name and still give back the
+    original ones.
+    """
+    names = {c: c if c in inputs else f"__{k}" for k, c in enumerate(df.columns)}
+    return df.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())), [F.col(n).alias(c) for c, n in names.items()]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerloom.llm.rows import set_aside
+
 #: Words as mixing counts them: runs without blanks.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -38,7 +40,7 @@ def source_targets(sizes: DataFrame, most_repeats: float = 3.0) -> DataFrame:
         .withColumn("most", F.col("source_size") * most_repeats)
         .withColumn("level", left / weights)
         .withColumn("target", F.least("most", F.max("level").over(everything) * F.col("weight")))
-        .withColumn("rate", F.coalesce(F.least(F.try_divide("target", "source_size"), F.lit(most_repeats)), F.lit(0.0)))
+        .withColumn("rate", F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(most_repeats))).otherwise(0.0))
         .drop("most", "level")
     )
 
@@ -55,25 +57,28 @@ def copies_to_take(docs: DataFrame, weights: DataFrame | None = None, most_repea
     ``weights`` holds (``source``, ``weight``); without it sources weigh 1, 2
     and 3 in turn, and with it a source that it lacks is left out.  Equal
     seeds give equal copies in any rerun; rows equal in id and text share
-    their draw.  A null text has size 0, a null source is a source.
+    their draw.  A null text has size 0, a null source is a source, and of a
+    source without words nothing is taken.  Columns named like the added ones
+    are replaced.
     """
-    docs = docs.withColumn("size", word_count())
+    docs = docs.drop("source_size", "target", "copies").withColumn("size", word_count())
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         sizes = weights_in_turn(sizes)
     else:
         weights = weights.select(F.col("source").alias("_source"), "weight")
         sizes = sizes.join(weights, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    plan = source_targets(sizes, most_repeats).select(F.col("source").alias("_source"), "source_size", "target", "rate")
+    plan = source_targets(sizes, most_repeats).select(F.col("source").alias("_source"), "source_size", "target", F.col("rate").alias("_rate"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0**-53)
     return (
         docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
-        .drop("_source", "rate")
+        .withColumn("copies", (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")).cast("int"))
+        .drop("_source", "_rate")
     )
 
 
 def mixed(docs: DataFrame, weights: DataFrame | None = None, most_repeats: float = 3.0, seed: int = 42) -> DataFrame:
     """``docs`` in their new proportions: each document repeated or left out."""
+    docs, columns = set_aside(docs, ["doc_id", "text", "source"])
     taken = copies_to_take(docs, weights, most_repeats, seed).where("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)
