@@ -14,6 +14,7 @@ The only data on the driver is one count per partition.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -43,10 +44,10 @@ def first_per_group(df: DataFrame, by, order) -> DataFrame:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only in local mode.
+    """Return the session's checkpoint folder from ``spark.checkpoint.dir``.
 
-    A cluster must name a shared folder in ``spark.checkpoint.dir``; a local
-    session without one gets a fresh temporary folder.
+    Only a session within one process may lack the setting; it gets a fresh
+    temporary folder.  A cluster must name a folder that its machines share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,25 +57,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         folder = tempfile.mkdtemp(prefix="offerloom-checkpoint-")
         sc.setCheckpointDir(folder)
         return folder
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``materialize`` wrote, if its session still runs."""
+    if spark.sparkContext._jsc is not None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` once as Parquet under the shared
     checkpoint folder and reading it back.
 
     The plan runs once (a reliable RDD checkpoint of an uncached plan would
     run it twice), the result survives executor loss, and the re-read table
-    carries file statistics for adaptive planning.
+    carries file statistics for adaptive planning.  The table is deleted when
+    the process ends.
     """
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/offerloom-tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    atexit.register(_delete, spark, path)
     return spark.read.parquet(path)
 
 

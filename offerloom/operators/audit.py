@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.hashing import seeded_hex
-from offerloom.functions.ranking import first_per_group, global_position
+from offerloom.functions.ranking import first_per_group, global_position, materialize
 from offerloom.functions.text import norm_flag
 from offerloom.operators import conform as C
 
@@ -201,22 +201,63 @@ def example_members(base: DataFrame, seed: int = 42) -> DataFrame:
     return pick.select("cell_id", "member", F.col("has_fallback").cast("int"))
 
 
-def audit_base(base: DataFrame, offers: DataFrame, affinity: DataFrame, prior: DataFrame, cap_q: float = 0.99) -> DataFrame:
-    """Assignments with offer type, fallback flag, the offer's trip rank for
-    the member and p99-capped prior spend; one row per input row."""
-    o = offers.select("cpn_nbr", "cpn_type").dropDuplicates(["cpn_nbr"])
-    aff = affinity.select(F.col(SID).alias("member"), "cpn_nbr", "trips")
-    cap = prior.agg(F.percentile_approx("spend", cap_q, 100000).alias("_cap"))
-    out = base.join(F.broadcast(o), "cpn_nbr", "left").join(aff, ["member", "cpn_nbr"], "left").join(prior, "member", "left")
-    out = out.crossJoin(F.broadcast(cap))
-    w = Window.partitionBy("member", "experiment_id").orderBy(F.col("trips").desc_nulls_last(), F.col("cpn_nbr"))
-    return out.select(
-        *base.columns,
-        "cpn_type",
-        F.when(F.col("pool_type") == "backfill", 1).otherwise(0).alias("is_fallback"),
-        F.row_number().over(w).alias("trip_rank"),
-        F.least(F.coalesce(F.col("spend"), F.lit(0.0)), F.col("_cap")).alias("capped_spend"),
+def value_at_share(df: DataFrame, value: str, percent: int, key: str) -> DataFrame:
+    """One row ``_cap``: the smallest value that ``percent`` % of the non-null ones don't exceed."""
+    known = df.filter(F.col(value).isNotNull()).select(key, value)
+    placed = global_position(known, [F.col(value), F.col(key)], "_at")
+    place = known.agg(F.ceil(F.count(F.lit(1)) * percent / F.lit(100)).alias("_place"))
+    return placed.join(F.broadcast(place), F.col("_at") == F.col("_place") - 1).agg(F.max(value).alias("_cap"))
+
+
+def audit_base(base: DataFrame, offers: DataFrame, affinity: DataFrame, candidates: DataFrame, activity: DataFrame, percent: int = 99) -> DataFrame:
+    """Every assigned slot with its offer, fallback flag, the offer's ranks
+    for the member, and the member's yearly activity.
+
+    An offer ranks by adjusted trips among all that the member has bought, and
+    by score among all candidates with a score.  ``activity`` (member,
+    trips_52, spend_52) is limited to the value that ``percent`` % of the
+    experiment's members don't exceed.  Rows are neither lost nor multiplied;
+    what is missing is null.
+    """
+    o = offers.groupBy("cpn_nbr").agg(F.min("cpn_type").alias("cpn_type"), F.min("cpn_desc").alias("cpn_desc"))
+    members = base.select("member").distinct()
+
+    def place(order: str) -> Column:
+        return F.row_number().over(Window.partitionBy("member").orderBy(F.col(order).desc(), F.col("cpn_nbr"))).cast("int")
+
+    bought = affinity.withColumnRenamed(SID, "member").join(members, "member", "left_semi")
+    bought = bought.select("member", "cpn_nbr", "trips", "adjusted_trips", place("adjusted_trips").alias("trips_rank"))
+    scored = candidates.withColumnRenamed(SID, "member").filter(F.col("score").isNotNull()).join(members, "member", "left_semi")
+    scored = scored.select("member", "cpn_nbr", "score", place("score").alias("score_rank"))
+    active = materialize(members.join(activity.withColumnRenamed(SID, "member"), "member"))
+    for measure in ("trips_52", "spend_52"):
+        cap = value_at_share(active, measure, percent, "member")
+        limited = F.when(F.col(measure).isNotNull(), F.least(F.col(measure), F.col("_cap")))
+        active = active.crossJoin(F.broadcast(cap)).withColumn(measure, limited).drop("_cap")
+    out = base.join(o, "cpn_nbr", "left").join(bought, ["member", "cpn_nbr"], "left").join(scored, ["member", "cpn_nbr"], "left")
+    out = materialize(
+        out.join(active, "member", "left").select(
+            "member",
+            "slot_nbr",
+            "cell_id",
+            "cpn_nbr",
+            "mail_flag",
+            "cpn_type",
+            "cpn_desc",
+            F.when(F.col("pool_type") == "backfill", 1).otherwise(0).alias("is_fallback"),
+            "trips",
+            "adjusted_trips",
+            "trips_rank",
+            "score",
+            "score_rank",
+            "trips_52",
+            "spend_52",
+        )
     )
+    rows, wanted = out.count(), base.count()
+    if rows != wanted:
+        raise ValueError(f"the audit base has {rows} rows for {wanted} assigned slots")
+    return out
 
 
 def check_sensitive(base: DataFrame, catalog: DataFrame, exclusions: DataFrame, bought: DataFrame, scores: DataFrame | None = None) -> DataFrame:
@@ -243,11 +284,19 @@ def check_sensitive(base: DataFrame, catalog: DataFrame, exclusions: DataFrame,
 
 
 def population_funnel(members: DataFrame, base: DataFrame, as_of) -> DataFrame:
-    """Profile of considered, excluded, assigned, mailed and holdout members."""
-    active = members.filter(F.col("mbrshp_exp_dt") >= F.to_date(F.lit(str(as_of))))
-    per = base.groupBy("member").agg(F.max("mail_flag").alias("_mail"))
-    m = active.select(F.col(SID).alias("member"), "member_age", "household_income", norm_flag("rwds_mbr_ind").alias("rewards")).join(per, "member", "left")
-    stage = F.when(F.col("_mail").isNull(), "excluded").when(F.col("_mail") == 1, "mailed").otherwise("holdout")
+    """Profile of a campaign's members by stage.
+
+    Considered are all assigned and all active members; those without a cell
+    were excluded.  Assigned members are in the control cell (without
+    offers), mailed, or held out.  An assigned member counts even if the
+    membership has lapsed since.
+    """
+    per = base.groupBy("member").agg(F.max("mail_flag").alias("_mail"), F.count("cpn_nbr").alias("_offers"))
+    m = members.select(F.col(SID).alias("member"), "mbrshp_exp_dt", "member_age", "household_income", norm_flag("rwds_mbr_ind").alias("rewards"))
+    m = per.join(m, "member", "full").filter(F.col("_mail").isNotNull() | (F.col("mbrshp_exp_dt") >= F.to_date(F.lit(str(as_of)))))
+    stage = (
+        F.when(F.col("_mail").isNull(), "excluded").when(F.col("_offers") == 0, "control").when(F.col("_mail") == 1, "mailed").otherwise("holdout")
+    )
     m = m.withColumn("stage", stage)
     assigned = m.filter(F.col("_mail").isNotNull()).withColumn("stage", F.lit("assigned"))
     considered = m.withColumn("stage", F.lit("considered"))

@@ -6,9 +6,8 @@ Shared shapes used by every later stage:
   repeats dropped.  Each table is hash-partitioned on ``purch_hdr_id`` first,
   which satisfies both the de-duplication and the later basket join, so each
   fact table is shuffled once.
-* ``latest_items`` - one current item-master version per article.  The item
-  master is a lookup whose size does not grow with the fact tables, so it is
-  broadcast to the line scans.
+* ``latest_items`` - one current item-master version per article.  Spark
+  broadcasts it while its size allows.
 * ``lines_with_basket`` - lines with their basket's member, store and date.
 * ``basket_facts`` - one row per distinct basket with line measures rolled up
   (in-store, fuel, online, coupon).  Member features aggregate this table,
@@ -38,8 +37,13 @@ ZERO_PRICED_DISCOUNT = "ZECM"
 DATA_START = "2017-01-01"
 
 
-def _dedupe_on(df: DataFrame, key: str) -> DataFrame:
-    return df.repartition(key).dropDuplicates()
+def _dedupe_on(df: DataFrame, *key: str) -> DataFrame:
+    """One row per key, partitioned by basket.
+
+    Rows with equal keys are repeats of each other, so the columns that a job
+    doesn't use are neither read nor shuffled.
+    """
+    return df.repartition("purch_hdr_id").dropDuplicates(list(key))
 
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
@@ -49,12 +53,12 @@ def distinct_baskets(baskets: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Basket lines with exact repeats counted once, partitioned by basket."""
-    return _dedupe_on(lines, "purch_hdr_id")
+    return _dedupe_on(lines, "purch_hdr_id", "purch_dtl_id")
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Payments with exact repeats counted once, partitioned by basket."""
-    return _dedupe_on(payments, "purch_hdr_id")
+    return _dedupe_on(payments, "purch_hdr_id", "purch_pymt_seq_id")
 
 
 def instore_line() -> F.Column:
@@ -81,10 +85,10 @@ def latest_items(items: DataFrame) -> DataFrame:
 
 
 def attach_item(lines: DataFrame, items: DataFrame, cols=("ah4_cd", "ah5_cd")) -> DataFrame:
-    """Left-join the current item version's columns on article_nbr (broadcast lookup)."""
+    """Left-join the current item version's columns on article_nbr."""
     current = latest_items(items).select("article_nbr", *cols)
     existing = [c for c in cols if c in lines.columns]
-    return lines.drop(*existing).join(F.broadcast(current), "article_nbr", "left")
+    return lines.drop(*existing).join(current, "article_nbr", "left")
 
 
 def lines_with_basket(lines: DataFrame, baskets: DataFrame, basket_cols=("mbrshp_sid", "site_nbr", "purch_dt")) -> DataFrame:
@@ -215,13 +219,13 @@ def latest_item_category(lines: DataFrame, items: DataFrame) -> DataFrame:
         "gtin_cd", F.col("article_nbr").alias("_gtin_article")
     )
     l = distinct_lines(lines).select("purch_hdr_id", "purch_dtl_id", "article_nbr", "gtin_cd")
-    resolved = l.join(F.broadcast(by_gtin), "gtin_cd", "left").select(
+    resolved = l.join(by_gtin, "gtin_cd", "left").select(
         "purch_hdr_id",
         "purch_dtl_id",
         F.coalesce(F.col("article_nbr"), F.col("_gtin_article")).alias("article_nbr"),
     )
     cats = current.select("article_nbr", "ah4_cd", "ah5_cd")
-    return resolved.join(F.broadcast(cats), "article_nbr", "left").select(
+    return resolved.join(cats, "article_nbr", "left").select(
         "purch_hdr_id", "purch_dtl_id", "article_nbr", "ah4_cd", "ah5_cd"
     )
 

@@ -287,8 +287,8 @@ def select_circulation(assigned: DataFrame, plan: CirculationPlan) -> DataFrame:
     cells are held out; sampled cells, new members, forced-in cells and the
     always-mailed deciles are mailed regardless of budget; the other deciles
     are mailed by score until the remaining budget is used (a distributed
-    running sum).  Every mailed tier except forced-in gives up a hash-drawn
-    holdout.
+    running sum).  Every mailed tier except forced-in gives up a holdout of
+    evenly spaced members in score order, so that holdouts are like the rest.
     """
     a = assigned
     tier = (
@@ -300,8 +300,10 @@ def select_circulation(assigned: DataFrame, plan: CirculationPlan) -> DataFrame:
         .otherwise("budget")
     )
     a = a.withColumn("tier", tier)
-    hold = (seeded_unit_hash(F.col(SID), plan.seed) < plan.holdout_share) & (F.col("tier") != "forced_in")
-    a = a.withColumn("holdout", F.when((F.col("tier") != "forced_out") & hold, 1).otherwise(0))
+    a = global_position(a, [F.col("tier"), F.col("score").desc(), seeded_unit_hash(F.col(SID), plan.seed), F.col(SID)], "_at")
+    share = F.lit(plan.holdout_share)
+    hold = F.floor((F.col("_at") + 1) * share) > F.floor(F.col("_at") * share)
+    a = a.withColumn("holdout", F.when(~F.col("tier").isin("forced_out", "forced_in") & hold, 1).otherwise(0)).drop("_at")
     fixed = a.filter(F.col("tier").isin("sampled", "new", "forced_in", "top_deciles") & (F.col("holdout") == 0))
     used = fixed.agg(F.coalesce(F.sum("pieces"), F.lit(0)).alias("_used"))
     cand = a.filter((F.col("tier") == "budget") & (F.col("holdout") == 0))

@@ -271,7 +271,7 @@ def keyword_affinity(spine: DataFrame, lines: DataFrame, baskets: DataFrame, ite
     """Whether the member bought in-store from a keyword category in the trailing weeks."""
     flags = item_keyword_flags(items, features)
     l = C.member_lines(lines, baskets).filter(C.instore_line())
-    l = l.join(F.broadcast(flags), "article_nbr")
+    l = l.join(flags, "article_nbr")
     names = [f"bought_{n}" for n in features]
     weekly = l.groupBy(SID, "week_end").agg(*[F.max(n).alias(n) for n in names])
     s = on_spine(spine, weekly, names)

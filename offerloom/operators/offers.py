@@ -43,7 +43,7 @@ def offer_catalog(offers: DataFrame, items: DataFrame, lines: DataFrame) -> Data
     o = distinct_offers(offers)
     cur = C.latest_items(items).select("article_nbr", "ah4_cd", "ah5_cd")
     arts = o.select("cpn_nbr", "cpn_type", "cpn_dollar_off", F.explode(_split_list("article_list")).alias("article_nbr")).distinct()
-    arts = arts.join(F.broadcast(cur.withColumn("_known", F.lit(1))), "article_nbr", "left")
+    arts = arts.join(cur.withColumn("_known", F.lit(1)), "article_nbr", "left")
     arts = arts.select(
         "cpn_nbr", "cpn_type", "cpn_dollar_off", "article_nbr", "ah4_cd", "ah5_cd", F.coalesce("_known", F.lit(0)).cast("int").alias("known")
     )
@@ -67,7 +67,7 @@ def offer_articles(catalog: DataFrame, items: DataFrame | None = None, include_c
     if not include_category_articles:
         return known
     cur = C.latest_items(items).select("article_nbr", "ah5_cd")
-    listed = catalog.filter(F.col("article_nbr").isNull()).select("cpn_nbr", "ah5_cd").join(F.broadcast(cur), "ah5_cd")
+    listed = catalog.filter(F.col("article_nbr").isNull()).select("cpn_nbr", "ah5_cd").join(cur, "ah5_cd")
     return known.unionByName(listed.select("cpn_nbr", "article_nbr", "ah5_cd")).distinct()
 
 
@@ -76,7 +76,7 @@ def exclude_offers(offers: DataFrame, catalog: DataFrame, exclusions: DataFrame,
     forced in); reason = the smallest such type."""
     arts = offer_articles(catalog, items, include_category_articles=True)
     bad = exclusions.filter(F.col("exclusion_type").isin(*types)).select("article_nbr", "exclusion_type")
-    hits = arts.join(F.broadcast(bad), "article_nbr").groupBy("cpn_nbr").agg(F.min("exclusion_type").alias("reason"))
+    hits = arts.join(bad, "article_nbr").groupBy("cpn_nbr").agg(F.min("exclusion_type").alias("reason"))
     out = distinct_offers(offers).select("cpn_nbr").distinct().join(hits, "cpn_nbr", "left")
     forced = F.col("cpn_nbr").isin(*force_in) if force_in else F.lit(False)
     excluded = F.col("reason").isNotNull() & ~forced
@@ -121,7 +121,7 @@ def offer_affinity(catalog: DataFrame, offers: DataFrame, trips: DataFrame, seas
         "_w", season_weight * F.coalesce("_season", F.lit(1.0)) + cycle_weight * F.coalesce("_cycle", F.lit(1.0))
     )
     t = trips.filter(F.col("level") == "article").select(SID, F.col("code").alias("article_nbr"), "trips", "days_since_last")
-    j = t.join(F.broadcast(arts.select("cpn_nbr", "article_nbr", "_w", "cpn_qty_threshold")), "article_nbr")
+    j = t.join(arts.select("cpn_nbr", "article_nbr", "_w", "cpn_qty_threshold"), "article_nbr")
     g = j.groupBy(SID, "cpn_nbr").agg(
         F.sum("trips").cast("bigint").alias("trips"),
         F.sum(F.col("trips") * F.col("_w")).alias("_adj"),
@@ -137,26 +137,31 @@ def offer_usage(mlines: DataFrame, catalog: DataFrame, as_of="2019-06-29", days:
     l = year_lines(mlines, as_of, days).filter(F.col("sales_qty") > 0)
     l = l.select(SID, "purch_hdr_id", "article_nbr", F.when(F.col("discount_type_cd").isin(*REDEEM_CODES), 1).otherwise(0).alias("_r"))
     arts = offer_articles(catalog).select("cpn_nbr", "article_nbr").distinct()
-    per_basket = l.join(F.broadcast(arts), "article_nbr").groupBy(SID, "cpn_nbr", "purch_hdr_id").agg(F.max("_r").alias("_r"))
+    per_basket = l.join(arts, "article_nbr").groupBy(SID, "cpn_nbr", "purch_hdr_id").agg(F.max("_r").alias("_r"))
     g = per_basket.groupBy(SID, "cpn_nbr").agg(F.count(F.lit(1)).alias("purchases"), F.sum("_r").cast("bigint").alias("redemptions"))
     return g.filter(F.col("purchases") > 0).withColumn("fraction", F.col("redemptions") / F.col("purchases"))
 
 
-def prune_substitutes(offers: DataFrame, catalog: DataFrame, mlines: DataFrame, affinity: DataFrame, as_of="2019-06-29", days: int = 365) -> DataFrame:
+def prune_substitutes(offers: DataFrame, catalog: DataFrame, mlines: DataFrame, affinity: DataFrame, as_of="2019-06-29", days: int = 365, kept: DataFrame | None = None) -> DataFrame:
     """Each offer's best-selling fine category; among fallback-eligible offers
-    of one category only the one with most adjusted trips stays a fallback."""
+    of one category only the one with most adjusted trips stays a fallback.
+    With ``kept`` (cpn_nbr, kept) dropped offers neither compete nor stay."""
     arts = offer_articles(catalog).select("cpn_nbr", "article_nbr").distinct()
     l = year_lines(mlines, as_of, days).filter(F.col("ah5_cd").isNotNull())
     sales = l.groupBy("article_nbr", "ah5_cd").agg(F.sum(F.coalesce("extended_prc_amt", F.lit(0.0))).alias("_s"))
-    per_cat = sales.join(F.broadcast(arts), "article_nbr").groupBy("cpn_nbr", "ah5_cd").agg(F.sum("_s").alias("_s"))
+    per_cat = sales.join(arts, "article_nbr").groupBy("cpn_nbr", "ah5_cd").agg(F.sum("_s").alias("_s"))
     best = first_per_group(per_cat, "cpn_nbr", [F.col("_s").desc(), F.col("ah5_cd")]).select("cpn_nbr", F.col("ah5_cd").alias("best_ah5"))
     total = affinity.groupBy("cpn_nbr").agg(F.sum("adjusted_trips").alias("total_adjusted"))
     o = distinct_offers(offers).groupBy("cpn_nbr").agg(F.max("backfill_eligible").alias("_bf"))
     out = o.join(best, "cpn_nbr", "left").join(total, "cpn_nbr", "left").withColumn(
         "total_adjusted", F.coalesce("total_adjusted", F.lit(0.0))
     )
+    # an offer without sales has no category and so no substitute
     elig = out.filter(F.col("_bf") == 1)
-    winners = first_per_group(elig, "best_ah5", [F.col("total_adjusted").desc(), F.col("cpn_nbr")]).select("cpn_nbr", F.lit(1).alias("fallback"))
+    if kept is not None:
+        elig = elig.join(kept.filter(F.col("kept") == 1).select("cpn_nbr"), "cpn_nbr", "left_semi")
+    elig = elig.withColumn("_rival", F.coalesce("best_ah5", F.concat(F.lit("offer "), "cpn_nbr")))
+    winners = first_per_group(elig, "_rival", [F.col("total_adjusted").desc(), F.col("cpn_nbr")]).select("cpn_nbr", F.lit(1).alias("fallback"))
     return out.join(winners, "cpn_nbr", "left").select("cpn_nbr", "best_ah5", "total_adjusted", F.coalesce("fallback", F.lit(0)).cast("int").alias("fallback"))
 
 
@@ -245,7 +250,10 @@ def lapsed_eligibility(offers: DataFrame, catalog: DataFrame, members: DataFrame
     return pairs.join(blocked, ["cpn_nbr", SID], "left_anti").select("cpn_nbr", SID)
 
 
-def throttle_offer(candidates: DataFrame, offer: str, ratio: float = 0.5) -> DataFrame:
-    """Keep a repeatable ``ratio`` of one offer's candidates; others stay."""
+def throttle_offer(candidates: DataFrame, offer: str | None, ratio: float = 0.5) -> DataFrame:
+    """Keep a repeatable ``ratio`` of one offer's candidates; others stay.
+    Without an offer all candidates stay."""
+    if offer is None:
+        return candidates
     draw = unit_hash(F.col(SID), F.col("cpn_nbr"))
     return candidates.filter((F.col("cpn_nbr") != offer) | (draw < ratio))

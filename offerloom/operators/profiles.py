@@ -19,16 +19,27 @@ MONTHS = list(range(1, 13))
 LEVEL_ORDER = ("ARTICLE", "AH5", "AH4")
 
 
+def real_baskets(baskets: DataFrame, members: DataFrame, reserved_prefix: str = "99") -> DataFrame:
+    """Basket, member and date of all baskets of real members.
+
+    House accounts have card numbers with the reserved prefix.  They are few
+    but buy a lot, so they leave before any shuffle on members."""
+    house = F.coalesce(F.col("mbrshp_nbr").startswith(reserved_prefix), F.lit(True))
+    headers = C.distinct_baskets(baskets).filter(F.col(SID).isNotNull()).select("purch_hdr_id", SID, "purch_dt")
+    headers = headers.join(members.filter(house).select(SID).distinct(), SID, "left_anti")
+    return headers.join(members.filter(~house).select(SID).distinct(), SID, "left_semi")
+
+
 def profile_population(lines: DataFrame, baskets: DataFrame, members: DataFrame, cap: float = 500000.0, reserved_prefix: str = "99", non_merch=C.NON_MERCH_MC) -> DataFrame:
     """Merchandise lines of real members whose yearly spend stays under ``cap``."""
-    l = C.lines_with_basket(lines, baskets, ("mbrshp_sid", "purch_dt")).filter(F.col(SID).isNotNull())
-    l = l.filter(F.col("mc_cd").isNotNull() & ~F.col("mc_cd").isin(*non_merch))
-    real = members.filter(F.col("mbrshp_nbr").isNotNull() & ~F.col("mbrshp_nbr").startswith(reserved_prefix)).select(SID).distinct()
-    l = l.join(real, SID, "left_semi")
-    yearly = l.groupBy(SID, F.year("purch_dt").alias("_y")).agg(F.sum("extended_prc_amt").alias("_s"))
-    capped = yearly.groupBy(SID).agg(F.max("_s").alias("_m")).filter(F.col("_m") >= cap).select(SID)
-    l = l.join(capped, SID, "left_anti")
-    return l.select("purch_hdr_id", "purch_dtl_id", SID, "purch_dt", "article_nbr", "qty_in_units", "extended_prc_amt")
+    merch = C.distinct_lines(lines).drop("purch_dt").filter(F.col("mc_cd").isNotNull() & ~F.col("mc_cd").isin(*non_merch))
+    headers = real_baskets(baskets, members, reserved_prefix)
+    sales = merch.groupBy("purch_hdr_id").agg(F.sum("extended_prc_amt").alias("_s"))
+    yearly = headers.join(sales, "purch_hdr_id").groupBy(SID, F.year("purch_dt").alias("_y")).agg(F.sum("_s").alias("_s"))
+    capped = yearly.filter(F.col("_s") >= cap).select(SID).distinct()
+    return merch.join(headers.join(capped, SID, "left_anti"), "purch_hdr_id").select(
+        "purch_hdr_id", "purch_dtl_id", SID, "purch_dt", "article_nbr", "qty_in_units", "extended_prc_amt"
+    )
 
 
 def with_category(pop: DataFrame, items: DataFrame, level: str = "ah5_cd") -> DataFrame:
@@ -256,8 +267,8 @@ def brand_exclusions(items: DataFrame, lines: DataFrame, rules: DataFrame, agree
     cur = C.latest_items(items).withColumn("brand_name", F.upper(F.trim("brand_name")))
     cur = cur.filter(F.length("brand_name") > 0)
     excl = inherit_exclusions(rules, items).select("article_nbr", "excluded", "exclusion_type")
-    sales = lines.groupBy("article_nbr").agg(F.sum(F.coalesce("extended_prc_amt", F.lit(0.0))).alias("_sales"))
-    arts = cur.join(F.broadcast(excl), "article_nbr", "left").join(sales, "article_nbr", "left").fillna(0.0, ["_sales"])
+    sales = C.distinct_lines(lines).groupBy("article_nbr").agg(F.sum(F.coalesce("extended_prc_amt", F.lit(0.0))).alias("_sales"))
+    arts = cur.join(excl, "article_nbr", "left").join(sales, "article_nbr", "left").fillna(0.0, ["_sales"])
     per_cat = arts.groupBy("brand_name", "ah5_cd").agg(F.count(F.lit(1)).alias("_n"), F.sum("_sales").alias("_s"))
     per_cat = per_cat.withColumn("_share", F.try_divide(F.col("_s"), F.sum("_s").over(Window.partitionBy("brand_name"))))
     per_cat = per_cat.withColumn("_score", F.col("_n") * F.coalesce("_share", F.lit(0.0)))

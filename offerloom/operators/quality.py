@@ -225,6 +225,25 @@ def check_feature_drift(new: DataFrame, old: DataFrame, week_col: str, columns,
     )
 
 
+def check_feature_table(new: DataFrame, previous: DataFrame, columns, tol: float = 0.05, member: str = "mbrshp_sid", week: str = "week_end") -> DataFrame:
+    """Validate a new member feature table against the previous run's.
+
+    For weeks that both have: drift of each column's mean and share of nulls.
+    For the new table: weeks whose means stray from the other weeks', and
+    members and weeks with more or fewer rows than usual (members are counted
+    by their number of rows, so the result stays small).
+    """
+    drift = check_feature_drift(new, previous, week, columns, tol)
+    weekly = new.groupBy(week).agg(*[F.avg(c).alias(f"mean_{c}") for c in columns])
+    outliers = check_outlier_weeks(weekly, week, [f"mean_{c}" for c in columns])
+    rows = new.groupBy(member).agg(F.count(F.lit(1)).alias("rows")).groupBy("rows").agg(F.count(F.lit(1)).alias("members"))
+    usual = rows.agg(F.max_by("rows", "members").alias("_usual"))
+    per_member = rows.crossJoin(F.broadcast(usual)).select(
+        *result("rows_per_member", F.concat(F.col("members"), F.lit(" members")), F.col("rows"), F.col("_usual"), F.col("rows") == F.col("_usual"))
+    )
+    return union_results([drift, outliers, per_member, check_rows_per_key(new, week, tol)])
+
+
 # ---------------------------------------------------------------- control totals
 
 
@@ -276,6 +295,46 @@ def payment_control_totals(payments: DataFrame, baskets: DataFrame) -> DataFrame
     )
 
 
+def control_totals_by_key(lines: DataFrame, payments: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Amount, baskets and rows of lines and payments, in total and for fuel
+    baskets, per store and day and per member.
+
+    Rows are first summed up per basket, where both tables are partitioned
+    anyway, so that counting baskets needs no distinct count and a member with
+    very many lines costs one row for each basket.
+    """
+    b = C.distinct_baskets(baskets).select("purch_hdr_id", "mbrshp_sid", "site_nbr", "purch_dt", "sales_channel_id")
+    sources = {
+        "lines": C.distinct_lines(lines).select("purch_hdr_id", F.col("extended_prc_amt").alias("_a")),
+        "payments": C.distinct_payments(payments).select("purch_hdr_id", F.col("sales_pymt_amt").cast("double").alias("_a")),
+    }
+    fuel = F.col("sales_channel_id") == "FUEL"
+    totals = {
+        "amount": F.sum("_s"),
+        "baskets": F.count(F.lit(1)),
+        "row_count": F.sum("_n"),
+        "fuel_amount": F.sum(F.when(fuel, F.col("_s")).otherwise(0.0)),
+        "fuel_baskets": F.count_if(fuel),
+        "fuel_row_count": F.sum(F.when(fuel, F.col("_n")).otherwise(0)),
+    }
+    keys = {"site_nbr": "int", "purch_dt": "date", "mbrshp_sid": "bigint"}
+    parts = []
+    for source, rows in sources.items():
+        per_basket = rows.groupBy("purch_hdr_id").agg(F.coalesce(F.sum("_a"), F.lit(0.0)).alias("_s"), F.count(F.lit(1)).alias("_n")).join(b, "purch_hdr_id")
+        for grain, by in (("store_day", ("site_nbr", "purch_dt")), ("member", ("mbrshp_sid",))):
+            grouped = per_basket.dropna(subset=["mbrshp_sid"]) if grain == "member" else per_basket
+            grouped = grouped.groupBy(*by).agg(*[v.alias(k) for k, v in totals.items()])
+            parts.append(
+                grouped.select(
+                    F.lit(source).alias("source"),
+                    F.lit(grain).alias("grain"),
+                    *[F.col(k) if k in by else F.lit(None).cast(kind).alias(k) for k, kind in keys.items()],
+                    *totals,
+                )
+            )
+    return union_results(parts)
+
+
 def reconcile(ours: DataFrame, theirs: DataFrame, keys, value: str, tol: float = 0.001) -> DataFrame:
     """Full outer match of two extracts on ``keys``; ``value`` compared by
     ``abs(2(a-b)/(a+b))`` (0 when both are 0, null when a side is missing)."""

@@ -37,12 +37,13 @@ def interaction_matrix(mlines: DataFrame, members: DataFrame, as_of="2019-06-29"
     cat_sales = l.groupBy(CAT).agg(F.sum(F.coalesce("extended_prc_amt", F.lit(0.0))).alias("_s")).withColumn("_g", F.lit(1))
     top = top_k(cat_sales, "_g", [F.col("_s").desc(), F.col(CAT)], top_n).select(CAT)
     eligible = members.filter(F.col("mbrshp_nbr").isNotNull() & ~F.col("mbrshp_nbr").startswith(reserved_prefix)).select(SID).distinct()
-    l = l.join(F.broadcast(top), CAT, "left_semi").join(eligible, SID, "left_semi")
-    return l.groupBy(SID, CAT).agg(
+    # members meet their rows only after these are summed up per category
+    per_category = l.join(F.broadcast(top), CAT, "left_semi").groupBy(SID, CAT).agg(
         F.count_distinct("purch_hdr_id").alias("trips"),
         F.sum("extended_prc_amt").alias("sales"),
         F.sum("qty_in_units").cast("bigint").alias("units"),
     )
+    return per_category.join(eligible, SID, "left_semi")
 
 
 def scale_by_group(df: DataFrame, col: str, group: str, method: str = "minmax", out: str | None = None) -> DataFrame:
@@ -240,8 +241,8 @@ def ranking_metrics(scored: DataFrame, actual: DataFrame, k: int = 10) -> DataFr
 
 def hit_rate_by_score(pairs: DataFrame, bins: int = 10, lo: float = 0.0, hi: float = 1.0, score: str = "score", later: str = "later") -> DataFrame:
     """Equal-width histogram of scores with the share later bought per bin."""
-    width = (hi - lo) / bins
-    b = F.least(F.floor((F.col(score) - lo) / width), F.lit(bins - 1)).cast("int")
+    # multiplied by the number of bins, as dividing by their width puts 0.3 below 0.3
+    b = F.least(F.floor((F.col(score) - lo) * bins / (hi - lo)), F.lit(bins - 1)).cast("int")
     g = pairs.withColumn("bin", b).groupBy("bin").agg(F.count(F.lit(1)).alias("pairs"), F.sum(later).cast("bigint").alias("bought"))
     return g.withColumn("hit_rate", F.col("bought") / F.col("pairs"))
 
@@ -322,9 +323,13 @@ def recommendation_audit(scored: DataFrame, top: int = 5) -> DataFrame:
 
 
 def backtest_lift(top_pick: DataFrame, assignments: DataFrame, outcomes: DataFrame, promoted: DataFrame, experiment: int) -> DataFrame:
-    """On a past experiment: per treated cell, size-weighted treated minus
-    control mean outcome, split by whether the member's top recommended
-    category was among the cell's promoted categories.
+    """On a past experiment: treated minus control mean outcome, split by
+    whether the member's top recommended category was among those that the
+    treated cell promoted, and weighted by the size of the treated groups.
+
+    Control members are split by the same cell's promoted categories, so that
+    both sides hold the same kind of member.  A treated group without control
+    members has no lift and is left out of the mean.
 
     ``top_pick`` (member, ah5_cd); ``outcomes`` (member, outcome);
     ``promoted`` (cell_id, ah5_cd); control = lowest cell_id."""
@@ -332,13 +337,22 @@ def backtest_lift(top_pick: DataFrame, assignments: DataFrame, outcomes: DataFra
     control_cell = a.agg(F.min("cell_id").alias("_ctrl"))
     a = a.crossJoin(F.broadcast(control_cell))
     m = a.join(outcomes, SID, "left").fillna(0.0, ["outcome"]).join(top_pick.select(SID, F.col(CAT).alias("_top")), SID, "left")
-    m = m.join(F.broadcast(promoted.select("cell_id", F.col(CAT).alias("_top"), F.lit(1).alias("_promo"))), ["cell_id", "_top"], "left")
-    m = m.withColumn("promoted", F.coalesce("_promo", F.lit(0)))
-    ctrl = m.filter(F.col("cell_id") == F.col("_ctrl")).groupBy("promoted").agg(F.avg("outcome").alias("_c"), F.count(F.lit(1)).alias("_cn"))
-    trt = m.filter(F.col("cell_id") != F.col("_ctrl")).groupBy("cell_id", "promoted").agg(F.avg("outcome").alias("_t"), F.count(F.lit(1)).alias("_tn"))
-    j = trt.join(ctrl, "promoted", "left")
-    return j.groupBy("promoted").agg(
-        (F.sum((F.col("_t") - F.coalesce("_c", F.lit(0.0))) * F.col("_tn")) / F.sum("_tn")).alias("lift"),
-        F.sum("_tn").alias("treated_members"),
-        F.first("_cn").alias("control_members"),
+    # few rows from here on: one per cell and top category
+    per_top = m.groupBy("cell_id", "_ctrl", "_top").agg(F.sum("outcome").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    treated = per_top.filter(F.col("cell_id") != F.col("_ctrl")).select("cell_id", "_top", "_s", "_n")
+    control = per_top.filter(F.col("cell_id") == F.col("_ctrl")).select("_top", F.col("_s").alias("_cs"), F.col("_n").alias("_cn"))
+    cells = treated.select("cell_id").distinct()
+    sides = treated.withColumns({"_cs": F.lit(0.0), "_cn": F.lit(0)}).unionByName(
+        cells.join(control).select("cell_id", "_top", F.lit(0.0).alias("_s"), F.lit(0).alias("_n"), "_cs", "_cn")
+    )
+    offered = promoted.select("cell_id", F.col(CAT).alias("_top"), F.lit(1).alias("promoted")).distinct()
+    per = sides.join(offered, ["cell_id", "_top"], "left").fillna(0, ["promoted"]).groupBy("cell_id", "promoted").agg(
+        *[F.sum(c).alias(c) for c in ("_s", "_n", "_cs", "_cn")]
+    )
+    both = (F.col("_n") > 0) & (F.col("_cn") > 0)
+    lift = F.when(both, (F.col("_s") / F.col("_n") - F.try_divide("_cs", "_cn")) * F.col("_n"))
+    return per.groupBy("promoted").agg(
+        F.try_divide(F.sum(lift), F.sum(F.when(both, F.col("_n")))).alias("lift"),
+        F.sum("_n").cast("bigint").alias("treated_members"),
+        F.max("_cn").cast("bigint").alias("control_members"),
     )

@@ -119,25 +119,69 @@ def rank_by_tenure(c: DataFrame, k: int, tenure: DataFrame, days: int = 150, lab
     return rank_by_score(j.filter(keep), k=k, within=None, seed=seed)
 
 
-def rank_standard_mix(c: DataFrame, members: DataFrame, k: int, n_category: int = 1, seed: int = 42) -> DataFrame:
-    """Bought articles by adjusted trips, then n stretch categories (popular
-    ones as fallback), then best-scored articles."""
-    bought = rank_by_column(c.filter(F.col("trips") > 0), k, "adjusted_trips", seed=seed)
-    stretch = rank_by_score(c.filter((F.col("cpn_type") == "category") & (F.col("label") == "stretch")), k=n_category, within=None, seed=seed)
-    popular = rank_by_popularity(c.filter(F.col("cpn_type") == "category"), members, n_category)
-    scored = rank_by_score(c.filter(F.col("cpn_type") == "article"), k=k, within=None, seed=seed)
-    return waterfall([("bought", bought), ("stretch", stretch), ("popular", popular), ("scored", scored)], k)
-
-
-def rank_fixed_then_personal(c: DataFrame, members: DataFrame, k: int, rules: Sequence[tuple[Column, str]], seed: int = 42) -> DataFrame:
-    """The first matching rule's fixed offer, then bought articles, then best-scored."""
-    fixed_offer = F.lit(None).cast("string")
-    for cond, offer in reversed(list(rules)):
-        fixed_offer = F.when(cond, F.lit(offer)).otherwise(fixed_offer)
-    fixed = members.select(SID, fixed_offer.alias("cpn_nbr")).filter(F.col("cpn_nbr").isNotNull()).withColumn("rank", F.lit(1))
-    bought = rank_by_column(c.filter(F.col("trips") > 0), k, "adjusted_trips", seed=seed)
-    scored = rank_by_score(c, k=k, within=None, seed=seed)
-    return waterfall([("fixed", fixed), ("bought", bought), ("scored", scored)], k)
+def rank_in_order(c: DataFrame, k: int, *order: Column) -> DataFrame:
+    """Each member's first ``k`` offers in an order, nulls last; ties go to the smallest offer."""
+    ranked = top_k(c.dropDuplicates([SID, "cpn_nbr"]), SID, [*order, F.col("cpn_nbr")], k)
+    return ranked.select(SID, F.col("rank").cast("int"), "cpn_nbr")
+
+
+def _bought(c: DataFrame, k: int) -> DataFrame:
+    bought = c.filter((F.col("cpn_type") == "article") & (F.col("adjusted_trips") > 0))
+    return rank_in_order(bought, k, F.col("adjusted_trips").desc_nulls_last(), F.col("score").desc_nulls_last())
+
+
+def _fallback_articles(c: DataFrame, k: int) -> DataFrame:
+    articles = c.filter((F.col("cpn_type") == "article") & (F.col("backfill_eligible") == 1))
+    return rank_in_order(articles, k, F.col("score").desc_nulls_last())
+
+
+def rank_standard_mix(c: DataFrame, tenure: DataFrame, k: int = 12, n_category: int = 2, min_tenure: int = 150) -> DataFrame:
+    """The standard mix: bought articles, then category offers to grow, then articles.
+
+    Four tiers: articles that the member buys; category offers by score, for
+    members of ``min_tenure`` days only those labelled stretch; the category
+    offers with the highest total score, the same for everyone; and fallback
+    articles by score.  The two middle tiers give at most ``n_category``
+    offers together.  ``c`` are candidates with ``backfill_eligible`` and the
+    ``label`` of the offer's best category for the member; ``tenure`` holds
+    (member, tenure).  Returns rank, offer, tier and whether it is a fallback.
+    """
+    by_score = F.col("score").desc_nulls_last()
+    categories = c.filter(F.col("cpn_type") == "category")
+    grown = categories.join(tenure.select(SID, "tenure"), SID, "left").filter(
+        (F.coalesce("tenure", F.lit(0)) < min_tenure) | (F.col("label") == "stretch")
+    )
+    total = categories.filter(F.col("backfill_eligible") == 1).groupBy("cpn_nbr").agg(F.sum("score").alias("score"))
+    popular = top_k(total.withColumn("_all", F.lit(1)), "_all", [by_score, F.col("cpn_nbr")], 2 * n_category)
+    popular = broadcast_to_all(c.select(SID).distinct(), popular.select(F.col("rank").cast("int"), "cpn_nbr"))
+    middle = waterfall([("2", rank_in_order(grown, n_category, by_score)), ("3", popular)], n_category).withColumnRenamed("slot", "rank")
+    tiers = [
+        ("1", _bought(c, k)),
+        ("2", middle.filter("source = '2'")),
+        ("3", middle.filter("source = '3'")),
+        ("4", _fallback_articles(c, 2 * k)),
+    ]
+    tier = F.col("source").cast("int")
+    return waterfall(tiers, k).select(
+        SID, F.col("slot").alias("rank"), "cpn_nbr", tier.alias("tier"), F.when(tier >= 3, 1).otherwise(0).alias("is_fallback")
+    )
+
+
+def rank_fixed_then_personal(c: DataFrame, members: DataFrame, rules: Sequence[tuple[Column, str]], k: int = 6) -> DataFrame:
+    """The fixed offer of the first rule that a member meets, then the
+    articles they buy, then fallback articles.
+
+    ``c`` are candidates with ``backfill_eligible``, ``members`` the columns
+    that the ``rules`` (condition, offer) read.  Only members with candidates
+    get offers; ``source`` tells which part an offer comes from.
+    """
+    offer = F.lit(None).cast("string")
+    for condition, fixed in reversed(list(rules)):
+        offer = F.when(condition, F.lit(fixed)).otherwise(offer)
+    fixed = members.select(SID, F.lit(1).alias("rank"), offer.alias("cpn_nbr")).filter(F.col("cpn_nbr").isNotNull())
+    fixed = fixed.join(c.select(SID).distinct(), SID, "left_semi")
+    parts = [("fixed", fixed), ("bought", _bought(c, k)), ("fallback", _fallback_articles(c, 2 * k + 1))]
+    return waterfall(parts, k).select(SID, F.col("slot").alias("rank"), "cpn_nbr", "source")
 
 
 def rank_basket_tier(members: DataFrame, offers: DataFrame, value: str = "avg_basket") -> DataFrame:

@@ -7,12 +7,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.hashing import seeded_unit_hash
+from offerloom.functions.ranking import materialize
 from offerloom.functions.text import norm_flag
 from offerloom.operators import audit as A
 from offerloom.operators import experiments as E
 from offerloom.operators import features as MF
 from offerloom.operators import layout as L
+from offerloom.operators import recommend as R
 from offerloom.operators import strategies as S
 from offerloom.operators.offers import broadcast_to_all
 from offerloom.plans.context import EXPERIMENT, SEED, Context, scratch_path
@@ -194,14 +195,18 @@ def mail_file(spark: SparkSession, folder: str, experiment: int = EXPERIMENT, ou
 
 
 def measurement_tables(spark: SparkSession, folder: str, experiment: int = EXPERIMENT, out: str | None = None) -> DataFrame:
-    """Write mailed, holdout and control populations, counterfactual offers
-    and synthetic sub-cells; returns the sub-cell table."""
+    """Write the populations of a campaign whose last cell is mailed whatever
+    the budget, what other layouts would have offered its members, and
+    synthetic sub-cells; returns the sub-cell table."""
     c = Context(spark, folder)
     scores = trip_share(c)
     pa = c.t.past_assignments
     members = pa.filter(F.col("experiment_id") == experiment).select(F.col("member").alias(SID)).distinct()
     deciles = E.with_groups(members.join(scores, SID, "left").fillna({"score": 0.0}), [F.col("score").desc(), F.col(SID)], 10, "decile")
-    tables = L.measurement_tables(pa, c.t.members, experiment, deciles=deciles)
+    layouts = materialize(campaign_assignment(spark, folder))
+    last_cell = pa.filter(F.col("experiment_id") == experiment).agg(F.max("cell_id")).first()[0]
+    forced = [] if last_cell is None else [last_cell]
+    tables = L.measurement_tables(pa, c.t.members, layouts, experiment, forced_cells=forced, deciles=deciles)
     out = out or scratch_path(spark, "measurement")
     for name, df in tables.items():
         feeds.write_table(df, f"{out}/{name}", partition_by="cell_id" if "cell_id" in df.columns else None, mode="overwrite")
@@ -214,8 +219,8 @@ def fit_layout(spark: SparkSession, folder: str, experiment: int = EXPERIMENT, p
     slot (highest threshold) and one universal slot."""
     c = OfferInputs(spark, folder, experiment=experiment)
     members = c.t.members.filter(F.col("mbrshp_exp_dt") >= F.to_date(F.lit(c.as_of))).select(SID)
-    arts = c.experiment_offers("article")
-    baskets = c.experiment_offers("basket")
+    arts = c.experiment_offers("article", kept_only=True)
+    baskets = c.experiment_offers("basket", kept_only=True)
     groups = [L.SlotGroup("article", 2), L.SlotGroup("basket", 1), L.SlotGroup("universal", 1, universal=True)]
     picks = [
         S.random_per_member(members, arts, 2, SEED).withColumn("group", F.lit("article")).withColumn("pool", F.lit("primary")),
@@ -231,8 +236,9 @@ def fit_layout(spark: SparkSession, folder: str, experiment: int = EXPERIMENT, p
 
 def content_by_rules(spark: SparkSession, folder: str, campaign_month: int = 8) -> DataFrame:
     """One content message per active member: anniversary month first, then a
-    rewards-upgrade message for paying non-rewards members, else the default;
-    a code of "None" gives no row."""
+    rewards-upgrade message for paying non-rewards members, then thanks for a
+    renewal within the last quarter, else the default; a code of "None" gives
+    no row."""
     c = Context(spark, folder)
     m = c.t.members.filter(F.col("mbrshp_exp_dt") >= F.to_date(F.lit(c.as_of)))
     hist = c.t.member_history.groupBy(SID).agg(F.max("mbrshp_rnwl_dt").alias("_last_renewal"))
@@ -241,6 +247,7 @@ def content_by_rules(spark: SparkSession, folder: str, campaign_month: int = 8)
         (F.month("mbrshp_enrl_dt") == campaign_month, "ANNIVERSARY"),
         ((norm_flag("rwds_mbr_ind") == 0) & (F.col("mbrshp_fee_inc") > 0), "REWARDS_UPGRADE"),
         (F.col("mbrshp_type_id") == 9, "None"),
+        (F.datediff(F.to_date(F.lit(c.as_of)), "_last_renewal").between(0, 91), "RENEWAL_THANKS"),
     ]
     return S.rank_by_rules(m, rules, "GENERAL")
 
@@ -251,9 +258,9 @@ def swap_equivalents(spark: SparkSession, folder: str, experiment: int = EXPERIM
 
     c = OfferInputs(spark, folder)
     assigned = c.t.past_assignments.dropDuplicates().filter(F.col("experiment_id") == experiment)
-    eligible = lapsed_eligibility(c.t.offers, c.catalog, c.t.members, c.mlines, c.as_of)
+    eligible = materialize(lapsed_eligibility(c.t.offers, c.catalog, c.t.members, c.mlines, c.as_of))
     quotas = c.offers.filter(F.col("closure_window").isNotNull()).select("cpn_nbr", "equivalent_cpn_nbr", "closure_priority", "max_distribution").dropDuplicates(["cpn_nbr"])
-    return L.swap_equivalents(assigned, eligible, quotas, SEED)
+    return L.swap_equivalents(assigned, eligible, quotas)
 
 
 def lapsed_quota_fill(spark: SparkSession, folder: str, experiment: int = EXPERIMENT) -> DataFrame:
@@ -262,25 +269,71 @@ def lapsed_quota_fill(spark: SparkSession, folder: str, experiment: int = EXPERI
 
     c = OfferInputs(spark, folder)
     assigned = c.t.past_assignments.dropDuplicates().filter(F.col("experiment_id") == experiment)
-    eligible = lapsed_eligibility(c.t.offers, c.catalog, c.t.members, c.mlines, c.as_of)
+    eligible = materialize(lapsed_eligibility(c.t.offers, c.catalog, c.t.members, c.mlines, c.as_of))
     quotas = c.offers.filter(F.col("closure_window").isNotNull()).select("cpn_nbr", "closure_priority", "min_distribution", "max_distribution").dropDuplicates(["cpn_nbr"])
     arts = c.offers.filter(F.col("cpn_type") == "article").select("cpn_nbr")
-    return L.fill_quotas(assigned, eligible, quotas, arts, seed=SEED)
+    return L.fill_quotas(assigned, eligible, quotas, arts)
+
+
+def ranked_picks(c: OfferInputs, members: DataFrame) -> dict[str, DataFrame]:
+    """Ranked offers of the campaign for each way to fill a slot.
+
+    Only kept offers take part.  A member's score for an offer is that of the
+    recommender for the best of its categories.
+    """
+    from offerloom.operators.offers import offer_candidates
+    from offerloom.plans.models import ModelInputs
+
+    m = ModelInputs(c.spark, c.t.folder)
+    matrix = m.matrix(c.as_of).withColumn("value", F.col("trips").cast("double"))
+    model, users, items = R.train_als(matrix, "value", seed=SEED)
+    offered = c.catalog.join(c.experiment_offers(kept_only=True).select("cpn_nbr"), "cpn_nbr", "left_semi")
+    scores = R.score_all_pairs(model, users, items).join(offered.select("ah5_cd").distinct(), "ah5_cd", "left_semi")
+    category = c.catalog.groupBy("cpn_nbr").agg(F.min("ah5_cd").alias("category"))
+    cand = offer_candidates(members, c.t.offers, c.kept, c.catalog, scores, c.affinity, c.usage, c.experiment)
+    cand = materialize(cand.join(category, "cpn_nbr", "left"))
+    articles, categories = (cand.filter(F.col("cpn_type") == kind) for kind in ("article", "category"))
+    baskets = c.experiment_offers("basket", kept_only=True)
+    return {
+        "bought": S.rank_by_column(articles.filter(F.col("trips") > 0), 12, "adjusted_trips", seed=SEED),
+        "scored": S.rank_by_score(articles, k=12, within=None, seed=SEED),
+        "category": S.rank_by_score(categories, k=12, within=None, seed=SEED),
+        "popular": S.rank_by_popularity(articles, members, 12),
+        "tier": S.rank_basket_tier(c.avg_basket(), baskets.filter(F.col("cpn_dollar_threshold").isNotNull())).select(SID, F.lit(1).alias("rank"), "cpn_nbr"),
+        "top_tier": S.highest_threshold(members, baskets, 2),
+    }
+
+
+#: For each layout its slot groups: name, slots, ranking of the first picks and of the fallback.
+LAYOUTS = {
+    "L_BOUGHT": (("article", 3, "bought", "popular"), ("basket", 1, "tier", "top_tier"), ("category", 1, "category", "popular")),
+    "L_SCORED": (("category", 2, "category", "popular"), ("article", 2, "scored", "popular"), ("basket", 1, "tier", "top_tier")),
+}
 
 
 def campaign_assignment(spark: SparkSession, folder: str, experiment: int = 9009) -> DataFrame:
-    """End to end: assign active members to cells, fit every cell's layout for
-    every member, and return the chosen layout's slots plus the other
-    layouts' counterfactual slots (``chosen`` = 0)."""
+    """End to end: assign active members to cells and fill the slots of every
+    layout for every member from ranked offers, with fallbacks.
+
+    The test cells have different layouts.  ``chosen`` is 1 for the slots of
+    the member's own layout and 0 for what another layout would have given
+    them; control members have no own layout.
+    """
+    c = OfferInputs(spark, folder)
     cells = assign_cells(spark, folder, experiment)
-    high = fit_layout(spark, folder, priority="high").withColumn("construct", F.lit("L_HIGH"))
-    low = fit_layout(spark, folder, priority="low").withColumn("construct", F.lit("L_LOW"))
-    layouts = high.unionByName(low)
+    picks = ranked_picks(c, cells.select(SID))
+    fitted = None
+    for construct, groups in LAYOUTS.items():
+        ranked = None
+        for name, _, first, fallback in groups:
+            for pool, source in (("primary", first), ("fallback", fallback)):
+                part = picks[source].select(SID, "rank", "cpn_nbr", F.lit(name).alias("group"), F.lit(pool).alias("pool"))
+                ranked = part if ranked is None else ranked.unionByName(part)
+        slots = L.fit_layout(ranked, [L.SlotGroup(name, size) for name, size, _, _ in groups]).withColumn("construct", F.lit(construct))
+        fitted = slots if fitted is None else fitted.unionByName(slots)
     base = experiment * 10
-    construct_of = F.when(F.col("cell_id") == base + 2, "L_HIGH").when(F.col("cell_id") == base + 3, "L_LOW")
-    cells = cells.withColumn("_chosen", construct_of)
-    out = cells.join(layouts, SID)
-    return out.select(
+    own = F.when(F.col("cell_id") == base + 2, "L_BOUGHT").when(F.col("cell_id") == base + 3, "L_SCORED")
+    return cells.join(fitted, SID).select(
         F.col(SID).alias("member"),
         F.lit(experiment).cast("bigint").alias("experiment_id"),
         "cell_id",
@@ -288,7 +341,7 @@ def campaign_assignment(spark: SparkSession, folder: str, experiment: int = 9009
         "construct",
         "cpn_nbr",
         F.when(F.col("is_fallback") == 1, "backfill").otherwise("frontfill").alias("pool_type"),
-        F.when(F.col("construct") == F.col("_chosen"), 1).otherwise(0).alias("chosen"),
+        F.when(F.col("construct") == own, 1).otherwise(0).alias("chosen"),
     )
 
 
@@ -384,12 +437,20 @@ def population_funnel(spark: SparkSession, folder: str, experiment: int = EXPERI
 
 def campaign_audit(spark: SparkSession, folder: str, experiment: int = EXPERIMENT) -> DataFrame:
     """Audit report in long form: (section, subject, metric, value) rows from
-    group comparisons, offer distribution, balance and validity checks."""
+    group comparisons, member profiles by stage and cell, offer distribution,
+    balance and validity checks."""
+
+    def keyed(df: DataFrame, what: str) -> DataFrame:
+        return df.withColumn("subject", F.concat_ws(" ", "cell_id", what)).drop("cell_id")
+
     parts = {
         "compare_groups": (compare_groups(spark, folder, experiment), "cell_id"),
         "offer_distribution": (offer_distribution(spark, folder, experiment), "cpn_nbr"),
         "check_balance": (check_balance(spark, folder, experiment), "cell_id"),
         "check_assignment": (check_assignment(spark, folder, experiment), "check"),
+        "population_funnel": (population_funnel(spark, folder, experiment), "stage"),
+        "grouped_summary": (keyed(grouped_summary(spark, folder, experiment), "measure"), "subject"),
+        "grouped_shares": (keyed(grouped_shares(spark, folder, experiment), "flag"), "subject"),
     }
     out = None
     for section, (df, key) in parts.items():

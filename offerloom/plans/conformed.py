@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.ranking import materialize
 from offerloom.operators import conform as C
 from offerloom.operators import quality as Q
 from offerloom.plans.context import AS_OF, END, START, Context, scratch_path
@@ -164,6 +165,11 @@ def upsert_assignment_history(spark: SparkSession, history: DataFrame, incoming:
     the run name.  An existing history is only replaced with ``force``.
     """
     merged, removed = upsert_with_audit(history, incoming, ["member", "experiment_id"], run_name)
-    feeds.write_table(merged, out, mode="overwrite" if force else "errorifexists")
+    if force:
+        # ``history`` may be the table at ``out``: read all of it, log included, before replacing it
+        merged = materialize(merged)
+    else:
+        feeds.require_new(spark, out)
     feeds.write_table(removed, f"{out}_removed", mode="append")
+    feeds.write_table(merged, out, mode="overwrite" if force else "errorifexists")
     return spark.read.parquet(out).select(*history.columns)

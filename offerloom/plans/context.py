@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.dates import as_date
-from offerloom.functions.ranking import ensure_checkpoint_dir
+from offerloom.functions.ranking import ensure_checkpoint_dir, materialize
 from offerloom.operators import conform as C
 from offerloom.operators import features as MF
 from offerloom.sources.tables import TableSet
@@ -39,6 +39,13 @@ class Context:
         self.end = end
         self.as_of = as_of
 
+    def with_shared_facts(self) -> Context:
+        """Write basket facts, spine and weekly totals once, for jobs that use them many times."""
+        self.facts = materialize(self.facts)
+        self.spine = materialize(self.spine)
+        self.spine_weekly = materialize(self.spine_weekly)
+        return self
+
     @property
     def first_week(self) -> _dt.date:
         return as_date(self.start) - _dt.timedelta(days=364)

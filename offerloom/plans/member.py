@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators import features as MF
-from offerloom.operators import quality as Q
 from offerloom.plans.context import Context, scratch_path
 from offerloom.sources import feeds
 
@@ -169,52 +168,38 @@ def _families(c: Context) -> list[DataFrame]:
     channel = MF.coupon_channel(c.spine, t.basket_lines, t.baskets)
     opens = MF.email_open_rate(c.spine, t.email_events, t.members, c.first_week).select(SID, "week_end", "open_rate")
     life = MF.membership_lifecycle(c.spine, t.member_history, t.members)
-    return [rolling, vol, pop, med, cats, rec, gaps, tender, kw, coupons, channel, opens, life]
+    activity = MF.on_spine(c.spine, MF.weekly_activity(c.facts), ("trips", "transactions", "shop_days", "spend", "instore_spend", "units", "units_over_50"))
+    channels = MF.on_spine(c.spine, MF.channel_activity(c.facts), ("fuel_trips", "fuel_days", "fuel_spend", "online_trips", "online_spend", "dual_days"))
+    return [activity, channels, rolling, vol, pop, med, cats, rec, gaps, tender, kw, coupons, channel, opens, life]
 
 
 def member_feature_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Join every weekly feature family onto the spine, apply defaults, drop
     warm-up weeks and write the table partitioned by week.
 
-    All families are keyed and partitioned by member, so the joins are
-    co-partitioned; member-level attributes (flags, demographics, top
-    categories, preferred store) are joined once at the end.
+    The families share basket facts, spine and weekly totals, which are
+    written once.  All are keyed and partitioned by member, so the joins are
+    co-partitioned; what holds for a member in any week (flags, demographics,
+    yearly savings) is joined once at the end.  Weeks without activity count
+    0; a ratio without a divisor and a date or gap that doesn't exist are null.
     """
-    c = Context(spark, folder)
+    c = Context(spark, folder).with_shared_facts()
     t = c.t
     joined = reduce(lambda a, b: a.join(b, [SID, "week_end"], "left"), _families(c), MF.by_member(c.spine))
     joined = c.out(joined)
-    top = MF.top_categories(c.spine, c.mlines, c.start, c.end).drop()
+    top = MF.top_categories(c.spine, c.mlines, c.start, c.end)
     store = MF.preferred_store(c.spine, c.facts, t.members, c.start, c.end)
     flags = MF.member_flags(t.members, t.baskets).drop("mbrshp_nbr", "club_of_frequency")
     demo = MF.household_demographics(t.members).drop("hh_sid")
     table = joined.join(top, [SID, "week_end"], "left").join(store, [SID, "week_end"], "left")
-    table = table.join(flags, SID, "left").join(demo, SID, "left")
-    counts = [c_ for c_, dt in table.dtypes if c_.startswith(("trips_", "spend_", "redemptions_", "clips_", "categories_")) and dt in ("bigint", "double", "int")]
-    table = table.fillna(0, subset=counts)
+    savings = MF.total_savings(t.members, c.facts, t.payments, t.baskets, t.awards, c.as_of)
+    savings = savings.select(SID, *[F.col(s).alias(f"saved_{s}") for s in savings.columns if s != SID])
+    table = table.join(flags, SID, "left").join(demo, SID, "left").join(savings, SID, "left").fillna(0.0, subset=savings.columns[1:])
     out = out or scratch_path(spark, "member_features")
     feeds.write_table(table, out, partition_by="week_end", mode="overwrite")
     return spark.read.parquet(out)
 
 
-def feature_table_checks(spark: SparkSession, folder: str, tol: float = 0.05) -> DataFrame:
-    """Validate the member feature table: drift of a rerun against the last
-    run (here the table rebuilt with one week less of input), outlier weeks
-    and rows per member and week."""
-    c = Context(spark, folder)
-    new = c.out(MF.rolling_totals(c.spine_weekly))
-    prev_end = "2019-06-22"
-    old_ctx = Context(spark, folder, end=prev_end)
-    old = old_ctx.out(MF.rolling_totals(old_ctx.spine_weekly))
-    cols = ["trips_52", "spend_52"]
-    drift = Q.check_feature_drift(new, old, "week_end", cols, tol)
-    weekly = new.groupBy("week_end").agg(F.avg("trips_52").alias("mean_trips_52"), F.avg("spend_52").alias("mean_spend_52"))
-    outliers = Q.check_outlier_weeks(weekly, "week_end", ["mean_trips_52", "mean_spend_52"])
-    per_member = Q.check_rows_per_key(new, SID, tol, subject_fmt=None).withColumn("check", F.lit("rows_per_member"))
-    per_week = Q.check_rows_per_key(new, "week_end", tol).withColumn("check", F.lit("rows_per_week"))
-    return Q.union_results([drift, outliers, per_member, per_week])
-
-
 def geo_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Tract, home and rival store distances and drive times per member."""
     return MF.geo_attributes(Context(spark, folder).t.members)

@@ -13,7 +13,8 @@ from offerloom.operators import profiles as P
 from offerloom.operators import strategies as S
 from offerloom.plans.category import population
 from offerloom.functions.ranking import materialize
-from offerloom.plans.context import EXPERIMENT, SEED, Context
+from offerloom.plans.context import EXPERIMENT, SEED, Context, scratch_path
+from offerloom.sources import feeds
 
 SID = "mbrshp_sid"
 
@@ -129,6 +130,44 @@ def prune_substitutes(spark: SparkSession, folder: str) -> DataFrame:
     return O.prune_substitutes(c.t.offers, c.catalog, c.mlines, c.affinity, c.as_of)
 
 
+def offer_preparation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Prepare a campaign's offers in one run, dropped ones included.
+
+    Writes the offer bank that it returns, the offer-to-product map, the
+    offers of each experiment, discounts, members' trips and coupon use per
+    offer, and the logs of excluded offers and of fallback choices.
+    """
+    c = OfferInputs(spark, folder)
+    catalog, usage, kept = materialize(c.catalog), materialize(c.usage), materialize(c.kept)
+    choice = materialize(O.prune_substitutes(c.t.offers, catalog, c.mlines, c.affinity, c.as_of, kept=kept))
+    products = catalog.groupBy("cpn_nbr").agg(F.count_if(F.col("known") == 1).alias("products"), F.max("discount_share").alias("discount_share"))
+    bought = c.affinity.groupBy("cpn_nbr").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("trips").alias("trips"), F.sum("adjusted_trips").alias("adjusted_trips")
+    )
+    used = usage.groupBy("cpn_nbr").agg(F.sum("purchases").alias("purchases"), F.sum("redemptions").alias("redemptions"))
+    bank = c.offers.dropDuplicates(["cpn_nbr"]).select("cpn_nbr", "cpn_type")
+    for part in (products, kept, choice.drop("total_adjusted"), bought, used):
+        bank = bank.join(part, "cpn_nbr", "left")
+    bank = bank.fillna(0, ["products", "members", "trips", "adjusted_trips", "purchases", "redemptions"]).select(
+        "cpn_nbr", "cpn_type", "products", "discount_share", "kept", "reason", "best_ah5", "fallback",
+        "members", "trips", "adjusted_trips", "purchases", "redemptions",
+    )
+    out = out or scratch_path(spark, "offers")
+    tables = {
+        "bank": bank,
+        "products": catalog,
+        "discounts": products.select("cpn_nbr", "discount_share"),
+        "member_trips": c.affinity,
+        "member_usage": usage,
+        "excluded": kept.filter(F.col("kept") == 0),
+        "fallback_choices": choice,
+    }
+    for name, df in tables.items():
+        feeds.write_table(df, f"{out}/{name}", mode="overwrite")
+    feeds.write_table(c.offers, f"{out}/experiments", partition_by="experiment_id", mode="overwrite")
+    return spark.read.parquet(f"{out}/bank")
+
+
 def lapsed_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Members eligible for each lapsed-category offer."""
     c = OfferInputs(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.ranking import materialize
 from offerloom.operators import conform as C
 from offerloom.operators import quality as Q
 from offerloom.plans.context import Context, scratch_path
@@ -107,6 +108,7 @@ def source_control_totals(spark: SparkSession, folder: str, out: str | None = No
     """Daily control totals of basket lines, written one folder per day."""
     totals = Q.source_control_totals(Context(spark, folder).t.basket_lines)
     out = out or scratch_path(spark, "line_controls")
+    totals = materialize(totals)
     feeds.write_table(totals, out, formats=("csv",), partition_by="purch_dt", mode="overwrite")
     return totals
 
@@ -116,5 +118,15 @@ def payment_control_totals(spark: SparkSession, folder: str, out: str | None = N
     t = Context(spark, folder).t
     totals = Q.payment_control_totals(t.payments, t.baskets)
     out = out or scratch_path(spark, "payment_controls")
+    totals = materialize(totals)
     feeds.write_table(totals, out, formats=("csv",), partition_by="purch_dt", mode="overwrite")
     return totals
+
+
+def control_totals_by_key(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Control totals per store and day and per member, one file for each source and grain."""
+    t = Context(spark, folder).t
+    totals = materialize(Q.control_totals_by_key(t.basket_lines, t.payments, t.baskets))
+    out = out or scratch_path(spark, "key_controls")
+    feeds.write_table(totals.repartition("source", "grain"), out, formats=("csv",), partition_by=["source", "grain"], mode="overwrite")
+    return totals

@@ -93,7 +93,7 @@ def write_table(
     The default mode refuses to overwrite an existing table; pass
     ``mode="overwrite"`` to force.  Partitioned writes use dynamic partition
     overwrite so only the partitions present in ``df`` are replaced.
-    ``single_file`` coalesces to one output file (only for small results such
+    ``single_file`` gives one output file (only for small results such
     as a mail file).  With ``archive_date`` a dated copy is written beside
     the table.  Returns the written paths.
     """
@@ -101,7 +101,10 @@ def write_table(
         formats = (formats,)
     if isinstance(partition_by, str):
         partition_by = [partition_by]
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df  # a coalesce would put the joins before it in one task too
+    if partition_by and not single_file:
+        # few files for each partition value, and a large value in several
+        out = out.hint("rebalance", *partition_by)
     targets = [path]
     if archive_date is not None:
         targets.append(f"{path.rstrip('/')}_{as_date(archive_date):%Y%m%d}")
@@ -122,6 +125,19 @@ def write_table(
     return written
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark finds it in; an
+    error of that file system is raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
+def require_new(spark: SparkSession, path: str) -> None:
+    """Stop before any work when there is a table at ``path`` already."""
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+
+
 def latest_delivery(df: DataFrame, run_date, max_age_days: int = 7, date_col: str = "feed_dt") -> DataFrame:
     """One row: newest delivery date on or before ``run_date``, its age and freshness."""
     r = to_date_lit(run_date)

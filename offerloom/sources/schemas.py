@@ -24,6 +24,16 @@ PAYMENTS = (
     "pymt_scanned_or_keyed_ind string, sales_pymt_amt decimal(9,2), tender_id string"
 )
 
+AWARDS = (
+    "mbrshp_sid bigint, awrd_cert_nbr string, awrd_cert_amt double, awrd_cert_issue_dt date, awrd_cert_exp_dt date, "
+    "awrd_cert_rdmptn_cd string, awrd_rdmptn_dt date, awrd_promo_id string"
+)
+
+#: Card number, send date and counts of the email feed; it has more columns of the same kinds.
+EMAIL_EVENTS = "mbrshp_nbr string, mail_id string, first_send_dt date, total_send int, total_open int, total_click int"
+
+COUPON_CLIPS = "usercode string, loyalty_nbr string, event_ts timestamp_ntz, eventtype string, offercode string"
+
 MEMBER_HISTORY = (
     "mbrshp_hist_sid bigint, mbrshp_sid bigint, eff_dt date, exp_dt date, mbrshp_stat_cd string, "
     "mbrshp_exp_dt date, mbrshp_rnwl_dt date, mbrshp_fee_inc double, rwds_mbr_ind string, "

@@ -19,14 +19,14 @@ stopped job resumes where it stopped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerloom.functions.dates import week_end
+from offerloom.functions.dates import to_date_lit, week_end
 from offerloom.functions.ranking import materialize
+from offerloom.operators.conform import DATA_START
+from offerloom.sources.feeds import path_exists
 
 MERGED_DDL = (
     "purch_hdr_id bigint, mbrshp_sid bigint, site_nbr int, purch_dt date, tot_sales_amt double, "
@@ -51,23 +51,12 @@ def _reduce(rows: DataFrame) -> DataFrame:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local:
-        return os.path.isdir(local) and any(n.startswith("week_end=") for n in os.listdir(local))
-    try:
-        spark.read.schema(T.StructType.fromDDL(MERGED_DDL)).parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Merge one batch of delivered basket rows into the table at ``table_path``."""
-    new = _reduce(batch.filter(F.col("purch_dt").isNotNull()).dropDuplicates())
+    new = _reduce(batch.filter(F.col("purch_dt") >= to_date_lit(DATA_START)).dropDuplicates())
     new = materialize(new)
     touched = new.select("week_end").distinct()
-    if _table_exists(spark, table_path):
+    if path_exists(spark, table_path):
         schema = T.StructType.fromDDL(MERGED_DDL)
         old = spark.read.schema(schema).parquet(table_path).join(F.broadcast(touched), "week_end", "left_semi")
         merged = _reduce(old.select(KEY, *ATTRS, "feed_dt").unionByName(new.select(KEY, *ATTRS, "feed_dt")))
