@@ -13,7 +13,11 @@ and how many they are.
 
 from __future__ import annotations
 
+import hashlib
+import string
 import struct
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -32,32 +36,62 @@ FRAME_BYTES = 1 << 20
 #: Magic numbers of a skippable frame and of the seek table in it.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
-#: Words remembered with their ids, and the longest of them.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 500_000, 64
+#: Words remembered with their ids, about 200 bytes each, and the longest of them.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 300_000, 64
+PUNCTUATION = string.punctuation.encode()
 INDEX = "doc_id long, file string, part int, start_in_file long, n_tokens long"
 
 
+def lasting(name: str) -> dict:
+    """A dictionary that lasts as long as the Python process; Spark reuses one for many tasks."""
+    return vars(sys.modules.setdefault(f"lasting {name}", types.ModuleType(name)))
+
+
+class WordIds(dict):
+    """Packed ids of words, encoded when first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.encode, self.of_letters = tokenizer.encode, tokenizer.model.tokenize
+        self.small = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
+        before = tokenizer.pre_tokenizer
+        self.whole = before is None or before.pre_tokenize_str("abc") == [("abc", (0, 3))]
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        if stem and stem != word and stem[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif self.whole and word.isalpha() and (word.islower() or not self.small):
+            found = self.of_letters(word.decode())  # plain letters need no other step
+            ids = struct.pack(f"<{len(found)}I", *[t.id for t in found])
+        else:
+            found = self.encode(word.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
+
+
 def word_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[bytes]]:
-    """Encoder for tokenizers that drop white space, such as those with word ends.
+    """Encoder for tokenizers of words: those that drop white space and never
+    join a letter or digit with punctuation after it.
 
-    No token then spans white space, so ids are looked up word by word and
-    each distinct word is encoded once.
+    No token then spans such a place, so a text is encoded word by word.
+    Punctuation that ends a word is looked up apart, case is dropped first if
+    the tokenizer drops it, and ids are remembered for later texts and tasks.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[bytes, bytes] = {}
+    kept = lasting(hashlib.sha256(tokenizer_json.encode()).hexdigest())
+    if "ids" not in kept:
+        kept["ids"] = WordIds(Tokenizer.from_str(tokenizer_json))
+    ids = kept["ids"]
 
     def encode(texts: list[str | None]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = [(t or "").encode().split() for t in texts]
-        new = list({w for text in split for w in text} - known.keys())
-        made = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: struct.pack(f"<{len(e.ids)}I", *e.ids) for w, e in zip(new, made)}
-        known.update((w, i) for w, i in ids.items() if len(w) <= REMEMBERED_BYTES)
-        long = {w: i for w, i in ids.items() if len(w) > REMEMBERED_BYTES}
-        return [b"".join([known.get(w) or long.get(w, b"") for w in text]) for text in split]
+        data = ((t or "").encode() for t in texts)
+        return [b"".join(map(ids.__getitem__, (d.lower() if ids.small else d).split())) for d in data]
 
     return encode
 
