@@ -293,7 +293,8 @@ def top_categories(spine: DataFrame, mlines: DataFrame, start, end, weeks: int =
     weekly = l.groupBy(SID, "ah5_cd", "week_end").agg(
         F.sum("qty_in_units").alias("_u"), F.max("purch_dt").alias("_last")
     )
-    spread = _spread_weeks(weekly, start, end, weeks)
+    # dealt by member first, the copies need no shuffle of their own
+    spread = _spread_weeks(by_member(weekly), start, end, weeks)
     sums = spread.groupBy(SID, "target_week", "ah5_cd").agg(
         F.sum("_u").cast("bigint").alias("units"), F.max("_last").alias("_last")
     ).filter(F.col("units") >= min_units)
@@ -316,7 +317,8 @@ def preferred_store(spine: DataFrame, facts: DataFrame, members: DataFrame, star
     """Most visited store in the trailing weeks, its trip share and fuel status."""
     f = facts.filter(F.col(SID).isNotNull() & (F.col("instore") == 1))
     weekly = f.groupBy(SID, "site_nbr", "week_end").agg(F.count(F.lit(1)).alias("_t"))
-    spread = _spread_weeks(weekly, start, end, weeks)
+    # dealt by member first, the copies need no shuffle of their own
+    spread = _spread_weeks(by_member(weekly), start, end, weeks)
     per_store = spread.groupBy(SID, "target_week", "site_nbr").agg(F.sum("_t").alias("_t"))
     totals = per_store.groupBy(SID, "target_week").agg(F.sum("_t").alias("_all"))
     best = first_per_group(per_store, [SID, "target_week"], [F.col("_t").desc(), F.col("site_nbr").desc()])

@@ -55,11 +55,15 @@ class OfferInputs(Context):
     def cycle(self) -> DataFrame:
         return P.purchase_cycle(population(self), self.t.item_master)
 
+    def affinity_to(self, catalog: DataFrame) -> DataFrame:
+        """Member trips on the articles of the offers in ``catalog``, written once."""
+        trips = O.member_product_trips(self.mlines, self.as_of, levels=(("article", "article_nbr"),))
+        return materialize(O.offer_affinity(catalog, self.t.offers, trips, self.seasonality, self.cycle, self.as_of))
+
     @cached_property
     def affinity(self) -> DataFrame:
-        """Member-offer affinity, materialised once: candidates, strategies,
-        substitutes and audits all read it."""
-        return materialize(O.offer_affinity(self.catalog, self.t.offers, self.product_trips, self.seasonality, self.cycle, self.as_of))
+        """Affinity to all offers: candidates, substitutes and audits read it."""
+        return self.affinity_to(self.catalog)
 
     @cached_property
     def usage(self) -> DataFrame:
@@ -75,10 +79,9 @@ class OfferInputs(Context):
 
     @cached_property
     def article_candidates(self) -> DataFrame:
-        """Affinity rows of the experiment's kept article offers, materialised
-        once (reliable checkpoint) because several strategies read them."""
-        o = self.experiment_offers("article", kept_only=True).select("cpn_nbr").distinct()
-        return materialize(self.affinity.join(F.broadcast(o), "cpn_nbr", "left_semi"))
+        """Affinity to the experiment's kept article offers, which several strategies read."""
+        offered = self.experiment_offers("article", kept_only=True).select("cpn_nbr")
+        return self.affinity_to(self.catalog.join(offered, "cpn_nbr", "left_semi"))
 
     def spine_members_at(self, week=None) -> DataFrame:
         """Spine members at a week with trailing-year trips, spend and the
