@@ -8,7 +8,6 @@ Everything stays lazy; Spark reuses identical exchanges inside one plan.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
 from functools import cached_property
 
@@ -85,7 +84,4 @@ class Context:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh output folder under the session's shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "offerloom-output", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/offerloom-output/{name}-{uuid.uuid4().hex[:12]}"
