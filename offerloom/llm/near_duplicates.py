@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 #: Signatures of texts at 0.8 agree in fewer registers than this once in 30,000 times.
 SIGNATURE_AGREEMENT = 0.65
 #: Words hashed at once in a task, and rows compared at once.
-WORDS_AT_ONCE, BLOCK_ROWS = 500_000, 1_000
+WORDS_AT_ONCE, BLOCK_ROWS = 200_000, 500
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -150,10 +150,11 @@ def _verify(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(n - 1):
         alike = (signed[i + 1 :] == signed[i]).mean(axis=1)
         near = np.flatnonzero(alike >= SIGNATURE_AGREEMENT)
-        pairs.append(np.stack([alike[near], np.full(len(near), i), near + i + 1]))
+        pairs.append(np.stack([alike[near], np.full(len(near), i), near + i + 1]).astype(np.float32))
     pairs = np.concatenate(pairs, axis=1) if pairs else np.empty((3, 0))
     group, left, right = np.arange(n), [], []
-    for i, j in pairs[1:, np.argsort(-pairs[0], kind="stable")].T.astype(int):
+    for k in np.argsort(-pairs[0], kind="stable"):
+        i, j = int(pairs[1, k]), int(pairs[2, k])
         if group[i] != group[j] and similarity(bags[i], bags[j]) >= SIMILARITY:
             group[group == group[j]] = group[i]
             left.append(i)
