@@ -102,9 +102,6 @@ def write_table(
     if isinstance(partition_by, str):
         partition_by = [partition_by]
     out = df.repartition(1) if single_file else df  # a coalesce would put the joins before it in one task too
-    if partition_by and not single_file:
-        # few files for each partition value, and a large value in several
-        out = out.hint("rebalance", *partition_by)
     targets = [path]
     if archive_date is not None:
         targets.append(f"{path.rstrip('/')}_{as_date(archive_date):%Y%m%d}")
