@@ -1,6 +1,8 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-Some vectors serve as reference points (pivots).  Every vector is described
+Some vectors serve as reference points (pivots).  They are less alike than
+near copies are: a group of near copies holds one pivot at most, however large
+it is, and its members share the pivots around it.  Every vector is described
 by the seven pivots nearest to it, in order; vectors at a cosine of 0.9 or
 more share at least two of them in about 97 of 100 cases, closer ones more
 often.  Inverted lists are therefore kept for pairs of pivots, so that one
@@ -8,7 +10,8 @@ shared list already stands for two shared pivots, and only vectors that meet
 in a list are compared, exactly and in double precision.
 
 The number of pivots grows with the square root of the number of vectors and
-that of lists in proportion to it, so lists stay short at any size.
+that of lists in proportion to it, so lists stay short at any size, except
+where many vectors are alike.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from offerloom.llm.rows import add_computed
 
 COSINE = 0.9
 NEAREST, PIVOTS_PER_ROOT = 7, 5
+#: Cosine that pivots stay below among each other.
+PIVOT_COSINE = 0.7
 #: Rows of a list in one block, and rows multiplied at once.
 BLOCK_ROWS, ROWS_AT_ONCE = 2_000, 500
 
@@ -35,22 +40,38 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def spread_out(vectors: np.ndarray) -> np.ndarray:
+    """Unit ``vectors`` without those at a cosine of 0.7 or more to one taken before them."""
+    taken = vectors[:0]
+    for at in range(0, len(vectors), ROWS_AT_ONCE):
+        some = vectors[at : at + ROWS_AT_ONCE]
+        some = some[(some @ taken.T < PIVOT_COSINE).all(axis=1)]
+        apart, free = some @ some.T < PIVOT_COSINE, np.ones(len(some), bool)
+        for k in range(len(some)):
+            if free[k]:
+                free[k + 1 :] &= apart[k, k + 1 :]
+        taken = np.concatenate([taken, some[free]])
+    return taken
+
+
 def pivots_of(vectors: DataFrame) -> np.ndarray:
-    """Distinct unit vectors of a hash sample, five times the square root of all rows.
+    """Unit vectors spread out from a hash sample, five times the square root of all rows.
 
-    A billion vectors give 160,000 pivots, which fit in each worker.
+    A billion vectors give up to 160,000 pivots, which fit in each worker.
     """
     wanted = int(np.ceil(PIVOTS_PER_ROOT * np.sqrt(vectors.count())))
     rows = vectors.select("embedding").orderBy(F.xxhash64("vec_id", "embedding")).limit(wanted).collect()
     if not rows:
         return np.empty((0, 0))
-    pivots = np.unique(unit(np.array([r.embedding for r in rows], float)), axis=0)
+    pivots = spread_out(unit(np.array([r.embedding for r in rows], float)))
     return pivots if len(pivots) > 1 else np.concatenate([pivots, -pivots])
 
 
 def _describer(pivots: np.ndarray):
     nearest = min(NEAREST, len(pivots))
     pairs = np.array(list(combinations(range(nearest), 2)))
+    if nearest == len(pivots):
+        pairs = pairs[:1]  # all vectors share all pivots and meet in the first list
 
     def describe(embeddings: list) -> tuple[list, list, list, list]:
         vectors = np.array(embeddings, float)

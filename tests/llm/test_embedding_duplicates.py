@@ -27,6 +27,16 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert (found.component_id.to_numpy() == smallest).mean() > 0.98
 
 
+def test_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(2)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    others, own = unit(rng.normal(size=(4_000, 64))), unit(rng.normal(size=(2_000, 64)))
+    vectors = np.concatenate([others, unit(0.95**0.5 * others[:1] + 0.05**0.5 * own)]).astype(np.float32)
+    links = (unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.9).sum() - len(vectors)
+    found = embedding_links(table(spark, list(enumerate(vectors)))).toPandas()
+    assert 0.98 * links <= found.n_links.sum() <= links
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, [0, 0, 0]), (3, [1, None, 0]), (4, [1, float("nan"), 0]), (5, [1, float("inf"), 0]), (6, [1, 2]), (None, [1, 0, 0])]
     rows += [(7, [1, 0, 0]), (8, [2, 0, 0]), (9, [1, 0.1, 0]), (10, [0, 1, 0]), (10, [0, 1, 0]), (11, [])]
