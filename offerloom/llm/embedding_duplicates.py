@@ -3,9 +3,10 @@
 Some vectors serve as reference points (pivots).  They are less alike than
 near copies are: a group of near copies holds one pivot at most, however large
 it is, and its members share the pivots around it.  Every vector is described
-by the seven pivots nearest to it, in order; vectors at a cosine of 0.9 or
-more share at least two of them in about 97 of 100 cases, closer ones more
-often.  Inverted lists are therefore kept for pairs of pivots, so that one
+by the pivots nearest to it: seven in small tables, more as pivots get more.
+Vectors at a cosine of exactly 0.9 share at least two of them in about 96 of
+100 cases among 57,000 vectors, 98 among a million and 99 among ten million
+or more; closer ones do so more often.  Inverted lists are therefore kept for pairs of pivots, so that one
 shared list already stands for two shared pivots, and only vectors that meet
 in a list are compared, exactly and in double precision.
 
@@ -17,6 +18,7 @@ where many vectors are alike.
 from __future__ import annotations
 
 import hashlib
+import math
 from itertools import combinations
 
 import numpy as np
@@ -67,8 +69,13 @@ def pivots_of(vectors: DataFrame) -> np.ndarray:
     return pivots if len(pivots) > 1 else np.concatenate([pivots, -pivots])
 
 
+def nearest_kept(n_pivots: int) -> int:
+    """How many pivots describe a vector: 7 of up to 1,400, 10 of 5,000, 15 of 50,000."""
+    return min(n_pivots, max(NEAREST, round(2 * math.log1p(n_pivots) - 7)))
+
+
 def _describer(pivots: np.ndarray):
-    nearest = min(NEAREST, len(pivots))
+    nearest = nearest_kept(len(pivots))
     pairs = np.array(list(combinations(range(nearest), 2)))
     if nearest == len(pivots):
         pairs = pairs[:1]  # all vectors share all pivots and meet in the first list

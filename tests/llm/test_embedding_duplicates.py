@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from offerloom.llm.embedding_duplicates import embedding_links
+from offerloom.llm.embedding_duplicates import _describer, embedding_links
 
 
 def table(spark, rows):
@@ -37,6 +37,16 @@ def test_large_group_of_near_copies_keeps_its_links(spark):
     assert 0.98 * links <= found.n_links.sum() <= links
 
 
+def test_near_vectors_meet_among_many_pivots():
+    rng = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    pivots, one, other = (unit(rng.normal(size=(n, 64))) for n in (5_000, 2_000, 2_000))
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    describe = _describer(pivots)
+    lists = [describe(list(v))[3] for v in (one, 0.9 * one + 0.19**0.5 * other)]
+    assert np.mean([bool(set(a) & set(b)) for a, b in zip(*lists)]) > 0.96
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, [0, 0, 0]), (3, [1, None, 0]), (4, [1, float("nan"), 0]), (5, [1, float("inf"), 0]), (6, [1, 2]), (None, [1, 0, 0])]
     rows += [(7, [1, 0, 0]), (8, [2, 0, 0]), (9, [1, 0.1, 0]), (10, [0, 1, 0]), (10, [0, 1, 0]), (11, [])]
