@@ -137,9 +137,11 @@ def embedding_links(vectors: DataFrame) -> DataFrame:
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    is_sound = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    sound = rows.where(is_sound)
     length = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    sound = sound.where(F.size("embedding") == (length.n if length else 0))
+    is_sound = F.coalesce(is_sound & (F.size("embedding") == (length.n if length else 0)), F.lit(False))
+    sound = rows.where(is_sound)
     pivots = pivots_of(sound)
     fields = "same binary, vector binary, near binary, lists array<long>"
     described = checkpointed(add_computed(sound, ["embedding"], lambda: _describer(pivots), fields, keep=["vec_id"]))
@@ -163,5 +165,5 @@ def embedding_links(vectors: DataFrame) -> DataFrame:
         )
     )
     linked = described.select("vec_id", "same").join(redealt(found), "same").select("vec_id", "n_links", "component_id")
-    alone = rows.join(sound.select("vec_id"), "vec_id", "left_anti")
+    alone = rows.where(~is_sound)
     return linked.unionByName(alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))

@@ -49,10 +49,10 @@ def test_near_vectors_meet_among_many_pivots():
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, [0, 0, 0]), (3, [1, None, 0]), (4, [1, float("nan"), 0]), (5, [1, float("inf"), 0]), (6, [1, 2]), (None, [1, 0, 0])]
-    rows += [(7, [1, 0, 0]), (8, [2, 0, 0]), (9, [1, 0.1, 0]), (10, [0, 1, 0]), (10, [0, 1, 0]), (11, [])]
+    rows += [(7, [1, 0, 0]), (8, [2, 0, 0]), (9, [1, 0.1, 0]), (10, [0, 1, 0]), (10, [0, 1, 0]), (11, []), (7, None), (7, [0, 0, 0])]
     found = embedding_links(table(spark, rows)).collect()
     got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in found)
     alone = [(k, 0, k) for k in range(7)]
-    assert got == [*alone, (7, 2, 7), (8, 2, 7), (9, 2, 7), (10, 1, 10), (10, 1, 10), (11, 0, 11)]
+    assert got == [*alone, (7, 0, 7), (7, 0, 7), (7, 2, 7), (8, 2, 7), (9, 2, 7), (10, 1, 10), (10, 1, 10), (11, 0, 11)]
     assert embedding_links(table(spark, [])).collect() == []
     assert [r.n_links for r in embedding_links(table(spark, [(1, [1, 1]), (2, [2, 2])])).collect()] == [1, 1]
