@@ -54,9 +54,14 @@ class WordIds(dict):
         super().__init__()
         self.encode, self.of_letters = tokenizer.encode, tokenizer.model.tokenize
         self.small = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
+        self.added = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
         before = tokenizer.pre_tokenizer
         self.whole = before is None or before.pre_tokenize_str("abc") == [("abc", (0, 3))]
 
+    def whole_text(self, text: str) -> bytes:
+        found = self.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
         if stem and stem != word and stem[-1:].isalnum():
@@ -65,8 +70,7 @@ class WordIds(dict):
             found = self.of_letters(word.decode())  # plain letters need no other step
             ids = struct.pack(f"<{len(found)}I", *[t.id for t in found])
         else:
-            found = self.encode(word.decode(), add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
+            ids = self.whole_text(word.decode())
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if len(word) <= REMEMBERED_BYTES:
@@ -81,6 +85,8 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[bytes
     No token then spans such a place, so a text is encoded word by word.
     Punctuation that ends a word is looked up apart, case is dropped first if
     the tokenizer drops it, and ids are remembered for later texts and tasks.
+    Added tokens such as ``<|endoftext|>`` are found before words are, so a text
+    that holds one, in any case, is encoded as a whole.
     """
     from tokenizers import Tokenizer
 
@@ -90,8 +96,15 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[bytes
     ids = kept["ids"]
 
     def encode(texts: list[str | None]) -> list[bytes]:
-        data = ((t or "").encode() for t in texts)
-        return [b"".join(map(ids.__getitem__, (d.lower() if ids.small else d).split())) for d in data]
+        made = []
+        for text in texts:
+            data = (text or "").encode()
+            lowered = data.lower()
+            if any(token in lowered for token in ids.added):
+                made.append(ids.whole_text(text or ""))
+            else:
+                made.append(b"".join(map(ids.__getitem__, (lowered if ids.small else data).split())))
+        return made
 
     return encode
 

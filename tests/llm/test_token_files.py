@@ -40,6 +40,8 @@ def test_some_documents_can_be_read_alone(spark, documents, prose, tokenizer_jso
 
 def test_encoders_agree_where_white_space_is_dropped(tokenizer_json, prose):
     texts = [prose(1, 300), None, "don't  STOP\tit'll"]
+    # made-up texts about the tokenizer's added tokens
+    texts += ["ends with <|endoftext|> here", "<|endoftext|>.", "a<|startoftext|>b <|endoftext|>", "in capitals <|ENDOFTEXT|> it is text", "<|endoftext"]
     assert word_encoder(tokenizer_json)(texts) == text_encoder(tokenizer_json)(texts)
 
 
