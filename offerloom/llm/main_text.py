@@ -2,10 +2,11 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides
 each block by itself: menus, notices, comments and the like go by the element
-they stand in or by their share of linked text, and long blocks with the stop
-words of running prose stay.  Short blocks without a sign either way are
-decided in the second pass, each like its nearest decided neighbours.  On a
-page with an article or main element, its bounds decide short blocks instead.
+they stand in or by their share of linked text, and long blocks stay, whatever
+their language.  Short blocks without a sign either way are decided in the
+second pass, each like its nearest decided neighbours.  On a page with an
+article or main element, its bounds decide instead, and outside of them only
+long blocks with the stop words of running prose stay.
 """
 
 from __future__ import annotations
@@ -138,8 +139,10 @@ def main_text(html: str | None) -> str:
             decided.append(False)
         elif len(text) >= LONG_CHARS and _is_prose(text):
             decided.append(True)
+        elif within:
+            decided.append(article)
         else:
-            decided.append(article if within else None)
+            decided.append(True if len(text) >= LONG_CHARS else None)
     # distance to and label of the nearest decided block on each side
     sides = []
     for order in (range(len(decided)), range(len(decided) - 1, -1, -1)):

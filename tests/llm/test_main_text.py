@@ -24,6 +24,12 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text("<article><h1>Title</h1><p>Tiny.</p></article><footer>x</footer>") == "Title\n\nTiny."
 
 
+def test_long_blocks_stay_in_any_language():
+    text = "Сегодня утром жители города увидели первый снег, который выпал намного раньше обычного срока."
+    menu = '<div><a href="/1">Новости</a> <a href="/2">Погода</a></div>'
+    assert main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div>{menu}") == f"{text}\n\n{text}"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>a<div>b</p></span>c"), (5, f"<p>{LONG}</p>" * 5_000), (5, "<<a <p"), (None, "<script>x")]
     pages = spark.createDataFrame([(i, None, html) for i, html in rows], "page_id long, url string, html string").withColumn("text", F.lit(1))
