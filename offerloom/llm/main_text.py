@@ -5,7 +5,8 @@ each block by itself: menus, notices, comments and the like go by the element
 they stand in or by their share of linked text, and long blocks stay, whatever
 their language.  Short blocks without a sign either way are decided in the
 second pass, each like its nearest decided neighbours.  On a page with an
-article or main element, its bounds decide instead, and outside of them only
+article or main element, its bounds decide instead: headings that are links
+and lists of references belong to it like all its text, and outside of it only
 long blocks with the stop words of running prose stay.
 """
 
@@ -135,12 +136,14 @@ def main_text(html: str | None) -> str:
     within = any(article for _, _, article in blocks)
     decided: list[bool | None] = []
     for text, linked, article in blocks:
-        if linked > LINKED_SHARE * len(text):
+        if article:
+            decided.append(True)
+        elif linked > LINKED_SHARE * len(text):
             decided.append(False)
         elif len(text) >= LONG_CHARS and _is_prose(text):
             decided.append(True)
         elif within:
-            decided.append(article)
+            decided.append(False)
         else:
             decided.append(True if len(text) >= LONG_CHARS else None)
     # distance to and label of the nearest decided block on each side

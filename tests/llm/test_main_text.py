@@ -30,6 +30,12 @@ def test_long_blocks_stay_in_any_language():
     assert main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div>{menu}") == f"{text}\n\n{text}"
 
 
+def test_articles_keep_their_linked_blocks():
+    references = "".join(f'<li><a href="/{k}">Source {k}</a></li>' for k in range(3))
+    article = f'<article><h2><a href="/own">Heading</a></h2><p>{LONG}</p><ol>{references}</ol><nav><a href="/">Home</a></nav></article>'
+    assert main_text(f'{article}<div><a href="/next">Next</a></div>') == f"Heading\n\n{LONG}\n\nSource 0\n\nSource 1\n\nSource 2"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>a<div>b</p></span>c"), (5, f"<p>{LONG}</p>" * 5_000), (5, "<<a <p"), (None, "<script>x")]
     pages = spark.createDataFrame([(i, None, html) for i, html in rows], "page_id long, url string, html string").withColumn("text", F.lit(1))
