@@ -201,12 +201,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: that with the smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` exactly count as one; rows without
-    ``doc_id`` stay.
+    Rows with equal ``doc_id`` and text count as one; texts that share a
+    ``doc_id`` are judged each by itself.  Rows without ``doc_id`` stay.
     """
     docs, columns = set_aside(docs, ["doc_id", "text"])
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi")
-    named = named.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
+    named = docs.where("doc_id IS NOT NULL").withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(named.select(F.col("_row").alias("doc_id"), "text")).distinct()
+    members = named.select("doc_id", "_row").join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+    kept = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    copies = Window.partitionBy("_row").orderBy("doc_id")
+    named = named.join(kept, "_row", "left_semi")
+    named = named.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy", "_row")
     return named.unionByName(docs.where("doc_id IS NULL")).select(*columns)

@@ -53,6 +53,14 @@ def test_odd_rows(documents, prose):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 6, 7]
 
 
+def test_texts_that_share_an_id_are_judged_each_by_itself(documents, prose):
+    one, other, third = (prose(k, 150) for k in (21, 22, 23))
+    rows = [(1, one), (2, edited(one, 5, 1)), (2, other), (2, other), (3, third), (3, edited(third, 6, 1)), (3, "short")]
+    kept = sorted((r.doc_id, r.text) for r in without_near_duplicates(documents(rows)).collect())
+    assert [(i, t) for i, t in kept if i < 3] == [(1, one), (2, other)]
+    assert len(kept) == 4 and (3, "short") in kept
+
+
 def test_empty_table(documents):
     assert near_duplicate_classes(documents([])).collect() == []
 
