@@ -20,24 +20,31 @@ from offerloom.llm.rows import ROWS_AT_ONCE, add_computed
 
 #: Bytes in an n-gram, and hashed n-grams kept apart for each length.
 SIZES, BUCKETS = (2, 3, 4, 5), 1 << 15
+NO_GRAM = len(SIZES) * BUCKETS
 SAMPLE_PER_LANGUAGE = 5_000
 UNKNOWN, AMBIGUOUS_BELOW = "und", 0.8
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def n_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed n-grams of all texts by length, where each text's begin, and which texts have letters."""
+    """Hashed n-grams of all texts by length, where each text's begin, and which texts have letters.
+
+    What would reach into the next text is ``NO_GRAM``.
+    """
     clean = [NO_LETTERS.sub(" ", t.lower()).strip() if t else "" for t in texts]
     parts = [f" {t} ".encode() for t in clean]
     data = np.frombuffer(b"".join(parts) + b" " * max(SIZES), np.uint8).astype(np.uint32)
     n, hashed, rolling = len(data) - max(SIZES), [], np.zeros(len(data), np.uint32)
+    lengths = np.array([*map(len, parts)], np.int64)
+    ends = np.cumsum(lengths)
+    left = np.repeat(ends, lengths) - np.arange(n)  # bytes to the end of the text
     for size in range(max(SIZES)):
         rolling[: len(data) - size] = rolling[: len(data) - size] * np.uint32(0x01000193) + data[size:] + np.uint32(1)
         if size + 1 in SIZES:
             mixed = rolling[:n] * np.uint32(0x9E3779B1)
-            hashed.append((mixed >> np.uint32(17)).astype(np.int64) + SIZES.index(size + 1) * BUCKETS)
-    starts = np.cumsum([0, *map(len, parts)])[:-1]
-    return np.array(hashed), starts, np.array([bool(t) for t in clean])
+            gram = (mixed >> np.uint32(17)).astype(np.int64) + SIZES.index(size + 1) * BUCKETS
+            hashed.append(np.where(left > size, gram, NO_GRAM))
+    return np.array(hashed), ends - lengths, np.array([any(map(str.isalpha, t)) for t in clean])
 
 
 def codewords(languages: int, seed: int = 1) -> np.ndarray:
@@ -70,7 +77,8 @@ class LanguageModel:
         with_one = ones @ shares / ones.sum(axis=1, keepdims=True)
         with_zero = zeros @ shares / zeros.sum(axis=1, keepdims=True)
         # n-grams of different lengths overlap and say much the same, so each length has its share
-        self.weights = ((np.log(with_one) - np.log(with_zero)) / len(SIZES)).astype(np.float32)
+        weights = ((np.log(with_one) - np.log(with_zero)) / len(SIZES)).astype(np.float32)
+        self.weights = np.pad(weights, ((0, 0), (0, 1)))  # NO_GRAM says nothing
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
         """Language, share of belief in it, and whether another is close, for each text."""
@@ -111,7 +119,7 @@ def fit_languages(docs: DataFrame, learn_from: Column | None = None, sample_per_
                 langs, texts = (c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)
                 for k, lang in enumerate(languages):
                     grams, _, _ = n_grams([t for label, t in zip(langs, texts) if label == lang])
-                    counts[k] += np.bincount(grams.ravel(), minlength=counts.shape[1])
+                    counts[k] += np.bincount(grams.ravel(), minlength=NO_GRAM + 1)[:NO_GRAM]
         lang, gram = counts.nonzero()
         names = ["lang", "gram", "n"]
         yield pa.RecordBatch.from_arrays([pa.array(lang, pa.int32()), pa.array(gram, pa.int32()), pa.array(counts[lang, gram])], names=names)

@@ -46,3 +46,18 @@ def test_codewords_differ_in_many_bits():
         code = codewords(n)
         apart = [(a != b).sum() for k, a in enumerate(code) for b in code[:k]]
         assert min(apart) >= max(1, code.shape[1] / 4)
+
+
+def test_a_text_is_judged_by_itself(documents):
+    """Alone, in any company and in any order a text has the same language, however short it is."""
+    model = fit_languages(rows(documents, 0, 20))
+    texts = [text(lang, k, 1 + k % 3)[: 1 + k % 7] for k, lang in enumerate(sorted(SYLLABLES) * 60)] + ["ok", "a", "\u00bd", "\u00b2 \u2460 7", "\u0967"]
+    alone = [tuple(column[0] for column in model.predict([t])) for t in texts]
+    assert list(zip(*model.predict(texts))) == alone
+    assert list(zip(*model.predict(texts[::-1]))) == alone[::-1]
+    assert [found for found, _, _ in alone[-3:]] == ["und"] * 3
+
+
+def test_learning_is_the_same_in_any_partitioning(documents):
+    docs = rows(documents, 0, 20)
+    assert (fit_languages(docs.repartition(1)).weights == fit_languages(docs.repartition(9)).weights).all()
