@@ -3,7 +3,9 @@
 Sizes are summed per source, which gives each source a target and a rate of
 repetition; a document is then taken as often as the whole part of its
 source's rate, and once more with a probability equal to the rest, drawn from
-a hash of its id.
+a hash of its id and text.  The draws of a source are compared with one limit,
+set where the words below it come nearest to what its target still lacks, so
+small sources meet their targets too.
 """
 
 from __future__ import annotations
@@ -11,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerloom.functions.ranking import materialize
 from offerloom.llm.rows import set_aside
 
 #: Words as mixing counts them: runs without blanks.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Draws are whole numbers of so many bits; a source's words are summed for each draw.
+DRAW_BITS = 14
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -62,18 +67,25 @@ def copies_to_take(docs: DataFrame, weights: DataFrame | None = None, most_repea
     are replaced.
     """
     docs = docs.drop("source_size", "target", "copies").withColumn("size", word_count())
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - DRAW_BITS)
+    drawn = materialize(docs.groupBy("source", draw.alias("draw")).agg(F.sum("size").alias("words")))
+    sizes = drawn.groupBy("source").agg(F.sum("words").alias("source_size"))
     if weights is None:
         sizes = weights_in_turn(sizes)
     else:
         weights = weights.select(F.col("source").alias("_source"), "weight")
         sizes = sizes.join(weights, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     plan = source_targets(sizes, most_repeats).select(F.col("source").alias("_source"), "source_size", "target", F.col("rate").alias("_rate"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0**-53)
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    up_to = F.sum("words").over(Window.partitionBy("_source").orderBy("draw"))
+    lacking = (F.col("_rate") - F.floor("_rate")) * F.col("source_size")
+    limits = drawn.join(plan, same_source).withColumn("_nearer", up_to - F.col("words") / 2 < lacking)
+    limits = limits.groupBy("_source", "source_size", "target", "_rate").agg(F.max(F.when(F.col("_nearer"), F.col("draw"))).alias("_limit"))
+    # written first, so that Spark knows its size and leaves the texts where they are if it is small
     return (
-        docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")).cast("int"))
-        .drop("_source", "_rate")
+        docs.join(materialize(limits), same_source)
+        .withColumn("copies", (F.floor("_rate") + F.coalesce(draw <= F.col("_limit"), F.lit(False)).cast("int")).cast("int"))
+        .drop("_source", "_rate", "_limit")
     )
 
 

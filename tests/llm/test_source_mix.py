@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from offerloom.llm.source_mix import copies_to_take, mixed, source_targets
 
@@ -31,3 +32,16 @@ def test_odd_rows(spark, documents):
     assert sorted((r.doc_id or 0, r["size"]) for r in got) == [(0, 2), (1, 0), (2, 0), (3, 2), (3, 2)]
     assert copies_to_take(documents([])).collect() == [] and mixed(documents([(1, None)])).collect() == []
     assert mixed(rows).columns == rows.columns
+
+
+def test_small_sources_meet_their_targets(documents):
+    """Also a source of few documents ends within half of its largest one of its target."""
+    docs = documents([(k, "word " * (5 + k * 7 % 300)) for k in range(400)]).withColumn("source", F.concat(F.lit("s"), F.floor(F.sqrt("doc_id")).cast("string")))
+    got = copies_to_take(docs).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("size").alias("largest"), F.count("*").alias("n"))
+    rows = got.collect()
+    assert len(rows) == 20 and all(abs(r.taken - r.target) <= r.largest / 2 + 1e-6 for r in rows)
+
+
+def test_texts_are_not_shuffled(documents, capsys):
+    copies_to_take(documents([(1, "a b"), (2, "c")])).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
