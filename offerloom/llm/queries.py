@@ -17,7 +17,9 @@ from offerloom.llm import (
     main_text,
     near_duplicates,
     quality,
+    ranked_search,
     source_mix,
+    token_counts,
     token_files,
     warc,
 )
@@ -25,6 +27,8 @@ from offerloom.llm.storage import new_folder
 
 #: Follows each document in token files.
 END_ID = 1
+#: Tokens that a model reads at once.
+TOKEN_LIMIT = 512
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,9 +41,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
-def tokenizer_json(path: str | None = None) -> str:
+def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Contents of a tokenizer's file; tasks get them from here and need no file."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -117,3 +121,16 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "doc_id", F.col("n_lines").cast("long"), F.col("n_dropped").cast("long"), F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether they exceed what a model reads at once."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    counted = token_counts.count_tokens(docs, tokenizer_json(name="byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))

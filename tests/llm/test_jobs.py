@@ -17,6 +17,7 @@ OUTPUT = {
     "page_archive": ("pages", ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]),
     "benchmark_contamination": ("documents", ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]),
     "near_duplicate_embeddings": ("embeddings", ["vec_id", "n_links", "component_id", "kept"]),
+    "document_tokens": ("documents", ["doc_id", "n_bytes", "n_tokens", "over_limit"]),
     "repeated_lines": ("documents", ["doc_id", "n_lines", "n_dropped", "kept_sha256"]),
 }
 
@@ -30,6 +31,13 @@ def test_job_returns_one_row_for_each_input_row(spark, name):
     assert found.count() == spark.read.parquet(f"{folder}/{table}.parquet").count()
 
 
+def test_searches_find_ten_documents_for_each_item(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = queries.benchmark_search(spark, folder).toPandas()
+    assert list(found.columns) == ["item_id", "rank", "doc_id", "score"]
+    assert (found.groupby("item_id").size() == 10).all() and found.item_id.nunique() == spark.read.parquet(f"{folder}/benchmark.parquet").count()
+
+
 @pytest.fixture(scope="module")
 def folder(spark, documents, prose, tmp_path_factory):
     """Made-up tables: clean texts, shouting ones, copies, a benchmark passage and odd rows."""
