@@ -10,6 +10,7 @@ the other pieces are merged, and their numbers are remembered.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from collections.abc import Callable
 from itertools import groupby
@@ -58,24 +59,31 @@ def recent_letters() -> str:
     return "[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs) + "]"
 
 
+class _Unsure(Exception):
+    """A piece whose bounds the tokenizer may see differently."""
+
+
 def token_counter(tokenizer_json: str) -> Callable[[], Callable[[list[str | None]], list[int]]]:
     """What makes, in each task, a function from texts to their numbers of tokens."""
     splits = json.loads(tokenizer_json)
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if splits["normalizer"] or not expected.items() <= (splits["pre_tokenizer"] or {}).items() or splits["model"].get("dropout"):
         raise ValueError("tokens can be counted by pieces only for plain byte-level tokenizers")
-    known, recent = whole_tokens(Tokenizer.from_str(tokenizer_json)), recent_letters()
+    recent = recent_letters()
+    known = [t for t in whole_tokens(Tokenizer.from_str(tokenizer_json)) if not re.search(recent, t)]
 
     def start() -> Callable[[list[str | None]], list[int]]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        merged, pieces, is_recent = tokenizer.model.tokenize, regex.compile(PIECE).findall, regex.compile(recent).search
+        merged, pieces, is_recent = tokenizer.model.tokenize, regex.compile(PIECE).findall, re.compile(recent).search
         character = byte_characters()
 
         class Counts(dict):
             def __missing__(self, piece: str) -> int:
+                if not piece.isascii() and is_recent(piece):
+                    raise _Unsure
                 n = len(merged(piece.encode().decode("latin-1").translate(character)))
                 if len(piece) <= REMEMBERED_CHARS:
                     if len(self) >= len(known) + REMEMBERED:
@@ -89,9 +97,12 @@ def token_counter(tokenizer_json: str) -> Callable[[], Callable[[list[str | None
         def count(text: str | None) -> int:
             if not text:
                 return 0
-            if any(token in text for token in added) or not text.isascii() and is_recent(text):
-                return len(tokenizer.encode(text, add_special_tokens=False).ids)
-            return sum(map(counts.__getitem__, pieces(text)))
+            if not any(token in text for token in added):
+                try:
+                    return sum(map(counts.__getitem__, pieces(text)))
+                except _Unsure:
+                    pass
+            return len(tokenizer.encode(text, add_special_tokens=False).ids)
 
         return lambda texts: [count(t) for t in texts]
 
