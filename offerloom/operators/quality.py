@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerloom.functions.dates import to_date_lit, week_end
+from offerloom.functions.dates import week_end
+from offerloom.functions.ranking import materialize
 from offerloom.operators import conform as C
+from offerloom.sources.feeds import path_exists
 
 RESULT_COLS = ("check", "subject", "observed", "expected", "passed")
 
@@ -139,17 +141,31 @@ def check_key_coverage(left: DataFrame, right: DataFrame, key: str, subject: str
     )
 
 
-def check_totals(current: DataFrame, baseline: DataFrame, metrics, tol: float = 0.05, subject: str = "table") -> DataFrame:
-    """Relative change of whole-table aggregates against a baseline table."""
-    aggs = {name: fn for name, fn in metrics.items()}
-    cur = current.agg(*[fn.alias(n) for n, fn in aggs.items()])
-    base = baseline.agg(*[fn.alias(f"b_{n}") for n, fn in aggs.items()])
-    both = cur.crossJoin(base)
-    rows = []
-    for n in aggs:
-        rel = F.try_divide(F.col(n), F.col(f"b_{n}")) - 1
-        rows.append(both.select(*result("total_change", f"{subject}.{n}", rel, tol, F.coalesce(F.abs(rel) <= tol, F.lit(False)))))
-    return union_results(rows)
+def statistics_of(df: DataFrame, subject: str, statistics: dict[str, Column]) -> DataFrame:
+    """One row (``subject``, ``observed``) for each aggregate of ``df``, all from one pass."""
+    wide = df.agg(*[v.cast("double").alias(name) for name, v in statistics.items()])
+    long = wide.unpivot([], list(statistics), "_name", "observed")
+    return long.select(F.concat(F.lit(f"{subject}."), F.col("_name")).alias("subject"), "observed")
+
+
+def check_totals(current: DataFrame, baseline: DataFrame, tol: float | dict[str, float] = 0.05) -> DataFrame:
+    """Statistics against those of a source table or an earlier run, by relative change.
+
+    Both have (``subject``, ``observed``).  ``tol`` holds for all statistics
+    or is given by subject (others: 0.05).  A statistic that the baseline
+    lacks is new and passes; one that only the baseline has, or that became
+    null, fails.
+    """
+    before = baseline.select("subject", F.col("observed").alias("_before"), F.lit(1).alias("_known"))
+    both = current.select("subject", "observed", F.lit(1).alias("_here")).join(before, "subject", "full")
+    x, y = F.col("observed"), F.col("_before")
+    if isinstance(tol, dict):
+        most = F.coalesce(F.create_map(*[F.lit(v) for pair in tol.items() for v in pair])[F.col("subject")], F.lit(0.05)) if tol else F.lit(0.05)
+    else:
+        most = F.lit(tol)
+    near = F.coalesce(F.abs(x - y) <= most * F.abs(y), F.lit(False))
+    passed = F.col("_here").isNotNull() & (F.col("_known").isNull() | x.eqNullSafe(y) | near)
+    return both.select(*result("total", F.col("subject"), x, y, passed))
 
 
 # ---------------------------------------------------------------- time series checks
@@ -369,11 +385,47 @@ def reconcile_columns(ours: DataFrame, theirs: DataFrame, keys, text_cols=(), nu
     return union_results([stats.select(*result("reconcile", c, F.col(c), 0.0, F.col(c) == 0)) for c in cols])
 
 
-def run_checks(results: DataFrame, raise_on_fail: bool = False, stats_path: str | None = None) -> DataFrame:
-    """Run a suite: optionally store the results as the next baseline and raise
-    when any check failed."""
-    if stats_path:
-        results.withColumn("run_ts", F.current_timestamp()).write.mode("append").parquet(stats_path)
+def last_passing(log: DataFrame, run: str) -> DataFrame:
+    """(``subject``, ``observed``) of the newest run before ``run`` whose checks all passed.
+
+    Of a run that was repeated, only the last try counts.
+    """
+    tries = log.filter(F.col("run") < run).groupBy("run").agg(F.max_by("run_passed", "run_at").alias("_passed"), F.max("run_at").alias("run_at"))
+    best = tries.filter(F.col("_passed") == 1).orderBy(F.desc("run")).limit(1).select("run", "run_at")
+    return log.filter(F.col("check") == "total").join(F.broadcast(best), ["run", "run_at"], "left_semi").select("subject", "observed")
+
+
+def run_checks(
+    results: DataFrame | None = None,
+    raise_on_fail: bool = False,
+    log_path: str | None = None,
+    run: str | None = None,
+    statistics: DataFrame | None = None,
+    tol: float | dict[str, float] = 0.05,
+) -> DataFrame:
+    """Run a suite of checks and remember how it went.
+
+    ``results`` are rows of other checks.  ``statistics`` (see
+    ``statistics_of``) are compared with those of the last run that passed,
+    which the log at ``log_path`` holds; the first run passes.  The log is
+    only ever appended to, one small batch of rows for each run, with
+    ``run_passed`` telling whether all of its checks passed, so a failed run
+    never becomes the baseline.  ``run`` names the run; names sort by time,
+    such as dates do.  With ``raise_on_fail`` a failure stops the caller once
+    it is logged.
+    """
+    if statistics is not None:
+        if not log_path or run is None:
+            raise ValueError("statistics are compared between runs, which needs log_path and run")
+        spark = statistics.sparkSession
+        known = last_passing(spark.read.parquet(log_path), run) if path_exists(spark, log_path) else statistics.limit(0)
+        totals = check_totals(statistics, known, tol)
+        results = totals if results is None else results.unionByName(totals)
+    if log_path:
+        results = materialize(results)
+        passed = results.agg(F.coalesce(F.min("passed"), F.lit(1))).first()[0]
+        entry = results.withColumns({"run": F.lit(run), "run_at": F.current_timestamp(), "run_passed": F.lit(passed)})
+        entry.coalesce(1).write.mode("append").parquet(log_path)
     if raise_on_fail:
         failed = results.filter(F.col("passed") == 0).limit(20).collect()
         if failed:

@@ -275,6 +275,24 @@ def lapsed_quota_fill(spark: SparkSession, folder: str, experiment: int = EXPERI
     return L.fill_quotas(assigned, eligible, quotas, arts)
 
 
+def quota_offer_plan(spark: SparkSession, folder: str, experiment: int = EXPERIMENT) -> DataFrame:
+    """Distribute the quota offers planned for an experiment to lapsed members
+    so that nobody gets two offers of one category.
+
+    Returns the changed slots with the stage that changed them.
+    """
+    from offerloom.operators.offers import lapsed_eligibility
+
+    c = OfferInputs(spark, folder)
+    assigned = c.t.past_assignments.dropDuplicates().filter(F.col("experiment_id") == experiment)
+    codes = F.array_remove(F.array_distinct(F.transform(F.split("ah5_list", ","), F.trim)), "")
+    plan = c.t.quota_offers.filter(F.col("experiment_id") == experiment).dropDuplicates(["cpn_nbr"]).withColumn("categories", codes)
+    eligible = lapsed_eligibility(plan, plan.select("cpn_nbr", F.explode("categories").alias("ah5_cd")), c.t.members, c.mlines, c.as_of)
+    arts = c.offers.filter(F.col("cpn_type") == "article").select("cpn_nbr")
+    filled = L.fill_quotas(assigned, eligible, plan, arts, distinct_categories=True)
+    return filled.filter(F.col("method").isNotNull()).select("member", "cell_id", "slot_nbr", "cpn_nbr", "original_cpn_nbr", "pool_type", "method")
+
+
 def ranked_picks(c: OfferInputs, members: DataFrame) -> dict[str, DataFrame]:
     """Ranked offers of the campaign for each way to fill a slot.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.dates import as_date
 from offerloom.functions.ranking import materialize
 from offerloom.operators import conform as C
 from offerloom.operators import quality as Q
@@ -97,6 +100,33 @@ def latest_delivery_check(spark: SparkSession, folder: str, run_date: str = RUN_
     return parts[0].unionByName(parts[1])
 
 
+def delivery_statistics(spark: SparkSession, folder: str, run_date: str = "2019-06-29", weeks: int = 4, tol: float = 0.15, out: str | None = None) -> DataFrame:
+    """Check each week's delivery of baskets and lines against the last one that passed.
+
+    One run for each of the last ``weeks`` deliveries, as a weekly load does
+    it; returns the log of all runs.  Shares may change by twice as much as
+    totals.
+    """
+    t = Context(spark, folder).t
+    out = out or scratch_path(spark, "delivery_statistics")
+    amount, returned = F.col("extended_prc_amt"), F.col("return_ind") == "Y"
+    shares = {"baskets.without_member": 2 * tol, "basket_lines.returned": 2 * tol}
+    for age in range(weeks - 1, -1, -1):
+        last = as_date(run_date) - _dt.timedelta(days=7 * age)
+        delivered = F.col("feed_dt").between(last - _dt.timedelta(days=6), last)
+        baskets = Q.statistics_of(
+            t.baskets.filter(delivered),
+            "baskets",
+            {"rows": F.count(F.lit(1)), "sales": F.sum("tot_sales_amt"), "stores": F.count_distinct("site_nbr"), "without_member": F.avg(F.col("mbrshp_sid").isNull().cast("int"))},
+        )
+        lines = Q.statistics_of(
+            t.basket_lines.filter(delivered), "basket_lines", {"rows": F.count(F.lit(1)), "sales": F.sum(amount), "returned": F.avg(F.coalesce(returned, F.lit(False)).cast("int"))}
+        )
+        names = [f"baskets.{n}" for n in ("rows", "sales", "stores")] + [f"basket_lines.{n}" for n in ("rows", "sales")]
+        Q.run_checks(log_path=out, run=last.isoformat(), statistics=baskets.unionByName(lines), tol=dict.fromkeys(names, tol) | shares)
+    return spark.read.parquet(out).select("run", "check", "subject", "observed", "expected", "passed", "run_passed")
+
+
 def load_if_fresh(spark: SparkSession, folder: str, name: str, run_date: str = RUN_DATE, max_age_days: int = 7) -> DataFrame:
     """Read a feed only when its newest delivery is fresh; otherwise stop."""
     df = Context(spark, folder).t.table(name)

@@ -48,6 +48,51 @@ def test_all_minimums_are_met_before_any_maximum(spark, assigned):
     assert filled.count() == assigned.count()
 
 
+def test_no_member_gets_two_quota_offers_of_a_category(spark, assigned):
+    """Three offers share categories in a chain: x and y meet in b, y and z in c."""
+    articles = spark.createDataFrame([("article",)], "cpn_nbr string")
+    tags = {"x": ["a", "b"], "y": ["b", "c"], "z": ["c"], "natural": ["a"]}
+    plan = quotas(spark, ("x", None, 1, 5, 9), ("y", None, 2, 5, 20), ("z", None, 3, 5, 7), ("natural", None, 4, 0, 1))
+    plan = plan.withColumn("categories", F.udf(lambda o: tags[o], "array<string>")("cpn_nbr"))
+    holds = assigned.withColumn("cpn_nbr", F.when(F.expr("member = 3 AND slot_nbr = 2"), "natural").otherwise(F.col("cpn_nbr")))
+    filled = L.fill_quotas(holds, eligible(spark, "x", "y", "z"), plan, articles, distinct_categories=True).collect()
+    by_member = {m: [r.cpn_nbr for r in filled if r.member == m and r.cpn_nbr in tags] for m in range(1, 21)}
+    for offers in by_member.values():
+        categories = [c for o in offers for c in tags[o]]
+        assert len(categories) == len(set(categories))
+    held = {o: sum(o in offers for offers in by_member.values()) for o in tags}
+    assert 5 <= held["x"] <= 9 and 5 <= held["y"] <= 18 and 5 <= held["z"] <= 7 and held["natural"] == 1
+    assert len(filled) == 40 and by_member[19] == by_member[20] == []
+
+
+def test_quotas_take_fallback_slots_first_and_leave_primary_ones_beyond_the_minimum(spark, assigned):
+    articles = spark.createDataFrame([("article",)], "cpn_nbr string")
+    plan = quotas(spark, ("x", None, 1, 18, 18), ("y", None, 2, 6, 18))
+    filled = L.fill_quotas(assigned, eligible(spark, "x", "y"), plan, articles)
+    assert rows(filled.groupBy("cpn_nbr", "pool_type", "method").count(), "cpn_nbr", "pool_type", "count") == [
+        ("article", "backfill", 2), ("article", "frontfill", 14), ("x", "backfill", 18), ("y", "frontfill", 6)
+    ]
+    assert filled.filter("method IS NOT NULL AND original_cpn_nbr <> 'article'").count() == 0
+
+
+def test_tables_written_do_not_grow_with_the_offers(spark, assigned, monkeypatch):
+    written = []
+    monkeypatch.setattr(L, "materialize", lambda df, real=L.materialize: written.append(1) or real(df))
+    articles, counts = spark.createDataFrame([("article",)], "cpn_nbr string"), []
+    for n in (2, 12):
+        names = [f"q{k}" for k in range(n)]
+        written.clear()
+        L.fill_quotas(assigned, eligible(spark, *names), quotas(spark, *[(o, None, k, 1, 1) for k, o in enumerate(names)]), articles)
+        counts.append(len(written))
+    assert counts[1] <= counts[0] + 2
+
+
+def test_twins_of_one_offer_share_its_slots(spark, assigned):
+    plan = quotas(spark, ("first", "article", 1, 0, 7), ("second", "article", 2, 0, None))
+    swapped = L.swap_equivalents(assigned, eligible(spark, "first", "second"), plan)
+    assert rows(swapped.groupBy("cpn_nbr").count(), "cpn_nbr", "count") == [("article", 22), ("first", 7), ("second", 11)]
+
+
 def test_twins_replace_their_equivalent_up_to_the_maximum(spark, assigned):
     swapped = L.swap_equivalents(assigned, eligible(spark, "twin"), quotas(spark, ("twin", "article", 1, 0, 7)))
     assert rows(swapped.groupBy("cpn_nbr", "method").count(), "cpn_nbr", "count") == [("article", 33), ("twin", 7)]
