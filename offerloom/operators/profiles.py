@@ -7,6 +7,8 @@ the facts, so per-category results and the rule tables are broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,33 +44,64 @@ def profile_population(lines: DataFrame, baskets: DataFrame, members: DataFrame,
     )
 
 
-def with_category(pop: DataFrame, items: DataFrame, level: str = "ah5_cd") -> DataFrame:
-    """Population lines with the current item version's category; lines without one drop out."""
-    return C.attach_item(pop, items, (level,)).filter(F.col(level).isNotNull())
-
-
 def in_period(as_of, days: int = 365, col: str = "purch_dt") -> Column:
     a = to_date_lit(as_of)
     return (F.col(col) > F.date_sub(a, days)) & (F.col(col) <= a)
 
 
-def category_metrics(pop: DataFrame, items: DataFrame, as_of="2019-06-29", level: str = "ah5_cd", days: int = 365) -> DataFrame:
-    """Members, trips, units, sales and ratios per category over the report period."""
-    period = pop.filter(in_period(as_of, days))
-    total = period.agg(F.count_distinct(SID).alias("_all"))
-    cat = with_category(period, items, level)
-    g = cat.groupBy(level).agg(
-        F.count_distinct(SID).alias("members"),
-        F.count_distinct(SID, "purch_dt").alias("trips"),
-        F.sum("qty_in_units").cast("bigint").alias("units"),
-        F.sum("extended_prc_amt").alias("sales"),
+#: Level of the rows of ``category_days`` that count every purchase, with or without category.
+ANY = "any"
+
+
+def category_days(pop: DataFrame, items: DataFrame, levels: Sequence[str] = ("ah5_cd",)) -> DataFrame:
+    """Units and sales per member, day and category, for all ``levels`` in one pass.
+
+    A level is a column of the current item version (``ah4_cd``, ``ah5_cd``,
+    ``article_nbr``, ``brand_name``); ``code`` is the category there.  Rows of
+    the level ``any`` hold all of a member's purchases of a day.  All profile
+    figures are sums over these rows, so none needs a distinct count.
+    """
+    lines = C.attach_item(pop, items, [c for c in levels if c != "article_nbr"])
+    if "brand_name" in levels:
+        lines = lines.withColumn("brand_name", F.upper(F.trim("brand_name")))
+    sets = [[SID, "purch_dt", *level] for level in [[], *([c] for c in levels)]]
+    totals = [F.sum("qty_in_units").alias("units"), F.sum("extended_prc_amt").alias("sales"), *(F.grouping(c).alias(f"_{c}") for c in levels)]
+    grouped = lines.groupingSets(sets, SID, "purch_dt", *levels).agg(*totals)
+    level = F.coalesce(*(F.when(F.col(f"_{c}") == 0, c) for c in levels), F.lit(ANY))
+    days = grouped.select(level.alias("level"), F.coalesce(*levels).alias("code"), SID, "purch_dt", "units", "sales")
+    return days.filter((F.col("level") == ANY) | (F.length("code") > 0))
+
+
+def _categories(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("level") != ANY)
+
+
+def _of_level(df: DataFrame, level: str) -> DataFrame:
+    """The rows of one level, with the code under the level's name."""
+    return df.filter(F.col("level") == level).select(F.col("code").alias(level), *[c for c in df.columns if c not in ("level", "code")])
+
+
+def category_activity(days: DataFrame, as_of="2019-06-29", period: int = 365) -> DataFrame:
+    """Members, trips, units, sales, their ratios and monthly reach per level and category over the report period."""
+    recent = days.filter(in_period(as_of, period))
+    per_member = recent.groupBy("level", "code", SID).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("units").alias("units"), F.sum("sales").alias("sales"), F.expr("bit_or(shiftleft(1, month(purch_dt)))").alias("_months")
     )
+    g = per_member.groupBy("level", "code").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum("trips").alias("trips"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("sales").alias("sales"),
+        *[F.count_if(F.col("_months").bitwiseAND(1 << m) > 0).alias(f"m{m}") for m in MONTHS],
+    )
+    everyone = g.filter(F.col("level") == ANY).agg(F.max("members").alias("_all"))
 
     def ratio(a, b):
         return F.try_divide(F.col(a).cast("double"), F.when(F.col(b) != 0, F.col(b)))
 
-    return g.crossJoin(F.broadcast(total)).select(
-        level,
+    return _categories(g).crossJoin(F.broadcast(everyone)).select(
+        "level",
+        "code",
         "members",
         "trips",
         "units",
@@ -79,20 +112,15 @@ def category_metrics(pop: DataFrame, items: DataFrame, as_of="2019-06-29", level
         ratio("sales", "members").alias("sales_per_member"),
         ratio("trips", "members").alias("trips_per_member"),
         ratio("members", "_all").alias("penetration"),
+        *[f"m{m}" for m in MONTHS],
     )
 
 
-def monthly_reach(pop: DataFrame, items: DataFrame, as_of="2019-06-29", level: str = "ah5_cd", days: int = 365) -> DataFrame:
-    """Distinct members per category and calendar month, as columns m1..m12."""
-    cat = with_category(pop.filter(in_period(as_of, days)), items, level)
-    wide = cat.withColumn("_m", F.month("purch_dt")).groupBy(level).pivot("_m", MONTHS).agg(F.count_distinct(SID))
-    return wide.select(level, *[F.coalesce(F.col(str(m)), F.lit(0)).cast("bigint").alias(f"m{m}") for m in MONTHS])
-
-
-def seasonality_index(pop: DataFrame, items: DataFrame, level: str = "ah5_cd") -> DataFrame:
-    """Units per day in each month over units per day in the year, using only
-    calendar years with data in both January and December."""
-    months = pop.select(F.year("purch_dt").alias("_y"), F.month("purch_dt").alias("_m")).distinct()
+def category_seasons(days: DataFrame) -> DataFrame:
+    """Units per day in each month over units per day in the year, per level
+    and category, using only calendar years with data in both January and
+    December."""
+    months = days.filter(F.col("level") == ANY).select(F.year("purch_dt").alias("_y"), F.month("purch_dt").alias("_m")).distinct()
     kept = months.groupBy("_y").agg(
         F.max(F.when(F.col("_m") == 1, 1).otherwise(0)).alias("_jan"), F.max(F.when(F.col("_m") == 12, 1).otherwise(0)).alias("_dec")
     ).filter((F.col("_jan") == 1) & (F.col("_dec") == 1)).select("_y")
@@ -100,53 +128,65 @@ def seasonality_index(pop: DataFrame, items: DataFrame, level: str = "ah5_cd") -
         "month", F.dayofmonth(F.last_day(F.make_date("_y", "month", F.lit(1)))).alias("_days")
     ).groupBy("month").agg(F.sum("_days").alias("_mdays"))
     year_days = month_days.agg(F.sum("_mdays").alias("_ydays"))
-    cat = with_category(pop, items, level).withColumn("_y", F.year("purch_dt")).join(F.broadcast(kept), "_y", "left_semi")
-    units = cat.groupBy(level, F.month("purch_dt").alias("month")).agg(F.sum("qty_in_units").alias("_u"))
-    cats = units.select(level).distinct()
+    cat = _categories(days).withColumn("_y", F.year("purch_dt")).join(F.broadcast(kept), "_y", "left_semi")
+    units = cat.groupBy("level", "code", F.month("purch_dt").alias("month")).agg(F.sum("units").alias("_u"))
+    cats = units.select("level", "code").distinct()
     grid = cats.crossJoin(F.broadcast(month_days)).crossJoin(F.broadcast(year_days))
-    grid = grid.join(units, [level, "month"], "left").withColumn("_u", F.coalesce("_u", F.lit(0)))
-    yearly = Window.partitionBy(level)
-    g = grid.withColumn("_yu", F.sum("_u").over(yearly))
+    grid = grid.join(units, ["level", "code", "month"], "left").withColumn("_u", F.coalesce("_u", F.lit(0)))
+    g = grid.withColumn("_yu", F.sum("_u").over(Window.partitionBy("level", "code")))
     month_rate = F.col("_u") / F.col("_mdays")
     year_rate = F.col("_yu") / F.col("_ydays")
-    return g.select(level, F.col("month").cast("int"), F.try_divide(month_rate, F.when(year_rate != 0, year_rate)).alias("season_index"))
+    return g.select("level", "code", F.col("month").cast("int"), F.try_divide(month_rate, F.when(year_rate != 0, year_rate)).alias("season_index"))
 
 
-def purchase_cycle(pop: DataFrame, items: DataFrame, level: str = "ah5_cd") -> DataFrame:
+def category_cycles(days: DataFrame) -> DataFrame:
     """Mean days between a member's purchase days in a category, pooled over
     members, and its index against the pooled mean gap between any trips.
 
     The pooled mean of consecutive gaps is (sum of last - first days) over
     (sum of days - 1), so no ordered window is needed.
     """
-    def pooled(df, keys):
-        days = df.select(*keys, SID, "purch_dt").distinct()
-        per = days.groupBy(*keys, SID).agg(
-            F.datediff(F.max("purch_dt"), F.min("purch_dt")).alias("_span"), (F.count(F.lit(1)) - 1).alias("_gaps")
-        )
-        return per.groupBy(*keys).agg(F.sum("_span").alias("_span"), F.sum("_gaps").alias("_gaps"))
-
-    trip = pooled(pop, []).select(F.try_divide(F.col("_span").cast("double"), F.when(F.col("_gaps") > 0, F.col("_gaps"))).alias("_trip_gap"))
-    cat = pooled(with_category(pop, items, level), [level]).select(
-        level, F.try_divide(F.col("_span").cast("double"), F.when(F.col("_gaps") > 0, F.col("_gaps"))).alias("cycle_days")
-    )
-    out = cat.crossJoin(F.broadcast(trip))
-    return out.select(
-        level,
-        "cycle_days",
-        F.try_divide(F.col("_trip_gap"), F.when(F.col("cycle_days") != 0, F.col("cycle_days"))).alias("cycle_index"),
+    per = days.groupBy("level", "code", SID).agg(F.datediff(F.max("purch_dt"), F.min("purch_dt")).alias("_span"), (F.count(F.lit(1)) - 1).alias("_gaps"))
+    pooled = per.groupBy("level", "code").agg(F.sum("_span").alias("_span"), F.sum("_gaps").alias("_gaps"))
+    pooled = pooled.select("level", "code", F.try_divide(F.col("_span").cast("double"), F.when(F.col("_gaps") > 0, F.col("_gaps"))).alias("cycle_days"))
+    trip = pooled.filter(F.col("level") == ANY).agg(F.max("cycle_days").alias("_trip_gap"))
+    return _categories(pooled).crossJoin(F.broadcast(trip)).select(
+        "level", "code", "cycle_days", F.try_divide(F.col("_trip_gap"), F.when(F.col("cycle_days") != 0, F.col("cycle_days"))).alias("cycle_index")
     )
 
 
-def bound_and_rescale(df: DataFrame, col: str, lo: float = 0.1, hi: float = 1.5, center: str = "mean") -> DataFrame:
+def category_metrics(pop: DataFrame, items: DataFrame, as_of="2019-06-29", level: str = "ah5_cd", days: int = 365) -> DataFrame:
+    """Members, trips, units, sales and ratios per category over the report period."""
+    found = category_activity(category_days(pop.filter(in_period(as_of, days)), items, (level,)), as_of, days)
+    return _of_level(found, level).drop(*[f"m{m}" for m in MONTHS])
+
+
+def monthly_reach(pop: DataFrame, items: DataFrame, as_of="2019-06-29", level: str = "ah5_cd", days: int = 365) -> DataFrame:
+    """Distinct members per category and calendar month, as columns m1..m12."""
+    found = category_activity(category_days(pop.filter(in_period(as_of, days)), items, (level,)), as_of, days)
+    return _of_level(found, level).select(level, *[f"m{m}" for m in MONTHS])
+
+
+def seasonality_index(pop: DataFrame, items: DataFrame, level: str = "ah5_cd") -> DataFrame:
+    """``category_seasons`` of one level."""
+    return _of_level(category_seasons(category_days(pop, items, (level,))), level)
+
+
+def purchase_cycle(pop: DataFrame, items: DataFrame, level: str = "ah5_cd") -> DataFrame:
+    """``category_cycles`` of one level."""
+    return _of_level(category_cycles(category_days(pop, items, (level,))), level)
+
+
+def bound_and_rescale(df: DataFrame, col: str, lo: float = 0.1, hi: float = 1.5, center: str = "mean", by: str | None = None) -> DataFrame:
     """Clamp ``col`` to [lo, hi] (nulls kept) and divide by the mean (or
-    median) of the clamped non-null values."""
+    median) of the clamped non-null values, of each value of ``by`` if given."""
     x = F.col(col)
     clamped = F.when(x.isNull(), F.lit(None).cast("double")).when(x < lo, F.lit(lo)).when(x > hi, F.lit(hi)).otherwise(x.cast("double"))
     out = df.withColumn("clamped", clamped)
     stat = F.avg("clamped") if center == "mean" else F.percentile_approx("clamped", 0.5, 100000)
-    c = out.agg(stat.alias("_center"))
-    return out.crossJoin(F.broadcast(c)).withColumn("scaled", F.try_divide(F.col("clamped"), F.col("_center"))).drop("_center")
+    c = out.groupBy(*([by] if by else [])).agg(stat.alias("_center"))
+    centred = out.join(c, by) if by else out.crossJoin(F.broadcast(c))
+    return centred.withColumn("scaled", F.try_divide(F.col("clamped"), F.col("_center"))).drop("_center")
 
 
 def rescale_by_median(df: DataFrame, col: str, lo: float = 0.05, hi: float = 1.75) -> DataFrame:
@@ -220,37 +260,46 @@ def inherit_exclusions(rules: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def category_exclusions(rules: DataFrame, items: DataFrame) -> DataFrame:
-    """Exclusion of each fine category from its own rules and those of its
-    coarse parents (the article level left out)."""
-    cats = C.latest_items(items).select("ah5_cd", "ah4_cd").filter(F.col("ah5_cd").isNotNull()).distinct()
+def category_exclusions(rules: DataFrame, items: DataFrame, level: str = "ah5_cd") -> DataFrame:
+    """Exclusion of each category from its own rules and, for fine ones, those
+    of their coarse parents (the article level left out)."""
+    types = {"ah5_cd": "AH5", "ah4_cd": "AH4"}
+    above = ["ah4_cd"] if level == "ah4_cd" else ["ah5_cd", "ah4_cd"]
+    cats = C.latest_items(items).select(*above).filter(F.col(level).isNotNull()).distinct()
     r = F.broadcast(_normalised_rules(rules))
-    keys = cats.select("ah5_cd", _rule_keys(("AH5", "ah5_cd"), ("AH4", "ah4_cd")).alias("_k")).select("ah5_cd", "_k._type", "_k._code").distinct()
-    matches = keys.join(r, ["_type", "_code"]).select("ah5_cd", "_type", "_io", "exclusion_type", "season_months").distinct()
-    decided = _decide(matches, "ah5_cd")
-    out = cats.select("ah5_cd").distinct().join(decided, "ah5_cd", "left")
-    return out.select(
-        "ah5_cd", "level", F.coalesce("excluded", F.lit(0)).cast("int").alias("excluded"), "exclusion_type", "season_months"
-    )
+    keys = cats.select(level, _rule_keys(*[(types[c], c) for c in above]).alias("_k")).select(level, "_k._type", "_k._code").distinct()
+    matches = keys.join(r, ["_type", "_code"]).select(level, "_type", "_io", "exclusion_type", "season_months").distinct()
+    decided = _decide(matches, level)
+    out = cats.select(level).distinct().join(decided, level, "left")
+    return out.select(level, "level", F.coalesce("excluded", F.lit(0)).cast("int").alias("excluded"), "exclusion_type", "season_months")
+
+
+#: Hierarchy levels that have profiles, with the column that describes a category.
+LEVELS = {"article_nbr": "article_desc", "ah5_cd": "ah5_desc", "ah4_cd": "ah4_desc", "brand_name": "brand_name"}
 
 
-def category_profile(lines: DataFrame, baskets: DataFrame, members: DataFrame, items: DataFrame, rules: DataFrame, as_of="2019-06-29", history_days: int = 5 * 365) -> DataFrame:
-    """One row per fine category: report-year metrics, monthly reach,
-    rescaled seasonality (12 columns), purchase cycle and inherited exclusion.
-    Seasonality and cycle use up to ``history_days`` of history."""
-    pop = profile_population(lines, baskets, members)
-    long_pop = pop.filter(in_period(as_of, history_days))
-    metrics = category_metrics(pop, items, as_of)
-    reach = monthly_reach(pop, items, as_of)
-    season = bound_and_rescale(seasonality_index(long_pop, items), "season_index")
-    season_wide = season.groupBy("ah5_cd").pivot("month", MONTHS).agg(F.first("scaled"))
-    season_wide = season_wide.select("ah5_cd", *[F.col(str(m)).alias(f"season_{m}") for m in MONTHS])
-    cycle = purchase_cycle(long_pop, items)
-    excl = category_exclusions(rules, items)
-    cats = C.latest_items(items).select("ah5_cd", "ah5_desc").filter(F.col("ah5_cd").isNotNull()).dropDuplicates(["ah5_cd"])
-    out = cats
-    for part in (metrics, reach, season_wide, cycle, excl.drop("level")):
-        out = out.join(part, "ah5_cd", "left")
+def category_profiles(days: DataFrame, rules: DataFrame, items: DataFrame, levels: Sequence[str] = tuple(LEVELS), as_of="2019-06-29") -> DataFrame:
+    """One row per level and category of the current items: report-year
+    metrics, monthly reach, rescaled seasonality (12 columns), purchase cycle
+    and inherited exclusion.
+
+    ``days`` are the ``category_days`` of these levels, written before.
+    Brands have no exclusion here, as ``brand_exclusions`` decides them.
+    """
+    season = bound_and_rescale(category_seasons(days), "season_index", by="level")
+    season = season.groupBy("level", "code").agg(*[F.max(F.when(F.col("month") == m, F.col("scaled"))).alias(f"season_{m}") for m in MONTHS])
+    current, names, excluded = C.latest_items(items).withColumn("brand_name", F.upper(F.trim("brand_name"))), None, None
+    for level in levels:
+        named = current.filter(F.length(level) > 0).groupBy(F.col(level).alias("code")).agg(F.min(LEVELS[level]).alias("description"))
+        named = named.select(F.lit(level).alias("level"), "code", "description")
+        names = named if names is None else names.unionByName(named)
+        if level != "brand_name":
+            own = inherit_exclusions(rules, items) if level == "article_nbr" else category_exclusions(rules, items, level)
+            own = own.select(F.lit(level).alias("level"), F.col(level).alias("code"), "excluded", "exclusion_type", F.col("season_months").cast("array<bigint>").alias("season_months"))
+            excluded = own if excluded is None else excluded.unionByName(own)
+    out = names
+    for part in (category_activity(days, as_of), season, category_cycles(days), *([] if excluded is None else [excluded])):
+        out = out.join(part, ["level", "code"], "left")
     return out
 
 

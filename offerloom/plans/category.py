@@ -1,9 +1,10 @@
-"""Category profile jobs at the fine-category level."""
+"""Category profile jobs, at the fine-category level unless their name says otherwise."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerloom.functions.ranking import materialize
 from offerloom.operators import profiles as P
 from offerloom.plans.context import Context
 
@@ -61,8 +62,21 @@ def brand_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     return P.brand_exclusions(t.item_master, t.basket_lines, t.category_rules)
 
 
+def profiles(c: Context, levels=tuple(P.LEVELS), history_days: int = 5 * 365) -> DataFrame:
+    """Profiles at all ``levels`` from one pass over the lines.
+
+    Seasonality and cycle use up to ``history_days`` of history."""
+    recent = population(c).filter(P.in_period(c.as_of, history_days))
+    days = materialize(P.category_days(recent, c.t.item_master, levels))
+    return P.category_profiles(days, c.t.category_rules, c.t.item_master, levels, c.as_of)
+
+
 def category_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per fine category."""
-    c = Context(spark, folder)
-    t = c.t
-    return P.category_profile(t.basket_lines, t.baskets, t.members, t.item_master, t.category_rules, c.as_of)
+    found = profiles(Context(spark, folder), ("ah5_cd",)).drop("level")
+    return found.withColumnsRenamed({"code": "ah5_cd", "description": "ah5_desc"})
+
+
+def category_profile_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per article, fine and coarse category, and brand."""
+    return profiles(Context(spark, folder))

@@ -46,14 +46,19 @@ class OfferInputs(Context):
     def product_trips(self) -> DataFrame:
         return O.member_product_trips(self.mlines, self.as_of)
 
+    @cached_property
+    def category_days(self) -> DataFrame:
+        """Purchases per member, day and fine category, written once: seasonality and cycle read them."""
+        return materialize(P.category_days(population(self), self.t.item_master))
+
     @cached_property
     def seasonality(self) -> DataFrame:
-        pop = population(self)
-        return P.bound_and_rescale(P.seasonality_index(pop, self.t.item_master), "season_index")
+        seasons = P.category_seasons(self.category_days).drop("level").withColumnRenamed("code", "ah5_cd")
+        return materialize(P.bound_and_rescale(seasons, "season_index"))
 
     @cached_property
     def cycle(self) -> DataFrame:
-        return P.purchase_cycle(population(self), self.t.item_master)
+        return materialize(P.category_cycles(self.category_days).drop("level").withColumnRenamed("code", "ah5_cd"))
 
     def affinity_to(self, catalog: DataFrame) -> DataFrame:
         """Member trips on the articles of the offers in ``catalog``, written once."""
