@@ -74,11 +74,13 @@ def roi_filter(pairs: DataFrame, cannibalization: float = 0.6, margin_rate: floa
     return out.withColumn("keep", F.when((F.col("extra_sales") >= min_sales) & (F.col("margin") >= min_margin), 1).otherwise(0))
 
 
-def layout_satisfied(fitted: DataFrame, slots: Sequence[int], out: str = "layout_ok") -> DataFrame:
-    """1 when the member has a primary pick in every named slot."""
-    need = len(set(slots))
-    hits = fitted.filter(F.col("slot").isin(*slots) & (F.col("is_fallback") == 0)).groupBy(SID).agg(F.count_distinct("slot").alias("_n"))
-    return hits.select(SID, F.when(F.col("_n") == need, 1).otherwise(0).alias(out))
+def layout_satisfied(fitted: DataFrame, slots: Sequence[int], members: DataFrame) -> DataFrame:
+    """How many of the named ``slots`` hold a primary pick, for each of
+    ``members`` and of those with fitted slots, and whether all do."""
+    primary = F.col("slot").isin(*slots) & (F.col("is_fallback") == 0)
+    rows = fitted.select(SID, F.when(primary, F.col("slot")).alias("_slot")).unionByName(members.select(SID, F.lit(None).cast("int").alias("_slot")))
+    counted = rows.groupBy(SID).agg(F.count_distinct("_slot").cast("int").alias("primary_picks"))
+    return counted.withColumn("satisfied", F.when(F.col("primary_picks") == len(set(slots)), 1).otherwise(0))
 
 
 def balance_keys(members: DataFrame, tenure_days: int = 150, deciles: int = 10, cap_pct: float = 0.99, recency_cap: int = 365) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +99,36 @@ def derived_predictors(rolling: DataFrame) -> DataFrame:
     )
 
 
+def public_holidays(years: DataFrame) -> DataFrame:
+    """Dates (``holiday``) of the public holidays of each ``year``.
+
+    Fixed ones on a Saturday are moved to Friday, those on a Sunday to Monday,
+    so the first of January may be observed in the year before.
+    """
+    day = lambda month, date: F.make_date("year", F.lit(month), F.lit(date))
+    fixed = [day(1, 1), day(7, 4), day(11, 11), day(12, 25)]
+    observed = [F.when(F.dayofweek(d) == 7, F.date_sub(d, 1)).when(F.dayofweek(d) == 1, F.date_add(d, 1)).otherwise(d) for d in fixed]
+    nth = lambda month, weekday, n: F.date_add(F.next_day(F.date_sub(day(month, 1), 1), weekday), 7 * (n - 1))
+    moving = [nth(1, "Mon", 3), nth(2, "Mon", 3), F.next_day(F.date_sub(day(6, 1), 8), "Mon"), nth(9, "Mon", 1), nth(10, "Mon", 2), nth(11, "Thu", 4)]
+    return years.select(F.explode(F.array(*observed, *moving)).alias("holiday"))
+
+
+def holiday_weeks(weeks: DataFrame, first_day: int = 35, last_day: int = 62) -> DataFrame:
+    """Whether a public holiday lies in each week's mail window, from
+    ``first_day`` to ``last_day`` after its ``week_end``; with their number and
+    the earliest.
+
+    Each holiday is dealt to the few weeks whose window holds it, so weeks and
+    holidays meet by an equal key.
+    """
+    weeks = weeks.select("week_end").distinct()
+    years = weeks.select(F.explode(F.sequence(F.year(F.date_add("week_end", first_day)), F.year(F.date_add("week_end", last_day)) + 1)).alias("year")).distinct()
+    seen_from = F.explode(F.sequence(F.date_sub("holiday", last_day), F.date_sub("holiday", first_day)))
+    seen = public_holidays(years).select("holiday", seen_from.alias("week_end"))
+    found = weeks.join(seen, "week_end", "left").groupBy("week_end").agg(F.count("holiday").cast("int").alias("holidays"), F.min("holiday").alias("first_holiday"))
+    return found.select("week_end", F.when(F.col("holidays") > 0, 1).otherwise(0).alias("holiday"), "holidays", "first_holiday")
+
+
 def _decision_week(col: Column) -> Column:
     """Latest Saturday on or before the date."""
     return F.next_day(F.date_sub(col, 7), "Sat")
@@ -200,29 +230,36 @@ def score_spend(model: PipelineModel, df: DataFrame, min_probability: float = 0.
     return out.withColumn("predicted_spend", F.when(F.col("probability") <= min_probability, 0.0).otherwise(F.col("prediction")))
 
 
-def tune_propensity(train: DataFrame, grid: dict | None = None, seed: int = 42, numeric=NUMERIC, categorical=CATEGORICAL) -> DataFrame:
-    """Validation AUC for every combination of trees, depth, feature share and
-    leaf size (train/validation split)."""
+def member_folds(df: DataFrame, folds: int, seed: int = 42) -> DataFrame:
+    """Add ``fold`` (0 to ``folds`` - 1), the same for all rows of a member."""
+    return df.withColumn("fold", F.floor(seeded_unit_hash(F.col(SID), seed) * folds).cast("int"))
+
+
+def tune_propensity(train: DataFrame, grid: dict | None = None, folds: int = 3, seed: int = 42, numeric=NUMERIC, categorical=CATEGORICAL) -> DataFrame:
+    """Mean validation AUC, and its deviation, for every combination of trees,
+    depth, feature share and leaf size.
+
+    A member's snapshots of several campaigns are much alike, so
+    cross-validation keeps all rows of a member in one fold.
+    """
     rf = RandomForestClassifier(labelCol="visit", featuresCol="features", seed=seed)
     grid = grid or {"numTrees": [20, 50], "maxDepth": [4, 8], "featureSubsetStrategy": ["sqrt", "0.5"], "minInstancesPerNode": [1, 20]}
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(rf.getParam(name), values)
     params = builder.build()
-    tvs = TrainValidationSplit(
+    validator = CrossValidator(
         estimator=Pipeline(stages=[*feature_pipeline(numeric, categorical), rf]),
         estimatorParamMaps=params,
         evaluator=BinaryClassificationEvaluator(labelCol="visit", rawPredictionCol="rawPrediction", metricName="areaUnderROC"),
-        trainRatio=0.8,
-        seed=seed,
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=2,
     )
-    model = tvs.fit(train.fillna(0, list(numeric)))
-    spark = train.sparkSession
-    rows = []
-    for pm, metric in zip(params, model.validationMetrics):
-        rows.append(tuple([str(pm[rf.getParam(n)]) for n in grid] + [float(metric)]))
-    schema = ", ".join([f"{n} string" for n in grid] + ["validation_auc double"])
-    return spark.createDataFrame(rows, schema)
+    model = validator.fit(member_folds(train.fillna(0, list(numeric)), folds, seed))
+    rows = [(*[str(pm[rf.getParam(n)]) for n in grid], float(auc), float(spread)) for pm, auc, spread in zip(params, model.avgMetrics, model.stdMetrics)]
+    schema = ", ".join([f"{n} string" for n in grid] + ["validation_auc double", "auc_deviation double"])
+    return train.sparkSession.createDataFrame(rows, schema)
 
 
 def auc_with_ties(df: DataFrame, score: str = "probability", label: str = "visit") -> DataFrame:

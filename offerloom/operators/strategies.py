@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.hashing import sha_hex
-from offerloom.functions.ranking import top_k
+from offerloom.functions.ranking import materialize, top_k
 from offerloom.operators.offers import broadcast_to_all
 
 SID = "mbrshp_sid"
@@ -72,12 +72,11 @@ def rank_by_score(c: DataFrame, k: int = 5, category: str = "category", within:
     return ranked.select(SID, F.col("rank").cast("int"), "cpn_nbr", "score")
 
 
-def rank_matching_score(picks: DataFrame, c: DataFrame, k: int, seed: int = 42) -> DataFrame:
-    """Keep picks whose rank equals their rank in the unrestricted score
-    order, renumbered 1..k."""
-    full = rank_by_score(c, k=10**6, within=None, per_category=10**6, seed=seed).select(SID, "cpn_nbr", F.col("rank").alias("_full"))
-    kept = picks.join(full, [SID, "cpn_nbr"]).filter(F.col("rank") == F.col("_full"))
-    return top_k(kept, SID, [F.col("rank")], k, "_r").select(SID, F.col("_r").cast("int").alias("rank"), "cpn_nbr")
+def rank_matching_score(picks: DataFrame, full: DataFrame) -> DataFrame:
+    """Keep the picks that hold the same rank in the ``full`` order, renumbered without gaps."""
+    kept = picks.join(full.select(SID, "cpn_nbr", F.col("rank").alias("_full")), [SID, "cpn_nbr"]).filter(F.col("rank") == F.col("_full"))
+    order = Window.partitionBy(SID).orderBy("_full")
+    return kept.select(SID, F.row_number().over(order).alias("rank"), "cpn_nbr")
 
 
 def waterfall(outputs: Sequence[tuple[str, DataFrame]], k: int) -> DataFrame:
@@ -102,9 +101,28 @@ def compose(df: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
     return df
 
 
-def rank_by_sql(spark: SparkSession, c: DataFrame, query: str) -> DataFrame:
-    """The caller's SQL over the candidates (``{c}`` names the candidate table)."""
-    return spark.sql(query, c=c)
+class InvalidRanking(ValueError):
+    """Raised when a ranking lacks columns or repeats a rank or an offer."""
+
+
+def rank_by_sql(c: DataFrame, query: str) -> DataFrame:
+    """A ranking by the caller's SQL over the table ``candidates``.
+
+    The query returns mbrshp_sid, cpn_nbr and rank; further columns are
+    dropped.  A result in which a column is missing, a value is null, or a
+    member has a rank or an offer twice is refused.
+    """
+    text = query.replace("{", "{{").replace("}", "}}")  # braces of the caller are not places for arguments
+    found = c.sparkSession.sql(f"WITH candidates AS (SELECT * FROM {{c}}) SELECT * FROM ({text})", c=c)
+    missing = {SID, "rank", "cpn_nbr"} - set(found.columns)
+    if missing:
+        raise InvalidRanking(f"the query returns no {', '.join(sorted(missing))}")
+    found = materialize(found.select(SID, F.col("rank").cast("int"), "cpn_nbr"))
+    per = found.groupBy(SID).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("rank").alias("ranks"), F.count_distinct("cpn_nbr").alias("offers"))
+    wrong = per.filter(F.col(SID).isNull() | (F.col("n") > F.col("ranks")) | (F.col("n") > F.col("offers"))).first()
+    if wrong:
+        raise InvalidRanking(f"member {wrong[SID]} has {wrong.n} rows with {wrong.ranks} ranks and {wrong.offers} offers")
+    return found
 
 
 def rank_score_then_popular(c: DataFrame, members: DataFrame, k: int, seed: int = 42) -> DataFrame:

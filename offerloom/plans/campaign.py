@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.joins import attach_source
 from offerloom.functions.ranking import materialize
 from offerloom.functions.text import norm_flag
 from offerloom.operators import audit as A
@@ -275,6 +276,14 @@ def lapsed_quota_fill(spark: SparkSession, folder: str, experiment: int = EXPERI
     return L.fill_quotas(assigned, eligible, quotas, arts)
 
 
+def attach_member_source(spark: SparkSession, folder: str, experiment: int = EXPERIMENT) -> DataFrame:
+    """Assigned slots with their member's census tract and lifestyle group."""
+    t = Context(spark, folder).t
+    assigned = t.past_assignments.filter(F.col("experiment_id") == experiment).dropDuplicates().select("member", "slot_nbr", "cpn_nbr")
+    tracts = t.member_tracts.select(SID, "tract_cd", "cluster", "update_dt")
+    return attach_source(assigned, tracts, {"member": SID}, ["tract_cd", "cluster", "update_dt"], {"cluster": 0})
+
+
 def quota_offer_plan(spark: SparkSession, folder: str, experiment: int = EXPERIMENT) -> DataFrame:
     """Distribute the quota offers planned for an experiment to lapsed members
     so that nobody gets two offers of one category.

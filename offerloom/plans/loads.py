@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerloom.functions.dates import to_date_lit, week_end
 from offerloom.functions.ranking import materialize
@@ -93,3 +94,16 @@ def weekly_feed_load(spark: SparkSession, folder: str, out: str | None = None, r
         )
         counts = count if counts is None else counts.unionByName(count)
     return counts
+
+
+def load_delimited_feed(spark: SparkSession, pattern: str, schema: T.StructType, key: str, run_date: str = RUN_DATE, max_age_days: int = 7, out: str | None = None) -> DataFrame:
+    """Load the newest dated delivery of a delimited text feed.
+
+    Good records go to ``<out>/loaded`` in typed columns, broken ones to
+    ``<out>/broken`` with their key and full text.  Returns both as one table.
+    """
+    out = out or scratch_path(spark, "delimited_feed")
+    records = materialize(feeds.read_delimited(spark, feeds.latest_dated_files(spark, pattern, run_date, max_age_days), schema, key))
+    feeds.write_table(records.filter(F.col("broken") == 0).drop("broken", "raw"), f"{out}/loaded", mode="overwrite")
+    feeds.write_table(records.filter(F.col("broken") == 1).select(key, "raw"), f"{out}/broken", mode="overwrite")
+    return records

@@ -12,6 +12,7 @@ from offerloom.operators import features as MF
 from offerloom.operators import profiles as P
 from offerloom.operators import propensity as PM
 from offerloom.operators import recommend as R
+from offerloom.functions.dates import week_end
 from offerloom.functions.ranking import materialize
 from offerloom.plans.category import population
 from offerloom.plans.context import EXPERIMENT, SEED, Context, scratch_path
@@ -218,6 +219,12 @@ def spend_model(spark: SparkSession, folder: str) -> DataFrame:
     return PM.score_spend(model, test).select("experiment_id", SID, "predicted_spend")
 
 
+def holiday_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a campaign decided in a week will be in the mail over a public holiday."""
+    baskets = Context(spark, folder).t.baskets
+    return PM.holiday_weeks(baskets.select(week_end("purch_dt").alias("week_end")))
+
+
 def tune_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Validation AUC over a grid of forest settings."""
     c = ModelInputs(spark, folder)

@@ -10,6 +10,7 @@ checks then report columns that cast to all nulls.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ def _try_cast(col: str, dtype: T.DataType):
         return F.col(col)
     if isinstance(dtype, T.DateType):
         return F.coalesce(
-            F.try_to_date(F.trim(F.col(col)), F.lit("yyyy-MM-dd")),
-            F.try_to_date(F.trim(F.col(col)), F.lit("yyyyMMdd")),
+            F.try_to_date(F.trim(F.col(col)), "yyyy-MM-dd"),
+            F.try_to_date(F.trim(F.col(col)), "yyyyMMdd"),
         )
     return F.trim(F.col(col)).try_cast(dtype)
 
@@ -158,22 +159,46 @@ def require_fresh(status: DataFrame, name: str = "feed") -> None:
         raise StaleFeedError(f"{name}: no delivery fresh enough ({row})")
 
 
-def latest_dated_file(spark: SparkSession, pattern: str, run_date, max_age_days: int = 7) -> str:
-    """Path of the newest delivery file matching ``pattern`` whose name carries a
-    ``yyyyMMdd`` date on or before ``run_date``; raises when missing or stale."""
-    listing = spark.read.format("binaryFile").load(pattern).select("path")
-    dated = listing.select(
-        "path",
-        F.try_to_date(F.regexp_extract("path", r"(\d{8})", 1), F.lit("yyyyMMdd")).alias("feed_dt"),
-    ).filter(F.col("feed_dt").isNotNull())
-    r = to_date_lit(run_date)
-    best = dated.filter(F.col("feed_dt") <= r).orderBy(F.col("feed_dt").desc(), F.col("path")).first()
+def latest_dated_files(spark: SparkSession, pattern: str, run_date, max_age_days: int = 7) -> list[str]:
+    """Paths of the newest delivery among the files that match ``pattern``.
+
+    A delivery is all files with the same date, written yyyyMMdd after ``_``,
+    ``-`` or ``.`` in the name of the file or of a folder above it.  Those
+    after ``run_date`` are ignored.  Stops when there is none, or when the
+    newest is more than ``max_age_days`` old.  Only the listing is read.
+    """
+    dated = F.try_to_date(F.regexp_extract("path", r"[_.-](\d{8})(?=[/._]|$)", 1), "yyyyMMdd")
+    listed = spark.read.format("binaryFile").load(pattern).select("path", dated.alias("date")).filter(F.col("date") <= to_date_lit(run_date))
+    best = listed.groupBy("date").agg(F.collect_list("path").alias("paths")).orderBy(F.desc("date")).first()
     if best is None:
         raise StaleFeedError(f"no delivery matching {pattern}")
-    age = (as_date(run_date) - best["feed_dt"]).days
+    age = (as_date(run_date) - best["date"]).days
     if age > max_age_days:
-        raise StaleFeedError(f"newest delivery {best['path']} is {age} days old")
-    return best["path"]
+        raise StaleFeedError(f"the newest delivery matching {pattern} is {age} days old")
+    return sorted(best["paths"])
+
+
+#: What Spark calls a field without any text; not a text that a feed could hold.
+NO_FIELD = "\x00null\x00"
+#: How delimited feeds are written and read, so that every text survives: quotes are doubled, and only an unquoted empty field is null.
+DELIMITED = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd"}
+
+
+def read_delimited(spark: SparkSession, paths: Sequence[str], schema: T.StructType, key: str, sep: str = "|") -> DataFrame:
+    """Records of delimited text files with a header, in the types of ``schema``.
+
+    Texts may hold line breaks, separators and quotes, if quoted.  A record
+    whose values don't fit their types, or that has too few or too many
+    fields, is broken: ``broken`` is 1, ``raw`` holds the record's full text,
+    and all columns but ``key`` are null.  Every record gives one row.  A file
+    is read by one task, as a line break may lie within a record.
+    """
+    full = T.StructType([*schema.fields, T.StructField("raw", T.StringType())])
+    reader = spark.read.schema(full).options(**DELIMITED, sep=sep, header="true", enforceSchema="false", multiLine="true", mode="PERMISSIVE", nullValue=NO_FIELD, emptyValue="")
+    rows = reader.option("columnNameOfCorruptRecord", "raw").csv(list(paths))
+    good = F.col("raw").isNull()
+    columns = [F.col(c) if c == key else F.when(good, F.col(c)).alias(c) for c in schema.names]
+    return rows.select(*columns, F.when(good, 0).otherwise(1).alias("broken"), "raw")
 
 
 def read_snapshot(df: DataFrame, as_of, date_col: str = "purch_dt") -> DataFrame:
