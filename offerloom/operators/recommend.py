@@ -194,6 +194,25 @@ def reweight_scores(scored: DataFrame, profile: DataFrame, weights: dict[str, fl
     return s.withColumn("prediction_v2", F.col("prediction") * (1 + reg * rel)).drop("_season", "_cycle", "_bm")
 
 
+def combine_levels(slates: dict[str, DataFrame], profiles: DataFrame, month: int, weights: dict[str, float] | None = None, reg: float = 1.5) -> DataFrame:
+    """One score table over several category levels.
+
+    ``slates`` maps a level's name to its scored member-category pairs, with
+    the category in ``ah5_cd`` whatever the level; ``profiles`` holds (level,
+    code, season_1.., cycle_index).  Scores are weighted by season and cycle,
+    boosted by the member's own trips, and scaled to 0..1 over the member's
+    categories of a level.
+    """
+    out = None
+    for level, slate in slates.items():
+        own = profiles.filter(F.col("level") == level).select(F.col("code").alias(CAT), F.col(f"season_{month}").alias("season"), "cycle_index")
+        scored = reweight_scores(slate, own, weights or {"season": 0.8, "cycle": 0.2}, reg)
+        scored = scale_by_group(scored, "prediction_v2", SID, "minmax", "scaled")
+        part = scored.select(SID, F.lit(level).alias("level"), F.col(CAT).alias("code"), F.col("prediction").alias("score"), F.col("prediction_v2").alias("score_v2"), "scaled")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p_cap: float = 0.95, max_trips: int = 100) -> DataFrame:
     """Hook (bought often) or stretch (to grow) per member-category pair.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.joins import attach_source
@@ -204,8 +204,9 @@ def measurement_tables(spark: SparkSession, folder: str, experiment: int = EXPER
     pa = c.t.past_assignments
     members = pa.filter(F.col("experiment_id") == experiment).select(F.col("member").alias(SID)).distinct()
     deciles = E.with_groups(members.join(scores, SID, "left").fillna({"score": 0.0}), [F.col("score").desc(), F.col(SID)], 10, "decile")
-    layouts = materialize(campaign_assignment(spark, folder))
-    last_cell = pa.filter(F.col("experiment_id") == experiment).agg(F.max("cell_id")).first()[0]
+    cells = pa.filter(F.col("experiment_id") == experiment).select(F.col("member").alias(SID), "cell_id").distinct()
+    layouts = materialize(fitted_layouts(OfferInputs(spark, folder, experiment=experiment), cells))
+    last_cell = cells.agg(F.max("cell_id")).first()[0]
     forced = [] if last_cell is None else [last_cell]
     tables = L.measurement_tables(pa, c.t.members, layouts, experiment, forced_cells=forced, deciles=deciles)
     out = out or scratch_path(spark, "measurement")
@@ -331,47 +332,95 @@ def ranked_picks(c: OfferInputs, members: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+SLOTS = 8
 #: For each layout its slot groups: name, slots, ranking of the first picks and of the fallback.
 LAYOUTS = {
-    "L_BOUGHT": (("article", 3, "bought", "popular"), ("basket", 1, "tier", "top_tier"), ("category", 1, "category", "popular")),
-    "L_SCORED": (("category", 2, "category", "popular"), ("article", 2, "scored", "popular"), ("basket", 1, "tier", "top_tier")),
+    "L_BOUGHT": (("article", 4, "bought", "popular"), ("basket", 1, "tier", "top_tier"), ("category", 2, "category", "popular")),
+    "L_SCORED": (("category", 3, "category", "popular"), ("article", 3, "scored", "popular"), ("basket", 1, "tier", "top_tier")),
 }
+#: The layout of control members, who get no offers.
+CONTROL_LAYOUT = "L_CONTROL"
 
 
-def campaign_assignment(spark: SparkSession, folder: str, experiment: int = 9009) -> DataFrame:
-    """End to end: assign active members to cells and fill the slots of every
-    layout for every member from ranked offers, with fallbacks.
+def own_layouts(cells: DataFrame) -> DataFrame:
+    """Layout (``own``) of each cell: none for the first, which is the control, then all layouts in turn."""
+    place = F.row_number().over(Window.orderBy("cell_id")) - 1  # one row a cell
+    turn = F.get(F.array(*map(F.lit, LAYOUTS)), (place - 1) % len(LAYOUTS))
+    return cells.select("cell_id").distinct().select("cell_id", F.when(place == 0, CONTROL_LAYOUT).otherwise(turn).alias("own"))
+
+
+def fitted_layouts(c: OfferInputs, cells: DataFrame) -> DataFrame:
+    """The slots of every layout for all members of ``cells`` (member, cell).
 
-    The test cells have different layouts.  ``chosen`` is 1 for the slots of
-    the member's own layout and 0 for what another layout would have given
-    them; control members have no own layout.
+    Slots that a layout's own rankings leave open are filled from all kept
+    offers in one repeatable order; what is still open is an empty slot.
+    ``chosen`` is 1 for the slots of the member's own layout and 0 for what
+    another layout would have given them.
     """
-    c = OfferInputs(spark, folder)
-    cells = assign_cells(spark, folder, experiment)
+    cells = materialize(cells.select(SID, "cell_id"))
     picks = ranked_picks(c, cells.select(SID))
+    picks["any"] = S.random_offer_order(cells.select(SID), c.experiment_offers(kept_only=True), 4 * SLOTS, SEED)
     fitted = None
     for construct, groups in LAYOUTS.items():
+        sources = [(name, pool, source) for name, _, first, fallback in groups for pool, source in (("primary", first), ("fallback", fallback))]
         ranked = None
-        for name, _, first, fallback in groups:
-            for pool, source in (("primary", first), ("fallback", fallback)):
-                part = picks[source].select(SID, "rank", "cpn_nbr", F.lit(name).alias("group"), F.lit(pool).alias("pool"))
-                ranked = part if ranked is None else ranked.unionByName(part)
-        slots = L.fit_layout(ranked, [L.SlotGroup(name, size) for name, size, _, _ in groups]).withColumn("construct", F.lit(construct))
+        for name, pool, source in [*sources, ("rest", "fallback", "any")]:
+            part = picks[source].select(SID, "rank", "cpn_nbr", F.lit(name).alias("group"), F.lit(pool).alias("pool"))
+            ranked = part if ranked is None else ranked.unionByName(part)
+        slots = L.fit_layout(ranked, [*(L.SlotGroup(name, size) for name, size, _, _ in groups), L.SlotGroup("rest", SLOTS)])
+        slots = slots.withColumn("construct", F.lit(construct))
         fitted = slots if fitted is None else fitted.unionByName(slots)
-    base = experiment * 10
-    own = F.when(F.col("cell_id") == base + 2, "L_BOUGHT").when(F.col("cell_id") == base + 3, "L_SCORED")
-    return cells.join(fitted, SID).select(
+    names = [*LAYOUTS, CONTROL_LAYOUT]
+    places = cells.join(F.broadcast(own_layouts(cells)), "cell_id").select("*", F.explode(F.array(*map(F.lit, names))).alias("construct"))
+    places = places.filter((F.col("construct") != CONTROL_LAYOUT) | (F.col("own") == CONTROL_LAYOUT))
+    places = places.select("*", F.explode(F.sequence(F.lit(1), F.lit(SLOTS))).alias("slot"))
+    return places.join(fitted, [SID, "construct", "slot"], "left").select(
         F.col(SID).alias("member"),
-        F.lit(experiment).cast("bigint").alias("experiment_id"),
         "cell_id",
         F.col("slot").cast("bigint").alias("slot_nbr"),
         "construct",
         "cpn_nbr",
-        F.when(F.col("is_fallback") == 1, "backfill").otherwise("frontfill").alias("pool_type"),
-        F.when(F.col("construct") == own, 1).otherwise(0).alias("chosen"),
+        F.when(F.col("is_fallback") == 1, "backfill").when(F.col("is_fallback") == 0, "frontfill").alias("pool_type"),
+        F.when(F.col("construct") == F.col("own"), 1).otherwise(0).alias("chosen"),
     )
 
 
+def campaign_assignment(spark: SparkSession, folder: str, experiment: int = 9009) -> DataFrame:
+    """End to end: assign active members to cells and fill the slots of every
+    layout for every member from ranked offers, with fallbacks.
+
+    The test cells have different layouts; control members have one without
+    offers.  ``chosen`` tells a member's own slots from those that another
+    layout would have given them.
+    """
+    fitted = fitted_layouts(OfferInputs(spark, folder), assign_cells(spark, folder, experiment))
+    return fitted.select("member", F.lit(experiment).cast("bigint").alias("experiment_id"), *[c for c in fitted.columns if c != "member"])
+
+
+def campaign_delivery(spark: SparkSession, folder: str, placeholder: str | None = None, out: str | None = None) -> DataFrame:
+    """Write what each mailed member of a new campaign gets: offers from the
+    highest saving to the lowest, then one message.
+
+    ``placeholder`` is an offer that only keeps a place free (default: the
+    first of the experiment); its slot is delivered empty.
+    """
+    c = OfferInputs(spark, folder)
+    mailed = circulation_selection(spark, folder).filter(F.col("mail_flag") == 1).select(SID).distinct()
+    slots = campaign_assignment(spark, folder).filter(F.col("chosen") == 1).withColumnRenamed("member", SID).join(mailed, SID, "left_semi")
+    if placeholder is None:
+        placeholder = c.experiment_offers().agg(F.min("cpn_nbr")).first()[0]
+    savings = c.offers.groupBy("cpn_nbr").agg(F.max("cpn_dollar_off").alias("_saving"))
+    slots = slots.select(SID, F.col("slot_nbr").cast("int").alias("old_slot"), "cpn_nbr").join(savings, "cpn_nbr", "left").withColumn("slot", F.col("old_slot"))
+    printed = L.reorder_slots(slots, sort_by=[F.col("_saving").desc_nulls_last()], blank=[placeholder] if placeholder else [])
+    flags = MF.member_flags(c.t.members, c.t.baskets)
+    message = F.when(F.col("trial") == 1, "TRIAL").when(F.col("fee_tier") == "premium", "PREMIUM").otherwise("THANKS")
+    printed = printed.select(SID, F.col("slot").alias("slot_nbr"), F.lit("offer").alias("kind"), F.col("cpn_nbr").alias("content"), "old_slot")
+    delivered = L.append_content_slot(materialize(printed), flags.select(SID, message.alias("content")), SLOTS + 1)
+    out = out or scratch_path(spark, "delivery")
+    feeds.write_table(delivered, out, mode="overwrite")
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- audit
 
 

@@ -19,7 +19,7 @@ def jobs() -> dict[str, Job]:
     for mod in _MODULES:
         for name, fn in vars(mod).items():
             if callable(fn) and getattr(fn, "__module__", None) == mod.__name__ and not name.startswith("_"):
-                if name in ("population", "profiles", "member_keys", "trip_share", "design_cells", "daily_line_sales", "load_if_fresh", "upsert_assignment_history", "ranked_picks", "require_schema", "load_delimited_feed", "with_reason"):
+                if name in ("population", "profiles", "own_layouts", "fitted_layouts", "member_keys", "trip_share", "design_cells", "daily_line_sales", "load_if_fresh", "upsert_assignment_history", "ranked_picks", "require_schema", "load_delimited_feed", "with_reason"):
                     continue
                 out[name] = fn
     return out

@@ -23,6 +23,8 @@ FEEDS = {
     "coupon_clips": (schemas.COUPON_CLIPS, "event_ts", "loyalty_nbr"),
 }
 CARD_DIGITS = 11
+#: Most days between the events of feeds that are known by these only: certificates are issued once a year, mailings go out by season.
+LONGER_AGES = {"awards": 366, "email_events": 100, "coupon_clips": 31}
 
 
 class SchemaError(RuntimeError):
@@ -37,6 +39,19 @@ def require_schema(df: DataFrame, ddl: str, name: str) -> None:
         raise SchemaError(f"{name}: missing or of another type: {', '.join(wrong)}")
 
 
+def delivery_dates(name: str, df: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The dates (``feed_dt``) that tell how new a feed is: those of delivery, or else of its events.
+
+    Payments have no date of their own and take that of their basket.
+    """
+    if "feed_dt" in df.columns:
+        return df.select("feed_dt")
+    date = FEEDS[name][1]
+    if date not in df.columns:
+        return baskets.join(df.select("purch_hdr_id"), "purch_hdr_id", "left_semi").select(F.col(date).alias("feed_dt"))
+    return df.select(F.to_date(date).alias("feed_dt"))
+
+
 def with_reason(name: str, rows: DataFrame, baskets: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct ``rows`` of a feed with their week and, if they can't be loaded, the ``reason``.
 
@@ -73,20 +88,21 @@ def weekly_feed_load(spark: SparkSession, folder: str, out: str | None = None, r
 
     Nothing is written if a feed is missing or stale or its columns differ
     from those declared.  Good rows go to ``<out>/<feed>``, the others with
-    their reason to ``<out>/<feed>_rejected``; a rerun replaces both.
+    their reason to ``<out>/<feed>_rejected``; a rerun replaces both, weeks that
+    have no rows any more included.
     """
     t = Context(spark, folder).t
     tables = {name: t.table(name) for name in FEEDS}
     for name, df in tables.items():
         require_schema(df, FEEDS[name][0], name)
-        if "feed_dt" in df.columns:
-            feeds.require_fresh(feeds.latest_delivery(df.select("feed_dt"), run_date, max_age_days), name)
+        dates, oldest = delivery_dates(name, df, t.baskets), max(max_age_days, LONGER_AGES.get(name, 0))
+        feeds.require_fresh(feeds.latest_delivery(dates, run_date, oldest), name)
     out = out or scratch_path(spark, "weekly_load")
     counts = None
     for name, df in tables.items():
         rows = materialize(with_reason(name, df.dropDuplicates(), t.baskets, t.members))
         good = F.col("reason").isNull()
-        feeds.write_table(rows.filter(good).drop("reason"), f"{out}/{name}", partition_by="week_end", mode="overwrite")
+        feeds.write_table(rows.filter(good).drop("reason"), f"{out}/{name}", partition_by="week_end", mode="overwrite", whole_table=True)
         feeds.write_table(rows.filter(~good), f"{out}/{name}_rejected", mode="overwrite")
         loaded = rows.agg(F.count_if(~good).alias("rejected"), F.count_if(good).alias("rows_written"))
         count = df.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(loaded).select(

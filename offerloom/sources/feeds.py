@@ -88,12 +88,14 @@ def write_table(
     single_file: bool = False,
     archive_date: _dt.date | None = None,
     csv_sep: str = "|",
+    whole_table: bool = False,
 ) -> list[str]:
     """Write ``df`` as Parquet, delimited text, or both.
 
     The default mode refuses to overwrite an existing table; pass
     ``mode="overwrite"`` to force.  Partitioned writes use dynamic partition
-    overwrite so only the partitions present in ``df`` are replaced.
+    overwrite so only the partitions present in ``df`` are replaced, unless
+    ``df`` is the ``whole_table``.
     ``single_file`` gives one output file (only for small results such
     as a mail file).  With ``archive_date`` a dated copy is written beside
     the table.  Returns the written paths.
@@ -112,7 +114,7 @@ def write_table(
             dest = target if len(formats) == 1 else f"{target.rstrip('/')}/{fmt}"
             writer = out.write.mode(mode)
             if partition_by:
-                writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+                writer = writer.option("partitionOverwriteMode", "static" if whole_table else "dynamic").partitionBy(*partition_by)
             if fmt == "parquet":
                 writer.parquet(dest)
             elif fmt == "csv":

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.plans.conformed import upsert_assignment_history
-from offerloom.plans.loads import SchemaError, require_schema, weekly_feed_load
+from offerloom.plans.loads import FEEDS, SchemaError, require_schema, weekly_feed_load
 from offerloom.plans.quality import control_totals_by_key
 from offerloom.sources.feeds import StaleFeedError
 from offerloom.streaming.deliveries import merge_batch, read_merged
@@ -46,6 +46,39 @@ def test_weekly_load_counts_every_row_and_can_be_repeated(spark, sf01, tmp_path)
         require_schema(spark.range(1), "id long, name string", "feed")
 
 
+@pytest.fixture(scope="module")
+def feeds_folder(spark, sf001, tmp_path_factory):
+    """Writes all feeds to a new folder, some of them changed."""
+
+    def make(**changed):
+        folder = str(tmp_path_factory.mktemp("feeds"))
+        for name in [*FEEDS, "members"]:
+            df = spark.read.parquet(f"{sf001}/{name}.parquet")
+            changed.get(name, lambda df: df)(df).write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    return make
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_each_feed_must_be_new_enough(spark, feeds_folder, tmp_path, name):
+    date = {"baskets": "feed_dt", "basket_lines": "feed_dt", "payments": None}.get(name, FEEDS[name][1])
+    old = (lambda df: df.filter(F.col(date) < "2018-06-01")) if date else (lambda df: df.limit(0))
+    with pytest.raises(StaleFeedError, match=name):
+        weekly_feed_load(spark, feeds_folder(**{name: old}), str(tmp_path / "load"))
+    assert not (tmp_path / "load").exists()
+
+
+def test_a_rerun_drops_weeks_that_became_empty(spark, feeds_folder, tmp_path):
+    out = str(tmp_path / "load")
+    weekly_feed_load(spark, feeds_folder(), out)
+    before = spark.read.parquet(f"{out}/awards").filter("week_end < '2018-09-01'").count()
+    moved = lambda df: df.withColumn("awrd_cert_issue_dt", F.greatest("awrd_cert_issue_dt", F.to_date(F.lit("2018-09-02"))))
+    counts = {r.feed: r for r in weekly_feed_load(spark, feeds_folder(awards=moved), out).collect()}
+    after = spark.read.parquet(f"{out}/awards")
+    assert before > 0 == after.filter("week_end < '2018-09-01'").count() and after.count() == counts["awards"].rows_written
+
+
 def test_store_totals_add_up(spark, sf01):
     totals = control_totals_by_key(spark, sf01)
     lines = spark.read.parquet(f"{sf01}/basket_lines.parquet").distinct().agg(F.sum("extended_prc_amt")).first()[0]
