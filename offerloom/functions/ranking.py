@@ -96,29 +96,12 @@ def global_position(
     ``order`` must be a total order (end it with a unique key) so that the
     result is repeatable.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_part", T.IntegerType()), T.StructField("_local", T.LongType())])
-
-    # a local function is shipped to the Python workers by value, so they do
-    # not need this package installed
-    def number_batches(batches):
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        seen = 0
-        for batch in batches:
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array([part] * n, type=pa.int32()), pa.array(range(seen, seen + n), type=pa.int64())],
-                names=list(batch.schema.names) + ["_part", "_local"],
-            )
-            seen += n
-
-    numbered = materialize(ranged.mapInArrow(number_batches, schema))
+    # such an id holds the partition above its lower 33 bits and the row's place in it below
+    numbered = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    numbered = numbered.withColumns({"_part": F.shiftright("_id", 33), "_local": F.col("_id").bitwiseAND(2**33 - 1)}).drop("_id")
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
