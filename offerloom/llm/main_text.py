@@ -72,6 +72,8 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool, bool]] = []  # tag, unseen, aside, article
+        self.places: dict[str, list[int]] = {}  # where each tag is open, outermost first
+        self.block_places: list[int] = []
         self.blocks: list[tuple[str, int, bool, bool]] = []
         self.parts: list[str] = []
         self.linked, self.links = 0, 0
@@ -83,6 +85,15 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, aside, article))
         self.parts, self.linked = [], 0
 
+    def _close(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        for tag, *_ in self.open[place:]:
+            self.places[tag].pop()
+            self.links -= tag == "a"
+        while self.block_places and self.block_places[-1] >= place:
+            self.block_places.pop()
+        del self.open[place:]
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._cut()
@@ -91,25 +102,25 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag in CLOSED_BY_NEXT and self.open and self.open[-1][0] == tag:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         _, unseen, aside, article = self.open[-1] if self.open else ("", False, False, False)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         named = tag not in ("html", "body") and bool(names and ASIDE_NAMES.search(names))
         unseen = unseen or tag in UNSEEN or (named and tag not in BLOCKS)
         aside = aside or named or tag in AROUND or (tag == "header" and not article)
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in BLOCKS:
+            self.block_places.append(len(self.open))
         self.open.append((tag, unseen, aside, article or tag in ("article", "main")))
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self._cut()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self.links -= sum(t[0] == "a" for t in self.open[k:])
-                del self.open[k:]
-                break
-            if self.open[k][0] in BLOCKS and tag not in BLOCKS:
-                break  # an inline end tag closes nothing beyond its block
+        places = self.places.get(tag)
+        # an inline end tag closes nothing beyond its block
+        if places and (tag in BLOCKS or not self.block_places or places[-1] > self.block_places[-1]):
+            self._close(places[-1])
 
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):

@@ -162,5 +162,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
                 wanted = wanted[n:]
 
-    dealt = index.select("file", "offset", "length").repartition(*place).sortWithinPartitions("file", "offset")
+    # index rows are small, so Spark would put them all into one task if it chose the number of tasks
+    size = index.agg(F.sum("length")).first()[0] or 0
+    dealt = index.select("file", "offset", "length").repartition(max(1, -(-size // READ_BYTES)), *place).sortWithinPartitions("file", "offset")
     return dealt.mapInArrow(run, RECORD)

@@ -43,3 +43,21 @@ def test_odd_rows(spark):
     assert found[:4] == [(1, ""), (2, ""), (3, "plain words"), (4, "a\n\nb\n\nc")]
     assert found[4][1].count(LONG) == 5_000 and found[6] == (None, "")
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_unclosed_and_stray_tags_cost_no_more_than_others():
+    """Deep nesting, made up of thousands of tags that nothing closes."""
+    import time
+
+    def seconds(n):
+        started = time.process_time()
+        text = main_text("<div>" + "<b>" * n + "</i>" * n + "A long enough text that stands in the middle of it all, and that is to be kept as it is." + "</div>")
+        assert text.startswith("A long enough")
+        return time.process_time() - started
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * max(0.02, seconds(8_000))
+
+
+def test_an_inline_end_tag_stays_within_its_block():
+    assert main_text("<article><a href=x>one<p>two</a> three</p></a> four</article>") == "one\n\ntwo three\n\nfour"
