@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.dates import to_date_lit
-from offerloom.functions.ranking import first_per_group
+from offerloom.functions.ranking import first_per_group, materialize
 from offerloom.operators import conform as C
 
 SID = "mbrshp_sid"
@@ -298,8 +298,9 @@ def category_profiles(days: DataFrame, rules: DataFrame, items: DataFrame, level
             own = own.select(F.lit(level).alias("level"), F.col(level).alias("code"), "excluded", "exclusion_type", F.col("season_months").cast("array<bigint>").alias("season_months"))
             excluded = own if excluded is None else excluded.unionByName(own)
     out = names
+    # each part has a row a category; written apart, they keep the joined plan small
     for part in (category_activity(days, as_of), season, category_cycles(days), *([] if excluded is None else [excluded])):
-        out = out.join(part, ["level", "code"], "left")
+        out = out.join(materialize(part), ["level", "code"], "left")
     return out
 
 
