@@ -215,7 +215,7 @@ def score_visit(models, df: DataFrame, numeric=NUMERIC) -> DataFrame:
     return out.withColumn("probability", _prob()).drop("features", "rawPrediction", "prediction", *[c for c in out.columns if c.endswith("_idx")])
 
 
-def train_spend_model(train: DataFrame, target: str = "future_spend", kind: str = "forest", trees: int = 50, depth: int = 6, seed: int = 42, numeric=NUMERIC, categorical=CATEGORICAL) -> PipelineModel:
+def fit_spend(train: DataFrame, target: str = "future_spend", kind: str = "forest", trees: int = 50, depth: int = 6, seed: int = 42, numeric=NUMERIC, categorical=CATEGORICAL) -> PipelineModel:
     """Spend regressor (forest or lasso)."""
     if kind == "forest":
         reg = RandomForestRegressor(labelCol=target, featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed)

@@ -211,11 +211,11 @@ def _spend_rows(c: ModelInputs):
     return train, test
 
 
-def spend_model(spark: SparkSession, folder: str) -> DataFrame:
+def predicted_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Forest spend model on mid-range visit scores; held-out predictions."""
     c = ModelInputs(spark, folder)
     train, test = _spend_rows(c)
-    model = PM.train_spend_model(train, seed=SEED)
+    model = PM.fit_spend(train, seed=SEED)
     return PM.score_spend(model, test).select("experiment_id", SID, "predicted_spend")
 
 
@@ -248,7 +248,7 @@ def propensity_scores(spark: SparkSession, folder: str, out: str | None = None)
     feats = c.snapshot_features
     models = PM.train_visit_model(feats, seed=SEED)
     scored = PM.score_visit(models, feats)
-    spend = PM.train_spend_model(scored.filter((F.col("probability") >= 0.05) & (F.col("probability") <= 0.95)), seed=SEED)
+    spend = PM.fit_spend(scored.filter((F.col("probability") >= 0.05) & (F.col("probability") <= 0.95)), seed=SEED)
     rt = c.at_week(MF.rolling_totals(c.spine_weekly))
     now = rt.join(PM.derived_predictors(rt), [SID, "week_end"])
     p = PM.score_visit(models, now)

@@ -29,9 +29,9 @@ def test_visit_model_beats_a_trips_baseline(spark, sf01):
     assert auc >= 0.6 and auc > baseline
 
 
-def test_spend_model_beats_the_training_mean(spark, sf01):
+def test_predicted_spend_beats_the_training_mean(spark, sf01):
     c = ModelInputs(spark, sf01)
-    pred = models.spend_model(spark, sf01)
+    pred = models.predicted_spend(spark, sf01)
     train, test = PM.split_train_test(c.visit_scores)
     mean = train.agg(F.avg("future_spend")).first()[0]
     t = pred.join(test.select("experiment_id", "mbrshp_sid", "future_spend"), ["experiment_id", "mbrshp_sid"])
