@@ -1,9 +1,12 @@
 """Comparing rows within groups of any size, and joining groups that touch.
 
 Rows that share a key are compared in one task.  A key held by very many rows
-is cut into blocks, and every pair of blocks is one task, so no task holds
-more than two blocks and no pair of rows is missed.  Tasks report links as
-small trees (each row with the smallest id it reaches), never as all pairs.
+is cut into blocks, so no task holds more than two blocks and no pair of rows
+is missed.  Where every link counts, each pair of blocks is one task
+(``in_blocks``); where only connections matter, blocks first meet a few rows of
+their key, and pairs of rows that are connected by then are not compared again
+(``connecting_links``).  Tasks report links as small trees (each row with the
+smallest id it reaches), never as all pairs.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.ranking import ensure_checkpoint_dir
 
+#: About how many rows of a large key all of its blocks are compared with first.
+REFERENCES = 16
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder."""
@@ -92,6 +98,56 @@ def map_groups(
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
+def connecting_links(
+    rows: DataFrame,
+    key: str,
+    row_id: str,
+    block_rows: int,
+    with_content: Callable[[DataFrame], DataFrame],
+    compare: Callable[[dict[str, np.ndarray]], tuple],
+) -> DataFrame:
+    """Links (``a``, ``b``) that connect all rows of a ``key`` that are linked, at once or over others.
+
+    ``rows`` holds distinct pairs of ``key`` and ``row_id``.  ``with_content``
+    adds what ``compare`` needs to rows that were dealt to tasks.
+
+    Each block of a large key is compared within itself and with about 16
+    rows that all blocks share, which connects a group of near copies of any
+    size.  Rows that are then outside the largest connected part of their key
+    are compared with all of its rows.  So a group of near copies costs about
+    two comparisons of each block; only rows unlike each other cost more.
+    """
+    sizes = checkpointed(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1"))
+    blocks = F.ceil(F.col("_rows") / block_rows)
+    shared = (blocks > 1) & (F.pmod(F.xxhash64(row_id, F.lit("shared")), "_rows") < REFERENCES)
+    own = F.pmod(F.xxhash64(row_id), blocks)
+    sized = rows.select(key, row_id).join(redealt(sizes), key)
+    dealt = sized.select(key, row_id, F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))).alias("block"))
+    links = checkpointed(map_groups(with_content(dealt), [key, "block"], compare, "a long, b long"))
+    large = sizes.where(F.col("_rows") > block_rows)
+    if large.isEmpty():
+        return links
+
+    parts = connected(links).select(F.col("node").alias(row_id), "component")
+    placed = rows.select(key, row_id).join(redealt(large.select(key)), key).join(parts, row_id, "left")
+    placed = checkpointed(placed.select(key, row_id, F.coalesce("component", row_id).alias("_part")))
+    largest = placed.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n")).groupBy(key).agg(
+        F.sum("_n").alias("_rows"), F.max(F.struct("_n", "_part")).alias("_largest")
+    )
+    largest = largest.select(
+        key,
+        F.col("_largest._part").alias("_largest"),
+        F.ceil((F.col("_rows") - F.col("_largest._n")) / block_rows).alias("_outside"),
+        F.ceil(F.col("_largest._n") / block_rows).alias("_inside"),
+    ).where("_outside > 0")
+    outside = F.col("_part") != F.col("_largest")
+    block = F.when(outside, F.pmod(F.xxhash64(row_id), "_outside")).otherwise(F.col("_outside") + F.pmod(F.xxhash64(row_id), "_inside"))
+    partners = F.sequence(F.lit(0).cast("long"), F.col("_outside") - 1 + F.when(outside, F.col("_inside")).otherwise(0))
+    dealt = placed.join(redealt(largest), key).select(key, row_id, block.alias("_block"), F.explode(partners).alias("_other"))
+    dealt = dealt.select(key, row_id, F.least("_block", "_other").alias("low"), F.greatest("_block", "_other").alias("high"))
+    return links.unionByName(map_groups(with_content(dealt), [key, "low", "high"], compare, "a long, b long"))
+
+
 def smallest_reached(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``n`` positions the smallest one it reaches over the given links."""
     reached = np.arange(n)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.llm.groups import checkpointed, connected, in_blocks, map_groups, redealt, smallest_reached
+from offerloom.llm.groups import checkpointed, connected, connecting_links, redealt, smallest_reached
 from offerloom.llm.rows import add_computed, set_aside
 from offerloom.llm.words import words
 
@@ -123,7 +123,7 @@ def _meet(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         near = np.flatnonzero((signed[i + 1 :] == signed[i]).mean(axis=1) >= SIGNATURE_AGREEMENT) + i + 1
         left.append(np.full(len(near), i))
         right.append(near)
-    return _tree(rows["doc_id"], np.concatenate(left or [[]]).astype(int), np.concatenate(right or [[]]).astype(int))
+    return _tree(rows["row"], np.concatenate(left or [[]]).astype(int), np.concatenate(right or [[]]).astype(int))
 
 
 def _tree(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +141,7 @@ def _verify(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     Pairs that links already connect are not compared again, so a group of
     near copies costs about one comparison for each member.
     """
-    n = len(rows["doc_id"])
+    n = len(rows["row"])
     text, shingle, count = shingles([words(t) for t in rows["text"]])
     cut = np.searchsorted(text, np.arange(n + 1))
     bags = [(shingle[a:b], count[a:b]) for a, b in zip(cut[:-1], cut[1:])]
@@ -159,7 +159,7 @@ def _verify(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             group[group == group[j]] = group[i]
             left.append(i)
             right.append(j)
-    return _tree(rows["doc_id"], np.array(left, int), np.array(right, int))
+    return _tree(rows["row"], np.array(left, int), np.array(right, int))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -168,29 +168,30 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ``class_id`` is the smallest ``doc_id`` that the document reaches over
     links between texts with equal words or similarity 0.8 or more; a document
     like no other has its own.  Texts without words (null, empty, punctuation
-    only) are like no other.  Rows without ``doc_id`` have no class; rows that
-    repeat a ``doc_id`` are one document.  Other columns are not read.
+    only) are like no other.  Rows without ``doc_id`` have no class; texts that
+    share a ``doc_id`` are judged each by itself.  Other columns are not read.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     signed = checkpointed(
-        add_computed(docs, ["text"], lambda: _sign, "words_hash binary, registers binary, bands array<long>", keep=["doc_id"])
+        add_computed(docs, ["text"], lambda: _sign, "words_hash binary, registers binary, bands array<long>", keep=["doc_id", "row"])
     )
     named = signed.where("doc_id IS NOT NULL AND words_hash IS NOT NULL")
-    distinct = named.groupBy("words_hash").agg(F.min(F.struct("doc_id", "registers", "bands")).alias("first"))
+    distinct = named.groupBy("words_hash").agg(F.min(F.struct("doc_id", "row", "registers", "bands")).alias("first"))
     distinct = checkpointed(distinct.select("words_hash", "first.*"))
-    registers = distinct.select("doc_id", "registers")
+    registers = distinct.select("row", "registers")
 
-    postings = distinct.select("doc_id", F.explode("bands").alias("band")).distinct()
-    meeting = in_blocks(postings, ["band"], "doc_id", BLOCK_ROWS).join(registers, "doc_id")
-    met = map_groups(meeting.drop("block"), ["band", "low", "high"], _meet, "a long, b long")
+    postings = distinct.select("row", F.explode("bands").alias("band")).distinct()
+    met = connecting_links(postings, "band", "row", BLOCK_ROWS, lambda dealt: dealt.join(registers, "row"), _meet)
 
-    clusters = connected(met).withColumnRenamed("node", "doc_id")
-    members = in_blocks(clusters, ["component"], "doc_id", BLOCK_ROWS).drop("block")
-    texts = docs.select("doc_id", "text").join(clusters.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = members.join(registers, "doc_id").join(texts, "doc_id")
-    links = map_groups(members, ["component", "low", "high"], _verify, "a long, b long")
+    clusters = checkpointed(connected(met).withColumnRenamed("node", "row"))
+    texts = docs.select("row", "text").join(clusters.select("row"), "row", "left_semi").dropDuplicates(["row"])
+    with_text = lambda dealt: dealt.join(registers, "row").join(texts, "row")
+    links = connecting_links(clusters, "component", "row", BLOCK_ROWS, with_text, _verify)
 
-    classes = connected(links).select(F.col("node").alias("doc_id"), F.col("component"))
-    copies = distinct.join(classes, "doc_id", "left").select("words_hash", F.coalesce("component", "doc_id").alias("class_id"))
+    classes = distinct.select("words_hash", "doc_id", "row").join(connected(links).withColumnRenamed("node", "row"), "row", "left")
+    classes = classes.select("words_hash", "doc_id", F.coalesce("component", "row").alias("component"))
+    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    copies = classes.join(redealt(smallest), "component").select("words_hash", "class_id")
     return (
         signed.select("doc_id", "words_hash")
         .join(redealt(copies), "words_hash", "left")

@@ -1,33 +1,43 @@
-import random
-
 import numpy as np
+from pyspark.sql import functions as F
+
+from offerloom.llm.groups import connected, connecting_links, smallest_reached
+
+
+def connect(spark, values):
+    """Component of each row of one key, and how many rows were dealt to tasks."""
+    table = spark.createDataFrame([(i, int(v)) for i, v in enumerate(values)], "id long, value long").withColumn("key", F.lit(1)).cache()
+    dealt = []
 
-from offerloom.llm.groups import connected, in_blocks, map_groups
+    def close_values(rows):
+        """Links between values that differ by one at most."""
+        order = np.argsort(rows["id"])
+        ids, values = rows["id"][order], rows["value"][order]
+        left, right = np.nonzero(np.triu(np.abs(values[:, None] - values) <= 1, 1))
+        reached = smallest_reached(len(ids), left, right)
+        linked = reached != np.arange(len(ids))
+        return ids[linked], ids[reached[linked]]
 
+    def with_value(rows):
+        dealt.append(rows.count())
+        return rows.join(table.select("id", "value"), "id")
 
-def test_components_of_chains_stars_and_loops(spark):
-    rng = random.Random(4)
-    links = [(k, k + 1) for k in range(100, 160)] + [(500, k) for k in range(501, 560)] + [(7, 7), (8, None)]
-    links += [(rng.randrange(1000, 1100), rng.randrange(1000, 1100)) for _ in range(60)]
-    smallest = {n: n for link in links for n in link if n is not None}
-    for _ in smallest:
-        for a, b in links:
-            if b is not None:
-                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    loops = {n for n in smallest if not any(n in link and link[0] != link[1] and None not in link for link in links)}
-    found = {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {n: c for n, c in smallest.items() if n not in loops}
-    assert connected(spark.createDataFrame([], "a long, b long")).collect() == []
+    links = connecting_links(table.select("key", "id"), "key", "id", 50, with_value, close_values)
+    return {r.node: r.component for r in connected(links).collect()}, sum(dealt)
 
 
-def test_every_pair_of_a_large_group_meets(spark):
-    rows = spark.createDataFrame([(1, k) for k in range(90)] + [(2, 5), (3, 6), (3, 7)], "key long, id long")
-    dealt = in_blocks(rows, ["key"], "id", block_rows=20)
-    assert dealt.groupBy("key", "low", "high").count().agg({"count": "max"}).first()[0] < 90
+def test_large_groups_of_near_copies_cost_in_proportion_to_their_size(spark):
+    costs = []
+    for n in (1_000, 2_000):
+        found, dealt = connect(spark, np.arange(n) % 2)
+        assert found == dict.fromkeys(range(n), 0)
+        costs.append(dealt)
+    assert costs[1] < 2.2 * costs[0] and costs[1] < 2 * 2_000
 
-    def pairs(group):
-        a, b = np.triu_indices(len(group["id"]), 1)
-        return group["id"][a], group["id"][b]
 
-    met = map_groups(dealt, ["key", "low", "high"], pairs, "a long, b long").collect()
-    assert {frozenset(r) for r in met} == {frozenset((a, b)) for a in range(90) for b in range(a)} | {frozenset((6, 7))}
+def test_no_link_of_a_large_group_is_missed(spark):
+    values = np.where(np.arange(600) % 20 == 7, 100 + 3 * np.arange(600), 5)
+    values[[311, 598]] = 5_000, 5_001  # linked only to each other, whatever their blocks
+    found, _ = connect(spark, values)
+    expected = {i: 0 for i in range(600) if values[i] == 5} | {311: 311, 598: 311}
+    assert found == expected
