@@ -128,9 +128,9 @@ def connecting_links(
     if large.isEmpty():
         return links
 
-    parts = connected(links).select(F.col("node").alias(row_id), "component")
+    parts = connected(links).select(F.col("node").alias(row_id), F.col("component").alias("_part"))
     placed = rows.select(key, row_id).join(redealt(large.select(key)), key).join(parts, row_id, "left")
-    placed = checkpointed(placed.select(key, row_id, F.coalesce("component", row_id).alias("_part")))
+    placed = checkpointed(placed.select(key, row_id, F.coalesce("_part", row_id).alias("_part")))
     largest = placed.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n")).groupBy(key).agg(
         F.sum("_n").alias("_rows"), F.max(F.struct("_n", "_part")).alias("_largest")
     )

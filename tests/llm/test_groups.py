@@ -6,7 +6,7 @@ from offerloom.llm.groups import connected, connecting_links, smallest_reached
 
 def connect(spark, values):
     """Component of each row of one key, and how many rows were dealt to tasks."""
-    table = spark.createDataFrame([(i, int(v)) for i, v in enumerate(values)], "id long, value long").withColumn("key", F.lit(1)).cache()
+    table = spark.createDataFrame([(i, int(v)) for i, v in enumerate(values)], "id long, value long").withColumn("component", F.lit(1)).cache()
     dealt = []
 
     def close_values(rows):
@@ -22,7 +22,7 @@ def connect(spark, values):
         dealt.append(rows.count())
         return rows.join(table.select("id", "value"), "id")
 
-    links = connecting_links(table.select("key", "id"), "key", "id", 50, with_value, close_values)
+    links = connecting_links(table.select("component", "id"), "component", "id", 50, with_value, close_values)
     return {r.node: r.component for r in connected(links).collect()}, sum(dealt)
 
 
