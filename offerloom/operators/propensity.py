@@ -83,20 +83,37 @@ def coupon_line_flags(mlines: DataFrame, food_groups=("GROCERY", "FRESH")) -> Da
     )
 
 
-def derived_predictors(rolling: DataFrame) -> DataFrame:
+def predictor_columns(week: str = "week_end") -> dict[str, Column]:
     """Frequency group, padded spend per trip, calendar fields and recent
-    shopping flag from trailing totals."""
-    freq = F.when(F.col("trips_26") == 0, "low").when(F.col("trips_12") >= 12, "high").otherwise("medium")
-    spt = F.when(F.col("trips_52") > 0, 1.1 * F.col("spend_52") / F.col("trips_52"))
-    return rolling.select(
-        SID,
-        "week_end",
-        freq.alias("freq_group"),
-        spt.alias("spend_per_trip"),
-        F.weekofyear("week_end").alias("week_of_year"),
-        F.month("week_end").alias("month"),
-        F.when(F.col("trips_4") > 0, 1).otherwise(0).alias("shopped_4"),
-    )
+    shopping flag, from trailing totals at ``week``."""
+    return {
+        "freq_group": F.when(F.col("trips_26") == 0, "low").when(F.col("trips_12") >= 12, "high").otherwise("medium"),
+        "spend_per_trip": F.when(F.col("trips_52") > 0, 1.1 * F.col("spend_52") / F.col("trips_52")),
+        "week_of_year": F.weekofyear(week),
+        "month": F.month(week),
+        "shopped_4": F.when(F.col("trips_4") > 0, 1).otherwise(0),
+    }
+
+
+def derived_predictors(rolling: DataFrame) -> DataFrame:
+    """The predictors of ``predictor_columns`` for each member and week."""
+    return rolling.select(SID, "week_end", *[c.alias(name) for name, c in predictor_columns().items()])
+
+
+def totals_around(anchors: DataFrame, date: str, events: DataFrame, day: str, totals: dict[str, tuple[str, int, int]]) -> DataFrame:
+    """``anchors`` with sums over the same member's ``events`` near their ``date``.
+
+    ``totals`` maps a new column to (event column, first day, last day), days
+    counted from ``date`` and both included; without events it is 0.  Anchors
+    and events are read in one pass over each member's days, so members with
+    many campaigns don't repeat their events for each.
+    """
+    marked = anchors.withColumns({"_day": F.unix_date(date), "_anchor": F.lit(True)})
+    values = sorted({c for c, _, _ in totals.values()})
+    both = marked.unionByName(events.select(SID, F.unix_date(day).alias("_day"), *[F.col(c).alias(f"_{c}") for c in values]), allowMissingColumns=True)
+    days = Window.partitionBy(SID).orderBy("_day")
+    sums = {name: F.coalesce(F.sum(f"_{c}").over(days.rangeBetween(first, last)), F.lit(0)) for name, (c, first, last) in totals.items()}
+    return both.withColumns(sums).where("_anchor").select(*anchors.columns, *totals)
 
 
 def public_holidays(years: DataFrame) -> DataFrame:
@@ -144,19 +161,11 @@ def training_snapshots(assignments: DataFrame, members: DataFrame, weekly: DataF
     snap = mailed.join(F.broadcast(camp), "experiment_id")
     exp = members.select(SID, "mbrshp_exp_dt").dropDuplicates([SID])
     snap = snap.join(exp, SID).filter(F.col("mbrshp_exp_dt") >= F.col("decision_week"))
-    w = weekly.select(SID, F.col("week_end").alias("_we"), "trips", "spend")
-    j = snap.join(w, SID, "left")
-    in_year = (F.col("_we") <= F.col("decision_week")) & (F.col("_we") > F.date_sub("decision_week", 364))
-    feats = j.groupBy("experiment_id", SID, "decision_week", "inhome_date").agg(
-        F.coalesce(F.sum(F.when(in_year, F.col("spend"))), F.lit(0.0)).alias("spend_52"),
-        F.coalesce(F.sum(F.when(in_year, F.col("trips"))), F.lit(0)).cast("bigint").alias("trips_52"),
-    )
+    feats = totals_around(snap, "decision_week", weekly, "week_end", {"spend_52": ("spend", -363, 0), "trips_52": ("trips", -363, 0)})
     b = C.distinct_baskets(baskets).filter(F.col(SID).isNotNull())
-    daily = b.groupBy(SID, "purch_dt").agg(F.sum("tot_sales_amt").alias("_s"))
-    lab = feats.select("experiment_id", SID, "inhome_date").join(daily, SID)
-    in_label = (F.col("purch_dt") >= F.col("inhome_date")) & (F.col("purch_dt") < F.date_add("inhome_date", label_days))
-    lab = lab.filter(in_label).groupBy("experiment_id", SID).agg(F.lit(1).alias("visit"), F.sum("_s").alias("future_spend"))
-    out = feats.join(lab, ["experiment_id", SID], "left").fillna({"visit": 0, "future_spend": 0.0})
+    daily = b.groupBy(SID, "purch_dt").agg(F.sum("tot_sales_amt").alias("sales")).withColumn("days", F.lit(1))
+    after = {"future_spend": ("sales", 0, label_days - 1), "visit": ("days", 0, label_days - 1)}
+    out = totals_around(feats, "inhome_date", daily, "purch_dt", after).withColumn("visit", F.least("visit", F.lit(1)))
     qs = exact_group_percentiles(out, "experiment_id", "spend_52", list(trim))
     out = out.join(F.broadcast(qs), "experiment_id")
     lo, hi = F.col(pct_name(trim[0])), F.col(pct_name(trim[1]))

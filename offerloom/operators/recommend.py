@@ -116,18 +116,27 @@ def train_als(matrix: DataFrame, value: str = "value", rank: int = 10, reg: floa
     return als.fit(data), users, items
 
 
-def score_all_pairs(model, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Dot product of every member's and every category's factors.
+def score_slates(model, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Each member with one array ``slate`` of (score, ah5_cd) over all categories.
 
+    A score is the dot product of the member's and the category's factors.
     Category factors are a bounded table, attached to each member row as one
     broadcast array and combined with array expressions."""
     uf = model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf")).join(users, "_u")
     itf = model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_if")).join(items, "_i")
     packed = itf.agg(F.collect_list(F.struct(CAT, "_if")).alias("_items")).withColumn("_k", F.lit(1))
     j = uf.withColumn("_k", F.lit(1)).join(F.broadcast(packed), "_k")
-    j = j.select(SID, "_uf", F.explode("_items").alias("_it"))
-    dot = F.aggregate(F.zip_with("_uf", F.col("_it._if"), lambda a, b: a * b), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-    return j.select(SID, F.col(f"_it.{CAT}").alias(CAT), dot.alias("score"))
+
+    def scored(item):
+        dot = F.aggregate(F.zip_with("_uf", item["_if"], lambda a, b: a * b), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+        return F.struct(dot.alias("score"), item[CAT].alias(CAT))
+
+    return j.select(SID, F.transform("_items", scored).alias("slate"))
+
+
+def score_all_pairs(model, users: DataFrame, items: DataFrame) -> DataFrame:
+    """The scores of ``score_slates`` with one row for each member and category."""
+    return score_slates(model, users, items).select(SID, F.explode("slate").alias("_s")).select(SID, f"_s.{CAT}", "_s.score")
 
 
 def member_category_slate(mlines: DataFrame, items: DataFrame, as_of="2019-06-29", days: int = 364) -> DataFrame:
@@ -241,21 +250,36 @@ def recommend(scored: DataFrame, k: int = 10, min_score: float = 0.0) -> DataFra
     return top_k(s, SID, [F.col("score").desc(), F.col(CAT)], k).select(SID, F.col("rank").cast("int"), CAT, "score")
 
 
+def slate_metrics(slates: DataFrame, actual: DataFrame, k: int = 10) -> DataFrame:
+    """RMSE, mean average precision at k and expected percentile rank.
+
+    ``slates`` holds one array of (score, ah5_cd) for each member, which is
+    ranked in place; ``actual`` (member, ah5_cd, actual) marks what was bought.
+    """
+    bought = actual.where("actual = 1").groupBy(SID).agg(F.collect_set(CAT).alias("_bought"))
+    s = slates.join(bought, SID, "left").withColumn("_bought", F.coalesce("_bought", F.array().cast("array<string>")))
+    best_first = F.array_sort(F.transform("slate", lambda x: F.struct((-x["score"]).alias("s"), x[CAT].alias("c"))))
+    rank = lambda x, i: F.when(F.array_contains("_bought", x["c"]), i + 1)
+    error = lambda x: F.pow(x["score"] - F.array_contains("_bought", x[CAT]).cast("int"), 2)
+    add = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+    s = s.select(
+        F.size("slate").alias("_n"),
+        add(F.transform("slate", error)).alias("_error"),
+        F.filter(F.transform(best_first, rank), lambda r: r.isNotNull()).alias("_ranks"),
+    )
+    precision = add(F.transform("_ranks", lambda r, i: F.when(r <= k, (i + 1) / r).otherwise(0.0)))
+    percentile = add(F.transform("_ranks", lambda r: (r - 1) / F.greatest(F.col("_n") - 1, F.lit(1))))
+    hits = F.size("_ranks")
+    return s.agg(
+        F.sqrt(F.sum("_error") / F.sum("_n")).alias("rmse"),
+        F.avg(F.when(hits > 0, precision / F.least(F.lit(k), hits))).alias(f"map_{k}"),
+        F.try_divide(F.sum(F.when(F.col("_n") > 1, percentile)), F.sum(F.when(F.col("_n") > 1, hits))).alias("percentile_rank"),
+    )
+
+
 def ranking_metrics(scored: DataFrame, actual: DataFrame, k: int = 10) -> DataFrame:
-    """RMSE, mean average precision at k and expected percentile rank."""
-    s = scored.join(actual, [SID, CAT], "left").withColumn("actual", F.coalesce("actual", F.lit(0)))
-    rmse = s.agg(F.sqrt(F.avg(F.pow(F.col("score") - F.col("actual"), 2))).alias("rmse"))
-    w = Window.partitionBy(SID).orderBy(F.col("score").desc(), F.col(CAT))
-    r = s.withColumn("_rank", F.row_number().over(w))
-    r = r.withColumn("_hits", F.sum("actual").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    r = r.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(SID)))
-    per = r.groupBy(SID).agg(
-        F.sum("actual").alias("_na"),
-        F.sum(F.when((F.col("_rank") <= k) & (F.col("actual") == 1), F.col("_hits") / F.col("_rank")).otherwise(0.0)).alias("_ap_sum"),
-    ).filter(F.col("_na") > 0)
-    ap = per.agg(F.avg(F.col("_ap_sum") / F.least(F.lit(k), F.col("_na"))).alias("map"))
-    pr = r.filter(F.col("actual") == 1).agg(F.avg(F.try_divide(F.col("_rank") - 1, F.col("_n") - 1)).alias("percentile_rank"))
-    return rmse.crossJoin(ap).crossJoin(pr).select("rmse", F.col("map").alias(f"map_{k}"), "percentile_rank")
+    """The metrics of ``slate_metrics`` for scores with one row for each member and category."""
+    return slate_metrics(scored.groupBy(SID).agg(F.collect_list(F.struct("score", CAT)).alias("slate")), actual, k)
 
 
 def hit_rate_by_score(pairs: DataFrame, bins: int = 10, lo: float = 0.0, hi: float = 1.0, score: str = "score", later: str = "later") -> DataFrame:

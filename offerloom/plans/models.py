@@ -49,20 +49,10 @@ class ModelInputs(Context):
     def snapshot_features(self) -> DataFrame:
         """Snapshots with trailing 4/12/26-week trips at the decision week and
         the derived predictors."""
-        s = self.snapshots
-        w = self.weekly.select(SID, F.col("week_end").alias("_we"), "trips")
-        j = s.select("experiment_id", SID, "decision_week").join(w, SID, "left")
-
-        def within(n):
-            return (F.col("_we") <= F.col("decision_week")) & (F.col("_we") > F.date_sub("decision_week", 7 * n))
-
-        t = j.groupBy("experiment_id", SID).agg(
-            *[F.coalesce(F.sum(F.when(within(n), F.col("trips"))), F.lit(0)).cast("bigint").alias(f"trips_{n}") for n in (4, 12, 26)]
-        )
-        f = s.join(t, ["experiment_id", SID], "left").withColumnRenamed("decision_week", "week_end")
-        d = PM.derived_predictors(f)
+        trailing = {f"trips_{n}": ("trips", 1 - 7 * n, 0) for n in (4, 12, 26)}
+        f = PM.totals_around(self.snapshots, "decision_week", self.weekly, "week_end", trailing)
         # training data are read by several fits: materialise once
-        return materialize(f.join(d, [SID, "week_end"]).withColumnRenamed("week_end", "decision_week"))
+        return materialize(f.withColumns(PM.predictor_columns("decision_week")))
 
     @cached_property
     def visit_models(self):
@@ -106,8 +96,7 @@ def tune_als(spark: SparkSession, folder: str, as_of: str = TRAIN_AS_OF, ranks=(
         for rank in ranks:
             for reg in regs:
                 model, users, items = R.train_als(m, "value", rank=rank, reg=reg, seed=SEED)
-                scored = R.score_all_pairs(model, users, items)
-                metric = R.ranking_metrics(scored, later).select(
+                metric = R.slate_metrics(R.score_slates(model, users, items), later).select(
                     F.lit(norm_name).alias("normalization"), F.lit(rank).alias("rank"), F.lit(reg).alias("reg_param"), "rmse", "map_10", "percentile_rank"
                 )
                 rows.append(metric)
