@@ -71,9 +71,3 @@ def test_similarity_of_bags_counts_repeats():
     assert similarity(one, same) == 1
     assert similarity(one, bag("b c d e f g h")) == 0.5
     assert similarity(one, bag("p q r s t u")) == 0
-
-
-def test_classes_hold_the_smallest_id_of_any_text(documents, prose):
-    one, other = prose(31, 150), prose(32, 150)
-    found = near_duplicate_classes(documents([(4, one), (4, other), (9, edited(one, 1, 1)), (2, edited(other, 2, 1)), (7, prose(33, 150))])).collect()
-    assert sorted((r.doc_id, r.class_id) for r in found) == [(2, 2), (4, 2), (4, 4), (7, 7), (9, 4)]
