@@ -1,7 +1,7 @@
 """Visit and spend propensity models on Spark ML.
 
-Training snapshots are built from the member-week activity table with
-sparse joins per past campaign; the models are Spark ML pipelines
+Training snapshots are built in one pass over each member's days, for all
+past campaigns at once; the models are Spark ML pipelines
 (``StringIndexer`` + ``VectorAssembler`` + random forests) trained and
 scored as distributed jobs.  Quality metrics are exact and distributed
 (the AUC uses a running total over distinct scores, not a driver sort).

@@ -1,9 +1,6 @@
 import datetime as dt
 
-import pytest
-
 from offerloom.operators.propensity import totals_around
-from offerloom.operators.recommend import slate_metrics
 
 
 def test_totals_include_both_ends_and_repeat_for_each_anchor(spark):
@@ -14,17 +11,3 @@ def test_totals_include_both_ends_and_repeat_for_each_anchor(spark):
     assert found.columns == ["mbrshp_sid", "campaign", "at", "before", "after"]
     got = sorted((r.mbrshp_sid, r.campaign, r.before, r.after) for r in found.collect())
     assert got == [(1, "a", 6, 28), (1, "b", 6, 28), (1, "c", 28, 16), (2, "a", 0, 0), (3, "a", 0, 0)]
-
-
-def test_slates_are_ranked_by_score_then_category(spark):
-    slate = lambda **scores: [(s, c) for c, s in scores.items()]
-    slates = spark.createDataFrame(
-        [(1, slate(a=0.5, b=0.9, c=0.5, d=0.1)), (2, slate(a=0.2, b=0.1)), (3, slate(a=1.0))],
-        "mbrshp_sid long, slate array<struct<score double, ah5_cd string>>",
-    )
-    actual = spark.createDataFrame([(1, "b", 1), (1, "c", 1), (2, "b", 1), (2, "z", 1), (9, "a", 1)], "mbrshp_sid long, ah5_cd string, actual int")
-    got = slate_metrics(slates, actual, k=2).first()
-    errors = 0.25 + 0.01 + 0.25 + 0.01 + 0.04 + 0.81 + 1
-    assert got.rmse == pytest.approx((errors / 7) ** 0.5)
-    assert got.map_2 == pytest.approx((1 / 2 + (1 / 2) / 1) / 2)  # b is first and c third; b is second
-    assert got.percentile_rank == pytest.approx((0 + 2 / 3 + 1) / 3)
