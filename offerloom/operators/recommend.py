@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.dates import to_date_lit
-from offerloom.functions.ranking import first_per_group, global_position, top_k
+from offerloom.functions.ranking import first_per_group, global_position, materialize, top_k
 from offerloom.operators import conform as C
 
 SID = "mbrshp_sid"
@@ -72,7 +72,8 @@ def normalize_interactions(matrix: DataFrame, cycle: DataFrame | None, value: st
         m = m.withColumn("cycle_days", F.lit(None).cast("double"))
     cd = F.col("cycle_days")
     v1 = F.when(cd.isNull() | (cd == 0), F.col(value).cast("double")).otherwise(F.col(value) / (365.0 / cd))
-    m = m.withColumn("_v1", v1)
+    # the means below read these rows several times: written once
+    m = materialize(m.select(SID, CAT, v1.alias("_v1")))
     member_mean = m.groupBy(SID).agg(F.avg("_v1").alias("_mm"))
     m = m.join(member_mean, SID).withColumn("_v2", F.try_divide(F.col("_v1"), F.col("_mm")))
     sizes = m.groupBy(CAT).agg(F.count(F.lit(1)).alias("_n"))

@@ -40,6 +40,19 @@ def test_predicted_spend_beats_the_training_mean(spark, sf01):
     assert m["r2"] > 0 and m["median_abs_error"] < naive
 
 
+def test_normalised_interactions_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(1, "a", 4), (1, "b", 2), (2, "a", 3)], "mbrshp_sid long, ah5_cd string, trips long")
+    found = R.normalize_interactions(rows.mapInArrow(counted, rows.schema), None).collect()
+    assert len(found) == 3 and read.value == 3
+
+
 def test_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.9, 1), (0.1, 0)], "probability double, visit int")
     assert PM.auc_with_ties(df).first()["auc"] == (1.0 + 1.0 + 0.5 + 1.0) / 4
