@@ -40,6 +40,14 @@ def test_predicted_spend_beats_the_training_mean(spark, sf01):
     assert m["r2"] > 0 and m["median_abs_error"] < naive
 
 
+def test_scored_pairs_are_dealt_to_all_tasks(spark):
+    rows = [(m, c, float((m * c) % 5 + 1)) for m in range(40) for c in range(1, 7) if (m + c) % 3]
+    matrix = spark.createDataFrame(rows, "mbrshp_sid long, ah5_cd string, value double")
+    scored = R.score_all_pairs(*R.train_als(matrix, rank=3, iters=2))
+    assert scored.count() == 40 * 6
+    assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_normalised_interactions_read_their_input_once(spark):
     read = spark.sparkContext.accumulator(0)
 
@@ -53,6 +61,14 @@ def test_normalised_interactions_read_their_input_once(spark):
     assert len(found) == 3 and read.value == 3
 
 
+def test_ranking_metrics_of_known_ranks(spark):
+    scored = spark.createDataFrame([(1, "a", 0.9), (1, "b", 0.5), (1, "c", 0.1), (2, "a", 0.5)], "mbrshp_sid long, ah5_cd string, score double")
+    actual = spark.createDataFrame([(1, "b", 1)], "mbrshp_sid long, ah5_cd string, actual int")
+    found = R.ranking_metrics(scored, actual, 2).first()
+    assert found["map_2"] == 0.5 and found["percentile_rank"] == 0.5
+    assert abs(found["rmse"] - ((0.81 + 0.25 + 0.01 + 0.25) / 4) ** 0.5) < 1e-12
+
+
 def test_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.9, 1), (0.1, 0)], "probability double, visit int")
     assert PM.auc_with_ties(df).first()["auc"] == (1.0 + 1.0 + 0.5 + 1.0) / 4
