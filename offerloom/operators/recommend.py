@@ -143,9 +143,11 @@ def member_category_slate(mlines: DataFrame, items: DataFrame, as_of="2019-06-29
     """Every member with an in-store line in the period x every fine category,
     with the member's past trips in the category (cat_trips), in all (all_trips), and the
     category's penetration among slate members."""
+    # one row per basket, written once: all counts below read it
     l = period_lines(mlines, as_of, days)
-    t = l.groupBy(SID, CAT).agg(F.count_distinct("purch_hdr_id").alias("cat_trips"))
-    total = l.groupBy(SID).agg(F.count_distinct("purch_hdr_id").alias("all_trips"))
+    visits = materialize(l.groupBy(SID, "purch_hdr_id").agg(F.collect_set(CAT).alias("_cats")))
+    t = visits.select(SID, "purch_hdr_id", F.explode("_cats").alias(CAT)).groupBy(SID, CAT).agg(F.count("purch_hdr_id").alias("cat_trips"))
+    total = visits.groupBy(SID).agg(F.count("purch_hdr_id").alias("all_trips"))
     n = total.agg(F.count(F.lit(1)).alias("_members"))
     buyers = t.groupBy(CAT).agg(F.count(F.lit(1)).alias("_buyers"))
     cats = items.select(CAT).filter(F.col(CAT).isNotNull()).distinct()

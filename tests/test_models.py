@@ -72,3 +72,21 @@ def test_ranking_metrics_of_known_ranks(spark):
 def test_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.9, 1), (0.1, 0)], "probability double, visit int")
     assert PM.auc_with_ties(df).first()["auc"] == (1.0 + 1.0 + 0.5 + 1.0) / 4
+
+
+def test_slate_reads_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 10, "a"), (1, 10, "a"), (1, 11, "a"), (1, 11, "b"), (2, 12, "b")]
+    lines = spark.createDataFrame(rows, "mbrshp_sid long, purch_hdr_id long, ah5_cd string")
+    lines = lines.selectExpr("*", "'03' AS sales_ctgry_cd", "1.0D AS sales_qty", "1 AS qty_in_units", "date'2019-06-01' AS purch_dt")
+    items = spark.createDataFrame([("a",), ("b",), ("c",)], "ah5_cd string")
+    slate = R.member_category_slate(lines.mapInArrow(counted, lines.schema), items)
+    found = {(r["mbrshp_sid"], r["ah5_cd"]): (r["cat_trips"], r["all_trips"], r["pen"]) for r in slate.collect()}
+    assert found == {(1, "a"): (2, 2, 0.5), (1, "b"): (1, 2, 1.0), (1, "c"): (0, 2, 0.0), (2, "a"): (0, 1, 0.5), (2, "b"): (1, 1, 1.0), (2, "c"): (0, 1, 0.0)}
+    assert read.value == len(rows)
