@@ -86,3 +86,11 @@ def test_upsert_replaces_only_incoming_keys(spark):
     merged, removed = upsert_with_audit(old, new, ["member", "experiment_id"], "run1")
     assert sorted(tuple(r) for r in merged.collect()) == [(1, 8, 1), (1, 9, 2), (2, 9, 1)]
     assert [tuple(r) for r in removed.collect()] == [(1, 9, 1, "run1")]
+
+
+def test_member_weeks_are_never_gathered_on_the_driver(spark):
+    spine = spark.createDataFrame([(1, dt.date(2019, 6, 22)), (1, dt.date(2019, 6, 29))], "mbrshp_sid long, week_end date")
+    weekly = spine.limit(1).withColumn("trips", F.lit(2))
+    joined = MF.on_spine(spine, weekly, ["trips"])
+    assert sorted(r["trips"] for r in joined.collect()) == [0, 2]
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
