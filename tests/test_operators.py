@@ -8,6 +8,7 @@ from offerloom.operators import conform as C
 from offerloom.operators import features as MF
 from offerloom.operators import layout as L
 from offerloom.operators import strategies as S
+from offerloom.operators.offers import broadcast_to_all
 from offerloom.sources.upsert import upsert_with_audit
 
 
@@ -94,3 +95,10 @@ def test_member_weeks_are_never_gathered_on_the_driver(spark):
     joined = MF.on_spine(spine, weekly, ["trips"])
     assert sorted(r["trips"] for r in joined.collect()) == [0, 2]
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_members_are_dealt_to_all_tasks_before_they_meet_offers(spark):
+    members = spark.createDataFrame([(m,) for m in range(20)], "mbrshp_sid long").coalesce(1)
+    pairs = broadcast_to_all(members, spark.createDataFrame([("o1",), ("o2",)], "cpn_nbr string"))
+    assert pairs.count() == 40
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
