@@ -1,8 +1,9 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from offerloom.functions.joins import attach_source
+from offerloom.functions.joins import attach_source, spread_by
 
 
 @pytest.fixture
@@ -21,3 +22,11 @@ def test_one_whole_source_row_is_chosen_by_content(tables):
     for parts in (1, 7):
         got = attach_source(base, source.repartition(parts), {"member": "id"}, ["code", "cluster"], {"cluster": 0})
         assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_rows_dealt_by_key_use_all_tasks_also_after_a_grouping(spark):
+    per_key = spark.range(1000).selectExpr("id % 100 AS k").groupBy("k").count()
+    dealt = spread_by(per_key, "k")
+    rows = dealt.select("k", "count", F.spark_partition_id().alias("part")).collect()
+    assert sorted((r.k, r["count"]) for r in rows) == [(k, 10) for k in range(100)]
+    assert len({r.part for r in rows}) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
