@@ -92,7 +92,8 @@ def year_lines(mlines: DataFrame, as_of, days: int = 365) -> DataFrame:
 def member_product_trips(mlines: DataFrame, as_of="2019-06-29", days: int = 365, levels=(("article", "article_nbr"), ("ah5", "ah5_cd"), ("ah4", "ah4_cd"))) -> DataFrame:
     """Distinct baskets and days since the last one per member and product
     code at each level, over the year before ``as_of``."""
-    l = year_lines(mlines, as_of, days).filter(F.col("sales_qty") > 0)
+    # dealt by member before they multiply, the codes need no shuffle of their own
+    l = spread_members(year_lines(mlines, as_of, days).filter(F.col("sales_qty") > 0).select(SID, "purch_hdr_id", "purch_dt", *[col for _, col in levels]))
     codes = F.explode(F.array(*[F.struct(F.lit(name).alias("level"), F.col(col).alias("code")) for name, col in levels]))
     u = l.select(SID, "purch_hdr_id", "purch_dt", codes.alias("_c")).select(SID, "purch_hdr_id", "purch_dt", "_c.level", "_c.code")
     u = u.filter(F.col("code").isNotNull())
