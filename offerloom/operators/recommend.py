@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.dates import to_date_lit
+from offerloom.functions.joins import spread_by
 from offerloom.functions.ranking import first_per_group, global_position, materialize, top_k
 from offerloom.operators import conform as C
 
@@ -26,11 +27,8 @@ CAT = "ah5_cd"
 
 
 def spread_members(df: DataFrame) -> DataFrame:
-    """``df`` dealt by member to all shuffle partitions.
-
-    A member's row is small but becomes one row per category, so the number of
-    tasks must not follow the size of the rows before that."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), SID)
+    """``df`` dealt by member to all tasks: a member's row is small but becomes one row per category."""
+    return spread_by(df, SID)
 
 
 def period_lines(mlines: DataFrame, as_of, days: int = 364) -> DataFrame:
@@ -153,7 +151,8 @@ def member_category_slate(mlines: DataFrame, items: DataFrame, as_of="2019-06-29
     cats = items.select(CAT).filter(F.col(CAT).isNotNull()).distinct()
     pen = cats.join(buyers, CAT, "left").crossJoin(n).select(CAT, (F.coalesce("_buyers", F.lit(0)) / F.col("_members")).alias("pen"))
     slate = spread_members(total).crossJoin(F.broadcast(pen))
-    slate = slate.join(spread_members(t), [SID, CAT], "left").withColumn("cat_trips", F.coalesce("cat_trips", F.lit(0)).cast("bigint"))
+    # a member has few categories: looked up in memory, the pairs need no sorting
+    slate = slate.join(spread_members(t).hint("shuffle_hash"), [SID, CAT], "left").withColumn("cat_trips", F.coalesce("cat_trips", F.lit(0)).cast("bigint"))
     return slate.select(SID, CAT, "cat_trips", F.col("all_trips").cast("bigint").alias("all_trips"), "pen")
 
 
@@ -169,7 +168,7 @@ def eligibility_rules(scored: DataFrame, exclusions: DataFrame, assortment: Data
     not-carried categories; ``rule`` names the first rule that applied."""
     ex = exclusions.filter(F.col("excluded") == 1).select(CAT, "exclusion_type", F.col("season_months")[month - 1].alias("_season_m"))
     club = members.select(SID, F.col("club_of_frequency").alias("site_nbr")).dropDuplicates([SID])
-    s = scored.join(F.broadcast(ex), CAT, "left").join(club, SID, "left")
+    s = scored.join(F.broadcast(ex), CAT, "left").join(spread_members(club).hint("shuffle_hash"), SID, "left")
     # stores and categories are bounded: the pairs stay dealt by member
     s = s.join(F.broadcast(assortment.select("site_nbr", CAT, "carried")), ["site_nbr", CAT], "left")
     rule = (
@@ -235,7 +234,7 @@ def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p
         F.avg(F.when(F.col("cat_trips") < max_trips, F.col("cat_trips"))).alias("_mean"),
         F.avg(F.when((F.col("cat_trips") >= 1) & (F.col("cat_trips") < max_trips), F.col("cat_trips"))).alias("_bmean"),
     )
-    s = slate.join(F.broadcast(means), CAT).join(propensity.select(SID, "p"), SID, "left")
+    s = slate.join(F.broadcast(means), CAT).join(spread_members(propensity.select(SID, "p")).hint("shuffle_hash"), SID, "left")
     p = F.least(F.coalesce(F.col("p"), F.lit(0.0)), F.lit(p_cap))
     x = 5 * lam * (1 - F.pow(p, 0.2))
 

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.functions.joins import attach_source, spread_by
+from offerloom.operators.offers import member_product_trips
+from offerloom.operators.recommend import member_category_slate
 
 
 @pytest.fixture
@@ -30,3 +32,26 @@ def test_rows_dealt_by_key_use_all_tasks_also_after_a_grouping(spark):
     rows = dealt.select("k", "count", F.spark_partition_id().alias("part")).collect()
     assert sorted((r.k, r["count"]) for r in rows) == [(k, 10) for k in range(100)]
     assert len({r.part for r in rows}) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.fixture
+def lines(spark):
+    """One basket of two articles for each of 100 members."""
+    columns = "id AS mbrshp_sid, id AS purch_hdr_id, date'2019-06-01' AS purch_dt, '03' AS sales_ctgry_cd, 1D AS sales_qty, 1 AS qty_in_units"
+    return spark.range(100).selectExpr(*columns.split(", "), "explode(array('1', '2')) AS ah5_cd").selectExpr("*", "ah5_cd AS article_nbr", "'0' AS ah4_cd")
+
+
+def tasks(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_pairs_of_members_and_categories_use_all_tasks(lines):
+    slate = member_category_slate(lines, lines.select("ah5_cd").distinct())
+    assert slate.filter("cat_trips = 1 AND all_trips = 1 AND pen = 1").count() == slate.count() == 200
+    assert tasks(slate) > 4
+
+
+def test_trips_per_product_use_all_tasks(lines):
+    trips = member_product_trips(lines, "2019-06-29")
+    assert trips.filter("trips = 1 AND days_since_last = 28").count() == trips.count() == 500
+    assert tasks(trips) > 4
