@@ -191,17 +191,15 @@ def offer_candidates(members: DataFrame, offers: DataFrame, kept: DataFrame, cat
     s = scores.select(SID, "ah5_cd", "score").join(F.broadcast(cats), "ah5_cd")
     best = s.groupBy(SID, "cpn_nbr").agg(F.max("score").alias("score"))
     m = members.select(SID).distinct()
-    sparse_offers = o.filter(F.col("cpn_type").isin("article", "category"))
-    aff = affinity.select(SID, "cpn_nbr", "trips", "adjusted_trips").join(F.broadcast(sparse_offers.select("cpn_nbr")), "cpn_nbr", "left_semi")
-    aff = aff.join(m, SID, "left_semi")
-    pairs = aff.select(SID, "cpn_nbr").unionByName(
-        best.filter(F.col("score") > 0).join(F.broadcast(sparse_offers.select("cpn_nbr")), "cpn_nbr", "left_semi").join(m, SID, "left_semi").select(SID, "cpn_nbr")
-    ).distinct()
-    dense = broadcast_to_all(m, o.filter(F.col("cpn_type").isin("basket", "special", "dummy")).select("cpn_nbr"))
-    allp = pairs.unionByName(dense.select(SID, "cpn_nbr"))
-    out = allp.join(F.broadcast(o), "cpn_nbr").join(best, [SID, "cpn_nbr"], "left").join(aff, [SID, "cpn_nbr"], "left")
-    out = out.join(usage.select(SID, "cpn_nbr", "fraction"), [SID, "cpn_nbr"], "left")
-    return out.select(
+    to_all = F.col("cpn_type").isin("basket", "special", "dummy")
+    # all that is known of a pair meets in one shuffle by member
+    known = broadcast_to_all(m, o.filter(to_all).select("cpn_nbr"))
+    for part in (best, affinity.select(SID, "cpn_nbr", "trips", "adjusted_trips"), usage.select(SID, "cpn_nbr", "fraction")):
+        known = known.unionByName(part, allowMissingColumns=True)
+    known = spread_members(known.join(F.broadcast(o), "cpn_nbr")).join(spread_members(m).hint("shuffle_hash"), SID, "left_semi")
+    out = known.groupBy(SID, "cpn_nbr", "cpn_type").agg(*[F.max(c).alias(c) for c in ("score", "trips", "adjusted_trips", "fraction")])
+    sparse = F.col("cpn_type").isin("article", "category") & (F.col("trips").isNotNull() | (F.col("score") > 0))
+    return out.filter(to_all | sparse).select(
         SID,
         "cpn_nbr",
         "cpn_type",

@@ -26,6 +26,15 @@ class OfferInputs(Context):
         super().__init__(spark, folder, **kw)
         self.experiment = experiment
 
+    def with_shared_lines(self) -> OfferInputs:
+        """Write the member lines once, for jobs that use them many times."""
+        columns = (
+            SID, "purch_hdr_id", "purch_dt", "week_end", "article_nbr", "ah4_cd", "ah5_cd", "sales_ctgry_cd",
+            "sales_qty", "qty_in_units", "extended_prc_amt", "discount_type_cd",
+        )
+        self.mlines = materialize(self.mlines.select(*columns))
+        return self
+
     @cached_property
     def offers(self) -> DataFrame:
         return O.distinct_offers(self.t.offers)
