@@ -117,8 +117,9 @@ def calibrate_scores(spark: SparkSession, folder: str, as_of: str = TRAIN_AS_OF)
     m = c.matrix(as_of)
     model, users, items = R.train_als(m.withColumn("value", F.col("trips").cast("double")), "value", seed=SEED)
     scored = R.score_all_pairs(model, users, items)
-    past = m.select(SID, "ah5_cd", F.lit(1).alias("_past"))
-    later = R.later_purchases(c.mlines, as_of).select(SID, "ah5_cd", F.col("actual").alias("later"))
+    # read by both passes over the pairs, which stay dealt by member
+    later = materialize(R.later_purchases(c.mlines, as_of).select(SID, "ah5_cd", F.col("actual").alias("later")))
+    past, later = (R.spread_members(df).hint("shuffle_hash") for df in (m.select(SID, "ah5_cd"), later))
     nb = scored.join(past, [SID, "ah5_cd"], "left_anti").join(later, [SID, "ah5_cd"], "left").fillna({"later": 0})
     calibrated, _ = R.calibrate_scores(scored, nb, bins=20)
     return calibrated
