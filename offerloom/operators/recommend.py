@@ -141,19 +141,28 @@ def member_category_slate(mlines: DataFrame, items: DataFrame, as_of="2019-06-29
     """Every member with an in-store line in the period x every fine category,
     with the member's past trips in the category (cat_trips), in all (all_trips), and the
     category's penetration among slate members."""
-    # one row per basket, written once: all counts below read it
-    l = period_lines(mlines, as_of, days)
-    visits = materialize(l.groupBy(SID, "purch_hdr_id").agg(F.collect_set(CAT).alias("_cats")))
-    t = visits.select(SID, "purch_hdr_id", F.explode("_cats").alias(CAT)).groupBy(SID, CAT).agg(F.count("purch_hdr_id").alias("cat_trips"))
-    total = visits.groupBy(SID).agg(F.count("purch_hdr_id").alias("all_trips"))
-    n = total.agg(F.count(F.lit(1)).alias("_members"))
-    buyers = t.groupBy(CAT).agg(F.count(F.lit(1)).alias("_buyers"))
+    # each basket counts once for the member (null category) and once for each of its categories
+    l = spread_members(period_lines(mlines, as_of, days).select(SID, "purch_hdr_id", CAT))
+    visits = l.select(SID, "purch_hdr_id", F.explode(F.array(F.lit(None).cast("string"), F.col(CAT))).alias(CAT)).distinct()
+    t = visits.groupBy(SID, CAT).agg(F.count("purch_hdr_id").alias("cat_trips"))
+    whole = F.col(CAT).isNull()
+    # one row per member, written once: all counts below read it
+    own = materialize(
+        t.groupBy(SID).agg(
+            F.max(F.when(whole, F.col("cat_trips"))).alias("all_trips"),
+            F.collect_list(F.when(~whole, F.struct(CAT, "cat_trips"))).alias("_own"),
+        )
+    )
+    n = own.agg(F.count(F.lit(1)).alias("_members"))
+    buyers = own.select(F.explode(F.col("_own").getField(CAT)).alias(CAT)).groupBy(CAT).agg(F.count(F.lit(1)).alias("_buyers"))
     cats = items.select(CAT).filter(F.col(CAT).isNotNull()).distinct()
     pen = cats.join(buyers, CAT, "left").crossJoin(n).select(CAT, (F.coalesce("_buyers", F.lit(0)) / F.col("_members")).alias("pen"))
-    slate = spread_members(total).crossJoin(F.broadcast(pen))
-    # a member has few categories: looked up in memory, the pairs need no sorting
-    slate = slate.join(spread_members(t).hint("shuffle_hash"), [SID, CAT], "left").withColumn("cat_trips", F.coalesce("cat_trips", F.lit(0)).cast("bigint"))
-    return slate.select(SID, CAT, "cat_trips", F.col("all_trips").cast("bigint").alias("all_trips"), "pen")
+    # members get their other categories within their row, so the pairs stay dealt by member
+    slate = spread_members(own).crossJoin(F.broadcast(cats.agg(F.collect_list(CAT).alias("_all"))))
+    others = F.array_except("_all", F.col("_own").getField(CAT))
+    pairs = F.concat("_own", F.transform(others, lambda c: F.struct(c.alias(CAT), F.lit(0).cast("bigint").alias("cat_trips"))))
+    slate = slate.select(SID, "all_trips", F.inline(pairs)).join(F.broadcast(pen), CAT)
+    return slate.select(SID, CAT, "cat_trips", "all_trips", "pen")
 
 
 def later_purchases(mlines: DataFrame, as_of, days: int = 91) -> DataFrame:
@@ -224,12 +233,13 @@ def combine_levels(slates: dict[str, DataFrame], profiles: DataFrame, month: int
     return out
 
 
-def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p_cap: float = 0.95, max_trips: int = 100) -> DataFrame:
+def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p_cap: float = 0.95, max_trips: int = 100, keep: Sequence[str] = ()) -> DataFrame:
     """Hook (bought often) or stretch (to grow) per member-category pair.
 
     stretch if t <= 1 or 5 * lam * (1 - p^0.2) >= t / category mean; the
     mean ignores pairs with ``max_trips`` or more trips; ``label_v2`` uses the
-    buyers-only mean.  A ratio with a 0 or null divisor counts as stretch."""
+    buyers-only mean.  A ratio with a 0 or null divisor counts as stretch.
+    Columns of the slate named in ``keep`` follow."""
     means = slate.groupBy(CAT).agg(
         F.avg(F.when(F.col("cat_trips") < max_trips, F.col("cat_trips"))).alias("_mean"),
         F.avg(F.when((F.col("cat_trips") >= 1) & (F.col("cat_trips") < max_trips), F.col("cat_trips"))).alias("_bmean"),
@@ -243,7 +253,7 @@ def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p
         stretch = (F.col("cat_trips") <= 1) | ratio.isNull() | (x >= ratio)
         return F.when(stretch, "stretch").otherwise("hook")
 
-    return s.select(SID, CAT, F.col("cat_trips").alias("past_trips"), label("_mean").alias("label"), label("_bmean").alias("label_v2"))
+    return s.select(SID, CAT, F.col("cat_trips").alias("past_trips"), label("_mean").alias("label"), label("_bmean").alias("label_v2"), *keep)
 
 
 def recommend(scored: DataFrame, k: int = 10, min_score: float = 0.0) -> DataFrame:

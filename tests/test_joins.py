@@ -1,11 +1,13 @@
 import hashlib
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from offerloom.functions.joins import attach_source, spread_by
 from offerloom.operators.offers import member_product_trips
-from offerloom.operators.recommend import member_category_slate
+from offerloom.operators.recommend import eligibility_rules, member_category_slate
 
 
 @pytest.fixture
@@ -55,3 +57,26 @@ def test_trips_per_product_use_all_tasks(lines):
     trips = member_product_trips(lines, "2019-06-29")
     assert trips.filter("trips = 1 AND days_since_last = 28").count() == trips.count() == 500
     assert tasks(trips) > 4
+
+
+def test_pairs_stay_dealt_by_member_under_the_rules(spark, lines):
+    slate = member_category_slate(lines, lines.select("ah5_cd").distinct()).withColumn("score", F.lit(1.0))
+    exclusions = spark.createDataFrame([], "ah5_cd string, excluded int, exclusion_type string, season_months array<int>")
+    stores = spark.createDataFrame([(1, "1", 1), (1, "2", 0)], "site_nbr int, ah5_cd string, carried int")
+    members = spark.range(100).selectExpr("id AS mbrshp_sid", "1 AS club_of_frequency")
+    ruled = eligibility_rules(slate, exclusions, stores, members, 6)
+    assert {(r.ah5_cd, r.score, r.rule, r["count"]) for r in ruled.groupBy("ah5_cd", "score", "rule").count().collect()} == {("1", 1.0, None, 100), ("2", -1.0, "assortment", 100)}
+    plan = ruled._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline" in plan and "Exchange hash" not in plan.split("Generate inline")[0]
+
+
+def test_pairs_count_baskets_once(spark):
+    columns = "mbrshp_sid long, purch_hdr_id long, purch_dt date, sales_ctgry_cd string, ah5_cd string"
+    day = datetime.date(2019, 6, 1)
+    rows = [(1, 1, day, "03", "a"), (1, 1, day, "03", "a"), (1, 1, day, "03", "b"), (1, 2, day, "03", "a"), (2, 3, day, "03", "x")]
+    items = spark.createDataFrame([("a",), ("b",), ("c",), (None,), ("a",)], "ah5_cd string")
+    lines = spark.createDataFrame(rows, columns).selectExpr("*", "1D AS sales_qty", "1 AS qty_in_units")
+    slate = member_category_slate(lines, items)
+    assert sorted(map(tuple, slate.collect())) == [
+        (1, "a", 2, 2, 0.5), (1, "b", 1, 2, 0.5), (1, "c", 0, 2, 0.0), (2, "a", 0, 1, 0.5), (2, "b", 0, 1, 0.5), (2, "c", 0, 1, 0.0)
+    ]
