@@ -44,6 +44,18 @@ def profile_population(lines: DataFrame, baskets: DataFrame, members: DataFrame,
     )
 
 
+def member_population(mlines: DataFrame, members: DataFrame, cap: float = 500000.0, reserved_prefix: str = "99", non_merch=C.NON_MERCH_MC) -> DataFrame:
+    """``profile_population`` from member lines, whose categories it keeps.
+
+    Jobs that have written these lines need not drop repeats and find baskets again."""
+    house = F.coalesce(F.col("mbrshp_nbr").startswith(reserved_prefix), F.lit(True))
+    merch = mlines.filter(F.col("mc_cd").isNotNull() & ~F.col("mc_cd").isin(*non_merch))
+    merch = merch.join(F.broadcast(members.filter(house).select(SID).distinct()), SID, "left_anti")
+    merch = merch.join(members.filter(~house).select(SID).distinct(), SID, "left_semi")
+    yearly = merch.groupBy(SID, F.year("purch_dt").alias("_y")).agg(F.sum("extended_prc_amt").alias("_s"))
+    return merch.join(yearly.filter(F.col("_s") >= cap).select(SID).distinct(), SID, "left_anti")
+
+
 def in_period(as_of, days: int = 365, col: str = "purch_dt") -> Column:
     a = to_date_lit(as_of)
     return (F.col(col) > F.date_sub(a, days)) & (F.col(col) <= a)
@@ -57,11 +69,13 @@ def category_days(pop: DataFrame, items: DataFrame, levels: Sequence[str] = ("ah
     """Units and sales per member, day and category, for all ``levels`` in one pass.
 
     A level is a column of the current item version (``ah4_cd``, ``ah5_cd``,
-    ``article_nbr``, ``brand_name``); ``code`` is the category there.  Rows of
+    ``article_nbr``, ``brand_name``), looked up unless ``pop`` has it; ``code``
+    is the category there.  Rows of
     the level ``any`` hold all of a member's purchases of a day.  All profile
     figures are sums over these rows, so none needs a distinct count.
     """
-    lines = C.attach_item(pop, items, [c for c in levels if c != "article_nbr"])
+    missing = [c for c in levels if c not in pop.columns]
+    lines = C.attach_item(pop, items, missing) if missing else pop
     if "brand_name" in levels:
         lines = lines.withColumn("brand_name", F.upper(F.trim("brand_name")))
     sets = [[SID, "purch_dt", *level] for level in [[], *([c] for c in levels)]]

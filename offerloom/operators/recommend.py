@@ -233,14 +233,15 @@ def combine_levels(slates: dict[str, DataFrame], profiles: DataFrame, month: int
     return out
 
 
-def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p_cap: float = 0.95, max_trips: int = 100, keep: Sequence[str] = ()) -> DataFrame:
+def hook_or_stretch(slate: DataFrame, propensity: DataFrame, lam: float = 1.0, p_cap: float = 0.95, max_trips: int = 100, keep: Sequence[str] = (), everyone: DataFrame | None = None) -> DataFrame:
     """Hook (bought often) or stretch (to grow) per member-category pair.
 
     stretch if t <= 1 or 5 * lam * (1 - p^0.2) >= t / category mean; the
     mean ignores pairs with ``max_trips`` or more trips; ``label_v2`` uses the
     buyers-only mean.  A ratio with a 0 or null divisor counts as stretch.
-    Columns of the slate named in ``keep`` follow."""
-    means = slate.groupBy(CAT).agg(
+    Columns of the slate named in ``keep`` follow.  The means come from the
+    pairs of ``everyone``, if ``slate`` holds only some or took more work."""
+    means = (slate if everyone is None else everyone).groupBy(CAT).agg(
         F.avg(F.when(F.col("cat_trips") < max_trips, F.col("cat_trips"))).alias("_mean"),
         F.avg(F.when((F.col("cat_trips") >= 1) & (F.col("cat_trips") < max_trips), F.col("cat_trips"))).alias("_bmean"),
     )

@@ -10,7 +10,10 @@ from offerloom.plans.context import Context
 
 
 def population(c: Context) -> DataFrame:
+    """Lines eligible for category profiles, from the lines that the job has written, if any."""
     t = c.t
+    if c.shared_lines is not None:
+        return P.member_population(c.mlines, t.members)
     return P.profile_population(t.basket_lines, t.baskets, t.members)
 
 

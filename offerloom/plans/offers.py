@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.operators import conform as C
 from offerloom.operators import features as MF
 from offerloom.operators import offers as O
 from offerloom.operators import profiles as P
@@ -27,14 +28,21 @@ class OfferInputs(Context):
         self.experiment = experiment
 
     def with_shared_lines(self) -> OfferInputs:
-        """Write the member lines once, for jobs that use them many times."""
-        columns = (
-            SID, "purch_hdr_id", "purch_dt", "week_end", "article_nbr", "ah4_cd", "ah5_cd", "sales_ctgry_cd",
-            "sales_qty", "qty_in_units", "extended_prc_amt", "discount_type_cd",
-        )
-        self.mlines = materialize(self.mlines.select(*columns))
+        """Write the lines once, for jobs that use them many times: member lines, profiles and assortments read them."""
+        columns = ("article_nbr", "mc_cd", "sales_ctgry_cd", "sales_qty", "qty_in_units", "extended_prc_amt", "discount_type_cd")
+        lines = C.lines_with_basket(self.t.basket_lines, self.t.baskets, line_cols=columns).drop("purch_dtl_id")
+        self.shared_lines = materialize(C.attach_item(lines, self.t.item_master))
+        self.mlines = self.shared_lines.filter(F.col(SID).isNotNull())
         return self
 
+    @cached_property
+    def assortment(self) -> DataFrame:
+        """Fine categories that each store carries, written once."""
+        t = self.t
+        if self.shared_lines is None:
+            return materialize(C.store_assortment(t.basket_lines, t.baskets, t.item_master, self.as_of))
+        return materialize(C.assortment_sold(self.shared_lines, t.baskets, t.item_master, self.as_of))
+
     @cached_property
     def offers(self) -> DataFrame:
         return O.distinct_offers(self.t.offers)
@@ -72,7 +80,10 @@ class OfferInputs(Context):
 
     def affinity_to(self, catalog: DataFrame) -> DataFrame:
         """Member trips on the articles of the offers in ``catalog``, written once."""
-        trips = O.member_product_trips(self.mlines, self.as_of, levels=(("article", "article_nbr"),))
+        # few articles have an offer: the others leave before the lines are shuffled
+        offered = O.offer_articles(catalog).select("article_nbr").distinct()
+        lines = self.mlines.join(F.broadcast(offered), "article_nbr", "left_semi")
+        trips = O.member_product_trips(lines, self.as_of, levels=(("article", "article_nbr"),))
         return materialize(O.offer_affinity(catalog, self.t.offers, trips, self.seasonality, self.cycle, self.as_of))
 
     @cached_property
