@@ -246,9 +246,12 @@ def lapsed_eligibility(offers: DataFrame, catalog: DataFrame, members: DataFrame
     hits = l.select(SID, "ah5_cd", "purch_dt").join(F.broadcast(cats), "ah5_cd")
     window_start = F.date_sub(a, (7 * F.col("closure_window")).cast("int"))
     blocked = hits.filter(F.col("purch_dt") > window_start).select("cpn_nbr", SID).distinct()
+    blocked = blocked.groupBy(SID).agg(F.collect_list("cpn_nbr").alias("_blocked"))
     active = members.filter(F.col("mbrshp_exp_dt") >= a).select(SID).distinct()
-    pairs = broadcast_to_all(active, lapsed.select("cpn_nbr"))
-    return pairs.join(blocked, ["cpn_nbr", SID], "left_anti").select("cpn_nbr", SID)
+    # a member's offers are compared within their row, so the pairs are never shuffled
+    m = spread_members(active.join(blocked, SID, "left")).crossJoin(F.broadcast(lapsed.agg(F.collect_list("cpn_nbr").alias("_all"))))
+    left = F.array_except("_all", F.coalesce("_blocked", F.array().cast("array<string>")))
+    return m.select(F.explode(left).alias("cpn_nbr"), SID)
 
 
 def throttle_offer(candidates: DataFrame, offer: str | None, ratio: float = 0.5) -> DataFrame:

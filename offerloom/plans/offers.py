@@ -13,6 +13,7 @@ from offerloom.operators import offers as O
 from offerloom.operators import profiles as P
 from offerloom.operators import strategies as S
 from offerloom.plans.category import population
+from offerloom.functions.joins import spread_by
 from offerloom.functions.ranking import materialize
 from offerloom.plans.context import EXPERIMENT, SEED, Context, scratch_path
 from offerloom.sources import feeds
@@ -43,6 +44,24 @@ class OfferInputs(Context):
             return materialize(C.store_assortment(t.basket_lines, t.baskets, t.item_master, self.as_of))
         return materialize(C.assortment_sold(self.shared_lines, t.baskets, t.item_master, self.as_of))
 
+    def purchases_of(self, categories: DataFrame) -> DataFrame:
+        """Purchases of some fine categories (``ah5_cd``) by members: who bought, when and how many units.
+
+        Repeated lines and baskets stay, as they don't change who bought.
+        Other categories leave before any shuffle."""
+        items = C.latest_items(self.t.item_master).join(F.broadcast(categories.select("ah5_cd").distinct()), "ah5_cd", "left_semi")
+        lines = self.t.basket_lines.join(F.broadcast(items.select("article_nbr", "ah5_cd")), "article_nbr")
+        lines = lines.select("purch_hdr_id", "qty_in_units", "ah5_cd")
+        baskets = self.t.baskets.filter(F.col(SID).isNotNull()).select("purch_hdr_id", SID, "purch_dt")
+        # such narrow rows compress well and would meet in a few tasks
+        return spread_by(lines, "purch_hdr_id").join(spread_by(baskets, "purch_hdr_id"), "purch_hdr_id")
+
+    @cached_property
+    def lapsed_purchases(self) -> DataFrame:
+        """Purchases of the categories that lapsed-category offers name."""
+        lapsed = self.offers.filter(F.col("closure_window").isNotNull()).select("cpn_nbr")
+        return self.purchases_of(self.catalog.join(F.broadcast(lapsed), "cpn_nbr", "left_semi"))
+
     @cached_property
     def offers(self) -> DataFrame:
         return O.distinct_offers(self.t.offers)
@@ -200,7 +219,7 @@ def offer_preparation(spark: SparkSession, folder: str, out: str | None = None)
 def lapsed_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Members eligible for each lapsed-category offer."""
     c = OfferInputs(spark, folder)
-    return O.lapsed_eligibility(c.t.offers, c.catalog, c.t.members, c.mlines, c.as_of)
+    return O.lapsed_eligibility(c.t.offers, c.catalog, c.t.members, c.lapsed_purchases, c.as_of)
 
 
 def rank_by_column(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:

@@ -1,8 +1,11 @@
 """Lines that a job writes once for several of its steps."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerloom.operators import conform as C
+from offerloom.operators.features import email_open_rate
+from offerloom.operators.offers import lapsed_eligibility
 from offerloom.plans import category
 from offerloom.plans.offers import OfferInputs
 
@@ -54,3 +57,31 @@ def test_repeated_lines_with_texts_are_found_without_sorting(inputs, capsys):
     found.explain()
     assert "Sort" not in capsys.readouterr().out
     assert found.count() == 7 and found.columns == ["purch_hdr_id", "purch_dtl_id", "article_nbr", "mc_cd"]
+
+
+def test_purchases_of_some_categories_read_no_others(inputs):
+    listed = inputs.spark.createDataFrame([("A1",), ("A1",), (None,)], "ah5_cd string")
+    found = inputs.purchases_of(listed)
+    # repeats stay: basket 1 is there twice, as is its first line
+    assert rows(found.distinct(), "mbrshp_sid", "ah5_cd", "qty_in_units") == [(1, "A1", 1), (2, "A1", 1)]
+
+
+def test_lapsed_offers_go_to_members_without_purchases(inputs):
+    spark, t = inputs.spark, inputs.t
+    offers = spark.createDataFrame([("x", 10), ("y", 10), ("z", 1), ("n", None)], "cpn_nbr string, closure_window long")
+    catalog = spark.createDataFrame([("x", "A1"), ("y", "B1"), ("z", "A1"), ("n", "A1")], "cpn_nbr string, ah5_cd string")
+    members = t.members.selectExpr("mbrshp_sid", "if(mbrshp_sid = 2, date'2019-01-01', date'2020-01-01') AS mbrshp_exp_dt")
+    found = lapsed_eligibility(offers, catalog, members, inputs.purchases_of(catalog))
+    assert rows(found, "cpn_nbr", "mbrshp_sid") == [("x", 3), ("z", 1), ("z", 3)]
+
+
+def test_open_rates_are_summed_up_in_all_tasks(spark):
+    """A mail of May 2019, opened in its second week, to each of 100 made-up members."""
+    members = spark.range(100).selectExpr("id AS mbrshp_sid", "lpad(id, 11, '0') AS mbrshp_nbr")
+    weeks = members.selectExpr("mbrshp_sid", "explode(sequence(date'2019-05-04', date'2019-05-25', interval 7 days)) AS week_end")
+    mails = members.selectExpr("mbrshp_nbr", "'m' AS mail_id", "date'2019-05-06' AS first_send_dt", "date'2019-05-13' AS first_open_dt", "1 AS total_open", "'text' AS subject")
+    found = email_open_rate(weeks, mails.unionByName(mails), members, "2019-05-04")
+    assert sorted({(str(r.week_end), r.sent, r.opened, r.open_rate) for r in found.collect()}) == [
+        ("2019-05-04", 0, 0, 0.0), ("2019-05-11", 1, 0, 0.0), ("2019-05-18", 1, 1, 1.0), ("2019-05-25", 1, 1, 1.0)
+    ]
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
